@@ -35,9 +35,18 @@ def strip_text(col: ColumnOrName) -> Column:
     return F.regexp_replace(_c(col).cast("string"), EDGE_WHITESPACE, "")
 
 
+def null_if_empty(expr: Column) -> Column:
+    """``expr``, or NULL when it is the empty string.
+
+    Written so that ``expr`` occurs once: nested cleaning steps then stay
+    linear in size even after the optimizer inlines them into pushed filters.
+    """
+    return F.get(F.array_remove(F.array(expr), F.lit("")), 0)
+
+
 def nonblank(col: ColumnOrName) -> Column:
     """The trimmed value, or NULL when it is NULL or empty after trimming."""
-    return F.nullif(strip_text(col), F.lit(""))
+    return null_if_empty(strip_text(col))
 
 
 def blank_to_null(col: ColumnOrName) -> Column:
@@ -60,7 +69,7 @@ def is_blank(col: ColumnOrName) -> Column:
 def ror_id(col: ColumnOrName) -> Column:
     """Bare ROR id: the last path segment of an http(s) link, else the trimmed value."""
     last_segment = F.regexp_replace(nonblank(col), r"^(?=http)(?:.*?/)?([^/]+)/*$", "$1")
-    return F.nullif(last_segment, F.lit(""))
+    return null_if_empty(last_segment)
 
 
 def ror_link(col: ColumnOrName) -> Column:
@@ -71,7 +80,7 @@ def ror_link(col: ColumnOrName) -> Column:
     """
     t = F.regexp_replace(nonblank(col), r"^(?=ror\.org)", "https://")
     t = F.regexp_replace(t, r"^(?!http)/*([^/].*?)/*$", "https://ror.org/$1")
-    return F.nullif(F.regexp_replace(t, r"^/+$", ""), F.lit(""))
+    return null_if_empty(F.regexp_replace(t, r"^/+$", ""))
 
 
 def truncate_label(col: ColumnOrName, width: int = 40) -> Column:

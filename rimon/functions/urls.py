@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rimon.functions.text import ColumnOrName, _c, strip_text
+from rimon.functions.text import ColumnOrName, _c, null_if_empty, strip_text
 
 # One element of a Python list literal: a quoted text, None, or a number.
 _ITEM = r"""(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|None|[-+]?\d+(?:\.\d+)?)"""
@@ -30,7 +30,7 @@ def clean_endpoint(col: ColumnOrName) -> Column:
     t = F.regexp_replace(t, _LIST, "$1$2$3")
     t = F.regexp_replace(t, r"^\[+(.*?)\]+$", "$1")
     t = F.regexp_replace(strip_text(t), r"""^["'\[\]]+|["'\[\]]+$""", "")
-    t = F.regexp_replace(F.nullif(t, F.lit("")), "^//", "https://")
+    t = F.regexp_replace(null_if_empty(t), "^//", "https://")
     return F.regexp_replace(t, "^(?!https?://)", "https://")
 
 

@@ -50,20 +50,15 @@ def clean_registry(raw: DataFrame) -> DataFrame:
     picked = raw.select(
         F.col("seq").cast("bigint").alias("seq"),
         *[_pick(raw, c).alias(c) for c in REGISTRY_ALIASES])
-    with_ror = picked.withColumns({
-        "ror": ror_id("ror"),
-        "ror_link": ror_link(F.coalesce(F.col("ror_link"), ror_id("ror"))),
-    })
-    with_ror = with_ror.withColumn(
-        "ror", F.when(F.col("ror").isNull() & F.col("ror_link").isNotNull(), ror_id("ror_link"))
-                .otherwise(F.col("ror")))
-    moved = F.coalesce(F.col("main_ds_id").startswith("opendoar") & F.col("secondary_ds_id").isNull(),
-                       F.lit(False))
-    out = with_ror.withColumns({
-        "main_ds_id": F.when(moved, F.lit(None).cast("string")).otherwise(F.col("main_ds_id")),
-        "secondary_ds_id": F.when(moved, F.col("main_ds_id")).otherwise(F.col("secondary_ds_id")),
-    })
-    return out.filter(F.col("org_name").isNotNull()).select(*CLEAN_REGISTRY_COLUMNS)
+    picked = picked.filter(F.col("org_name").isNotNull()).withColumn("ror", ror_id("ror"))
+    linked = picked.withColumn("ror_link", ror_link(F.coalesce(F.col("ror_link"), F.col("ror"))))
+    linked = linked.withColumn("ror", F.coalesce(F.col("ror"), ror_id("ror_link")))
+    main, second = F.col("main_ds_id"), F.col("secondary_ds_id")
+    moved = F.coalesce(main.startswith("opendoar") & second.isNull(), F.lit(False))
+    out = linked.withColumn("_ds", F.when(moved, F.struct(F.lit(None).cast("string").alias("m"), main.alias("s")))
+                                   .otherwise(F.struct(main.alias("m"), second.alias("s"))))
+    out = out.withColumns({"main_ds_id": F.col("_ds.m"), "secondary_ds_id": F.col("_ds.s")})
+    return out.select(*CLEAN_REGISTRY_COLUMNS)
 
 
 def pid_lookup(graph_orgs: DataFrame) -> DataFrame:
