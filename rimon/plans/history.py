@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rimon.operators import graph, history as hist
+from rimon.plans.sql_common import (CLEANED_CTE, ENRICHED_CTE, HISTORY_CTE, LINKS_CTE, PRODUCTS_DEDUP_CTE,
+                                    RESOLVED_CTE, snapshot_cte, with_ctes)
 from rimon.plans.stages import Stages
 
 
@@ -78,3 +80,90 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest logged total against the total counted now."""
     s = Stages(spark, data_dir)
     return hist.snapshot_drift(s.history, s.snapshot)
+
+
+# Reference SQL (DuckDB) for the jobs above, over the input tables as views.
+_BASE = (CLEANED_CTE, RESOLVED_CTE, LINKS_CTE, PRODUCTS_DEDUP_CTE, ENRICHED_CTE, HISTORY_CTE)
+
+SOURCE_LINKS_SQL = with_ctes(LINKS_CTE) + "SELECT * FROM links"
+
+SHARED_SOURCES_SQL = with_ctes(LINKS_CTE, PRODUCTS_DEDUP_CTE) + """,
+per_link AS (SELECT ds_id, count(DISTINCT org_id) AS n_orgs FROM links GROUP BY ds_id),
+per_prod AS (SELECT ds_id, count(*) AS n_products FROM (
+  SELECT unnest(list_distinct(source_ids)) AS ds_id FROM products_dedup) WHERE ds_id IS NOT NULL GROUP BY ds_id)
+SELECT CASE WHEN l.n_orgs >= 2 THEN 'shared' ELSE 'orphan' END AS kind, coalesce(l.ds_id, p.ds_id) AS ds_id,
+  CAST(coalesce(l.n_orgs, 0) AS BIGINT) AS n_orgs, CAST(coalesce(p.n_products, 0) AS BIGINT) AS n_products
+FROM per_link l FULL JOIN per_prod p ON l.ds_id = p.ds_id
+WHERE l.n_orgs >= 2 OR l.ds_id IS NULL"""
+
+SNAPSHOT_COUNTS_SQL = with_ctes(LINKS_CTE, PRODUCTS_DEDUP_CTE, snapshot_cte()) + "SELECT * FROM snapshot"
+
+CLEAN_HISTORY_SQL = with_ctes(HISTORY_CTE) + "SELECT * FROM history"
+
+APPENDED_HISTORY_SQL = with_ctes(HISTORY_CTE, LINKS_CTE, PRODUCTS_DEDUP_CTE, snapshot_cte()) + """
+SELECT * FROM history
+UNION ALL
+SELECT ds_id, snapshot_date, ds_name, totals, publications, research_data, research_software, other_products
+FROM snapshot WHERE snapshot_date NOT IN (SELECT snapshot_date FROM history)"""
+
+LATEST_SNAPSHOT_SQL = with_ctes(HISTORY_CTE) + """
+SELECT ds_id, ds_name,
+  CASE WHEN length(coalesce(ds_name, ds_id)) > 40 THEN substr(coalesce(ds_name, ds_id), 1, 39) || '…'
+       ELSE coalesce(ds_name, ds_id) END AS label,
+  totals, snapshot_date, coalesce(totals > 0, false) AS active,
+  CASE WHEN totals > 0 THEN CAST(row_number() OVER (PARTITION BY coalesce(totals > 0, false)
+                                                  ORDER BY totals DESC, ds_id) AS INTEGER) END AS rank
+FROM latest"""
+
+COMPARED_SNAPSHOTS_SQL = with_ctes(HISTORY_CTE, LINKS_CTE) + """,
+d AS (SELECT max(snapshot_date) AS l, (SELECT max(snapshot_date) FROM history
+      WHERE snapshot_date < (SELECT max(snapshot_date) FROM history)) AS p FROM history),
+cur AS (SELECT ds_id, ds_name, totals FROM history WHERE snapshot_date = (SELECT l FROM d)),
+old AS (SELECT ds_id, totals FROM history WHERE snapshot_date = (SELECT p FROM d)),
+types AS (SELECT ds_id, min(ds_type) AS ds_type FROM links GROUP BY ds_id)
+SELECT coalesce(c.ds_id, o.ds_id) AS ds_id, coalesce(c.ds_name, 'Unknown') AS ds_name,
+  coalesce(t.ds_type, 'Unknown') AS ds_type, coalesce(c.totals, 0) AS latest_total,
+  coalesce(o.totals, 0) AS previous_total, (SELECT l FROM d) AS latest_date, (SELECT p FROM d) AS previous_date,
+  coalesce(c.totals, 0) <= 0 AS zero_latest
+FROM cur c FULL JOIN old o ON c.ds_id = o.ds_id LEFT JOIN types t ON t.ds_id = coalesce(c.ds_id, o.ds_id)
+WHERE (SELECT p FROM d) IS NOT NULL"""
+
+RECONCILED_TOTALS_SQL = with_ctes(*_BASE) + """,
+per_org AS (
+  SELECT l.org_id, CAST(sum(coalesce(t.totals, 0)) AS BIGINT) AS source_total, count(*) AS n_linked
+  FROM (SELECT DISTINCT org_id, ds_id FROM links) l LEFT JOIN latest t ON l.ds_id = t.ds_id GROUP BY l.org_id)
+SELECT e.seq, e.org_name, e.org_id, coalesce(e.totals, 0) AS org_total,
+  coalesce(p.source_total, 0) AS source_total, coalesce(p.n_linked, 0) AS n_linked
+FROM enriched e LEFT JOIN per_org p ON e.org_id = p.org_id"""
+
+ORG_SOURCE_BREAKDOWN_SQL = with_ctes(*_BASE) + """,
+orgs AS (SELECT seq, org_id, org_name, coalesce(totals, 0) AS org_total FROM enriched WHERE org_id IS NOT NULL),
+rows AS (
+  SELECT seq, org_total, 0 AS level, CAST(NULL AS VARCHAR) AS ds_id, org_name AS label, org_total AS total FROM orgs
+  UNION ALL
+  SELECT o.seq, o.org_total, 1, l.ds_id, '    ↳ ' || coalesce(l.ds_name, l.ds_id), coalesce(t.totals, 0)
+  FROM orgs o JOIN links l ON o.org_id = l.org_id LEFT JOIN latest t ON t.ds_id = l.ds_id)
+SELECT row_number() OVER (ORDER BY org_total DESC, seq, level, total DESC, ds_id) AS position,
+  CAST(level AS INTEGER) AS level, seq, ds_id, label, total, total = 0 AS zero
+FROM rows"""
+
+TYPED_HISTORY_SQL = with_ctes(HISTORY_CTE, LINKS_CTE) + """
+SELECT h.ds_id, h.snapshot_date, t.ds_type, h.totals
+FROM history h LEFT JOIN (SELECT ds_id, min(ds_type) AS ds_type FROM links GROUP BY ds_id) t USING (ds_id)"""
+
+HISTORY_GAPS_SQL = with_ctes(HISTORY_CTE) + """,
+runs AS (SELECT DISTINCT snapshot_date AS d FROM history),
+firsts AS (SELECT ds_id, min(snapshot_date) AS first_seen FROM history GROUP BY ds_id)
+SELECT f.ds_id, r.d AS missing_date, f.first_seen
+FROM firsts f JOIN runs r ON r.d > f.first_seen
+WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.ds_id = f.ds_id AND h.snapshot_date = r.d)"""
+
+SOURCE_GROWTH_SQL = with_ctes(HISTORY_CTE) + """
+SELECT ds_id, snapshot_date, totals,
+  lag(snapshot_date) OVER w AS prev_date, totals - lag(totals) OVER w AS delta,
+  CAST(date_diff('day', lag(snapshot_date) OVER w, snapshot_date) AS INTEGER) AS days
+FROM history WINDOW w AS (PARTITION BY ds_id ORDER BY snapshot_date)"""
+
+SNAPSHOT_DRIFT_SQL = with_ctes(HISTORY_CTE, LINKS_CTE, PRODUCTS_DEDUP_CTE, snapshot_cte()) + """
+SELECT coalesce(l.ds_id, s.ds_id) AS ds_id, l.totals AS logged, s.totals AS counted, s.totals - l.totals AS diff
+FROM latest l FULL JOIN snapshot s ON l.ds_id = s.ds_id"""

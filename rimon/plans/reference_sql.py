@@ -1,7 +1,34 @@
 """Reference SQL (DuckDB dialect) stating what the jobs return, over the input tables as views.
 
 These are independent, declarative statements of the same results, used to
-test the Spark jobs.  Each constant is named for what it computes.
+test the Spark jobs; each constant lives beside its job and is named for
+what it computes.
 """
 
-ALL: dict[str, str] = {}
+from rimon.plans import history as _hist
+from rimon.plans import registry as _reg
+
+ALL: dict[str, str] = {
+    "clean_registry": _reg.CLEANED_REGISTRY_SQL,
+    "resolve_org_ids": _reg.RESOLVED_ORG_IDS_SQL,
+    "unresolved_orgs": _reg.UNRESOLVED_ORGS_SQL,
+    "match_orgs": _reg.MATCHED_ORGS_SQL,
+    "enrich_orgs": _reg.ENRICHED_ORGS_SQL,
+    "scenario_metrics": _reg.SCENARIO_METRICS_SQL,
+    "rank_orgs_by_total": _reg.RANKED_ORGS_SQL,
+    "org_id_conflicts": _reg.PID_CONFLICTS_SQL,
+    "registry_duplicates": _reg.REGISTRY_DUPLICATES_SQL,
+    "link_sources": _hist.SOURCE_LINKS_SQL,
+    "shared_sources": _hist.SHARED_SOURCES_SQL,
+    "snapshot_counts": _hist.SNAPSHOT_COUNTS_SQL,
+    "clean_history": _hist.CLEAN_HISTORY_SQL,
+    "append_history": _hist.APPENDED_HISTORY_SQL,
+    "latest_snapshot": _hist.LATEST_SNAPSHOT_SQL,
+    "compare_snapshots": _hist.COMPARED_SNAPSHOTS_SQL,
+    "reconcile_org_totals": _hist.RECONCILED_TOTALS_SQL,
+    "org_source_breakdown": _hist.ORG_SOURCE_BREAKDOWN_SQL,
+    "attach_type": _hist.TYPED_HISTORY_SQL,
+    "history_gaps": _hist.HISTORY_GAPS_SQL,
+    "source_growth": _hist.SOURCE_GROWTH_SQL,
+    "snapshot_drift": _hist.SNAPSHOT_DRIFT_SQL,
+}

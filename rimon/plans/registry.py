@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rimon.operators import identity
 from rimon.operators import registry as reg
+from rimon.plans.sql_common import (CLEANED_CTE, ENRICHED_CTE, LINKS_CTE, PRODUCTS_DEDUP_CTE, RESOLVED_CTE, WS,
+                                    nonblank, trim_u, type_counts, type_key, with_ctes)
 from rimon.plans.stages import Stages
 
 
@@ -59,3 +61,74 @@ def org_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of graph organisations sharing ids or RORs."""
     t = Stages(spark, data_dir).t
     return identity.org_identity_clusters(t.graph_orgs, t.org_crosswalk)
+
+
+# Reference SQL (DuckDB) for the jobs above, over the input tables as views.
+
+CLEANED_REGISTRY_SQL = with_ctes(CLEANED_CTE) + "SELECT * FROM cleaned"
+
+RESOLVED_ORG_IDS_SQL = with_ctes(CLEANED_CTE, RESOLVED_CTE) + \
+    "SELECT seq, org_name, ror, ror_link, org_id, added_id FROM resolved"
+
+UNRESOLVED_ORGS_SQL = with_ctes(CLEANED_CTE, RESOLVED_CTE) + \
+    "SELECT seq, org_name, ror, ror_link FROM resolved WHERE coalesce(org_id, '') = ''"
+
+MATCHED_ORGS_SQL = with_ctes(CLEANED_CTE, f"""xw AS (
+  SELECT DISTINCT {trim_u('ror')} AS xw_ror, org_id AS xw_org_id FROM org_crosswalk
+  WHERE {nonblank('org_id')} IS NOT NULL)""") + """
+SELECT c.seq, x.xw_org_id AS org_id, c.org_name, c.acronym_en, c.org_group, c.ror_link,
+  'https://explore.example/organization?orgId=' || x.xw_org_id AS org_link
+FROM cleaned c JOIN xw x ON c.ror = x.xw_ror"""
+
+ENRICHED_ORGS_SQL = with_ctes(CLEANED_CTE, RESOLVED_CTE, LINKS_CTE, PRODUCTS_DEDUP_CTE, ENRICHED_CTE) + \
+    "SELECT * FROM enriched"
+
+SCENARIO_METRICS_SQL = with_ctes(
+    CLEANED_CTE, RESOLVED_CTE, LINKS_CTE, PRODUCTS_DEDUP_CTE,
+    f"""scen AS (
+  SELECT seq, 'organization' AS scenario, 'org' AS kind, {nonblank('org_id')} AS id FROM resolved
+  UNION ALL SELECT seq, 'main_datasource', 'source', {nonblank('main_ds_id')} FROM resolved
+  UNION ALL SELECT seq, 'secondary_datasource', 'source', {nonblank('secondary_ds_id')} FROM resolved)""",
+    f"""prod AS (
+  SELECT 'org' AS kind, id, {type_counts()} FROM (
+    SELECT unnest(list_distinct(org_ids)) AS id, {type_key()} AS _type FROM products_dedup) WHERE id IS NOT NULL GROUP BY id
+  UNION ALL
+  SELECT 'source', id, {type_counts()} FROM (
+    SELECT unnest(list_distinct(source_ids)) AS id, {type_key()} AS _type FROM products_dedup) WHERE id IS NOT NULL GROUP BY id)""",
+    """proj AS (
+  SELECT 'org' AS kind, id, count(DISTINCT project_id) AS projects FROM (
+    SELECT project_id, unnest(list_distinct(org_ids)) AS id FROM projects) WHERE id IS NOT NULL GROUP BY id
+  UNION ALL
+  SELECT 'source', id, count(DISTINCT project_id) FROM (
+    SELECT project_id, unnest(list_distinct(source_ids)) AS id FROM projects) WHERE id IS NOT NULL GROUP BY id)""",
+    """srcs AS (
+  SELECT 'org' AS kind, org_id AS id, count(DISTINCT ds_id) AS n_sources FROM links GROUP BY org_id
+  UNION ALL SELECT DISTINCT 'source', ds_id, 1 FROM links)""") + """
+SELECT s.seq, s.scenario,
+  CASE WHEN s.id IS NOT NULL THEN CAST(coalesce(j.projects, 0) AS BIGINT) END AS projects,
+  CASE WHEN s.id IS NOT NULL THEN CAST(coalesce(n.n_sources, 0) AS BIGINT) END AS n_sources,
+  CASE WHEN s.id IS NOT NULL THEN coalesce(p.publications, 0) END AS publications,
+  CASE WHEN s.id IS NOT NULL THEN coalesce(p.research_data, 0) END AS research_data,
+  CASE WHEN s.id IS NOT NULL THEN coalesce(p.research_software, 0) END AS research_software,
+  CASE WHEN s.id IS NOT NULL THEN coalesce(p.other_products, 0) END AS other_products
+FROM scen s LEFT JOIN prod p ON s.kind = p.kind AND s.id = p.id
+  LEFT JOIN proj j ON s.kind = j.kind AND s.id = j.id
+  LEFT JOIN srcs n ON s.kind = n.kind AND s.id = n.id"""
+
+RANKED_ORGS_SQL = with_ctes(CLEANED_CTE, RESOLVED_CTE, LINKS_CTE, PRODUCTS_DEDUP_CTE, ENRICHED_CTE) + """
+SELECT seq, org_name,
+  CASE WHEN length(org_name) > 40 THEN substr(org_name, 1, 39) || '…' ELSE org_name END AS label,
+  totals, coalesce(org_id, '') = '' AS missing_id,
+  CAST(row_number() OVER (ORDER BY totals ASC NULLS LAST, seq) AS INTEGER) AS rank
+FROM enriched"""
+
+PID_CONFLICTS_SQL = f"""
+SELECT pid, CAST(count(*) AS BIGINT) AS n_orgs, list_sort(list(org_id)) AS org_ids FROM (
+  SELECT DISTINCT org_id, lower({nonblank('pid')}) AS pid FROM (SELECT org_id, unnest(pids) AS pid FROM graph_orgs))
+WHERE pid IS NOT NULL GROUP BY pid HAVING count(*) >= 2"""
+
+REGISTRY_DUPLICATES_SQL = with_ctes(CLEANED_CTE) + f"""
+SELECT kind, value, CAST(count(*) AS BIGINT) AS n_rows, list_sort(list(seq)) AS seqs FROM (
+  SELECT seq, 'name' AS kind, lower(regexp_replace(org_name, '{WS}+', ' ', 'g')) AS value FROM cleaned
+  UNION ALL SELECT seq, 'ror', lower(ror) FROM cleaned)
+WHERE value IS NOT NULL GROUP BY kind, value HAVING count(*) >= 2"""
