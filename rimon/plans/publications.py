@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rimon.operators import publications as pub
+from rimon.plans.sql_common import PRODUCTS_DEDUP_CTE, nonblank, trim_u, type_key, with_ctes
 from rimon.sources.tables import Tables
 
 AUTHORS_VIEW = "authors_flat"
@@ -100,3 +101,91 @@ def approx_top_countries_by_month(spark, data_dir):
 
 def sample_products(spark, data_dir, fraction: float = 0.01, seed: int = 42):
     return pub.sample_products(_products(spark, data_dir), fraction, seed)
+
+
+# Reference SQL (DuckDB) for the reports above, over the input tables as views.
+RECORD_COUNTS_SQL = "SELECT count(*) AS n_rows, count(DISTINCT product_id) AS n_products FROM products"
+
+YEAR_COUNTS_SQL = """
+SELECT CAST(year(publication_date) AS INTEGER) AS year, count(*) AS n FROM products
+WHERE publication_date IS NOT NULL GROUP BY 1 ORDER BY year DESC LIMIT 20"""
+
+ACCESS_COUNTS_SQL = """
+SELECT coalesce(best_access_right.label, 'unknown') AS label, count(*) AS n FROM products
+GROUP BY 1 ORDER BY n DESC, label LIMIT 10"""
+
+COUNTRY_COUNTS_SQL = """
+SELECT code AS country_code, count(*) AS n FROM (SELECT unnest(countries).code AS code FROM products)
+WHERE code IS NOT NULL GROUP BY 1"""
+
+COUNTRY_FILTER_SQL = """
+SELECT 'NL' AS code, CAST(count_if(coalesce(list_bool_or([c.code = 'NL' FOR c IN countries]), false)) AS BIGINT)
+  AS n FROM products"""
+
+CENTROID_LOOKUP_SQL = f"""
+WITH c AS (
+  SELECT seq, TRY_CAST({trim_u('lon')} AS DOUBLE) AS lon, TRY_CAST({trim_u('lat')} AS DOUBLE) AS lat,
+    [upper({nonblank('iso2')}), upper({nonblank('iso3')})] AS codes FROM centroids),
+good AS (SELECT * FROM c WHERE isfinite(lon) AND isfinite(lat)),
+per AS (SELECT seq, lon, lat, unnest(codes) AS code FROM good)
+SELECT code, lon, lat FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY seq DESC) AS rn
+                            FROM per WHERE code IS NOT NULL) WHERE rn = 1"""
+
+AUTHOR_ROWS_SQL = """
+SELECT product_id, CAST(generate_subscripts(authors, 1) AS INTEGER) AS position, unnest(authors) AS author
+FROM products"""
+
+FLAT_AUTHORS_SQL = """
+SELECT product_id, position, author.full_name AS full_name, author.rank AS rank,
+  author.pid.scheme AS pid_scheme, author.pid.value AS pid_value
+FROM (""" + AUTHOR_ROWS_SQL + ")"
+
+PREVIEW_SQL = """
+SELECT product_id, product_type, main_title, publication_date FROM products
+ORDER BY product_id, indexed_at LIMIT 10"""
+
+DEDUPED_PRODUCTS_SQL = with_ctes(PRODUCTS_DEDUP_CTE) + f"""
+SELECT product_id, {type_key()} AS product_type, publication_date, list_sort(list_distinct(org_ids)) AS org_ids,
+  list_sort(list_distinct(source_ids)) AS source_ids, indexed_at FROM products_dedup"""
+
+VALIDATED_PRODUCTS_SQL = f"""
+SELECT product_id, reason IS NULL AS valid, reason FROM (
+  SELECT product_id, CASE
+    WHEN coalesce({type_key()} NOT IN ('publication', 'dataset', 'software', 'other'), true) THEN 'bad_type'
+    WHEN len(source_ids) = 0 THEN 'no_source'
+    WHEN row_number() OVER (PARTITION BY product_id ORDER BY indexed_at) > 1 THEN 'duplicate' END AS reason
+  FROM products)"""
+
+SOURCE_YEAR_COUNTS_SQL = with_ctes(PRODUCTS_DEDUP_CTE) + """
+SELECT ds_id, year, count(*) AS n FROM (
+  SELECT unnest(list_distinct(source_ids)) AS ds_id, CAST(year(publication_date) AS INTEGER) AS year
+  FROM products_dedup) WHERE ds_id IS NOT NULL GROUP BY ds_id, year"""
+
+OPEN_SHARE_SQL = with_ctes(PRODUCTS_DEDUP_CTE) + """
+SELECT org_id, count(*) AS n_products, CAST(count_if(is_open) AS BIGINT) AS n_open,
+  CAST(count_if(is_open) AS DOUBLE) / count(*) AS open_share FROM (
+  SELECT unnest(list_distinct(org_ids)) AS org_id, coalesce(best_access_right.label = 'OPEN', false) AS is_open
+  FROM products_dedup) WHERE org_id IS NOT NULL GROUP BY org_id"""
+
+COUNTRY_PAIRS_SQL = with_ctes(PRODUCTS_DEDUP_CTE) + f""",
+codes AS (SELECT product_id, list_distinct([upper({trim_u('c.code')}) FOR c IN countries]) AS cs FROM products_dedup),
+one AS (SELECT product_id, unnest(cs) AS code FROM codes)
+SELECT a.code AS code_a, b.code AS code_b, count(*) AS n
+FROM one a JOIN one b ON a.product_id = b.product_id AND a.code < b.code
+GROUP BY 1, 2"""
+
+TOP_AUTHORS_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT product_id, au.pid.scheme AS scheme, au.pid.value AS value FROM (
+    SELECT product_id, unnest(authors) AS au FROM products)
+  WHERE au.pid IS NOT NULL AND {trim_u('au.pid.value')} <> ''),
+k AS (SELECT scheme, value, count(*) AS n FROM a GROUP BY scheme, value)
+SELECT scheme, value, n, CAST(row_number() OVER (ORDER BY n DESC, scheme NULLS FIRST, value) AS INTEGER) AS rank
+FROM k ORDER BY n DESC, scheme NULLS FIRST, value LIMIT 100"""
+
+FUNDER_ORG_PROJECTS_SQL = """
+SELECT funder, org_id, count(DISTINCT project_id) AS n,
+  count(DISTINCT CASE WHEN start_date <= DATE '2025-03-01'
+                       AND (end_date IS NULL OR end_date >= DATE '2025-03-01') THEN project_id END) AS active_on
+FROM (SELECT funder, project_id, start_date, end_date, unnest(list_distinct(org_ids)) AS org_id FROM projects)
+WHERE org_id IS NOT NULL GROUP BY funder, org_id"""

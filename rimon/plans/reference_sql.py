@@ -5,7 +5,11 @@ test the Spark jobs; each constant lives beside its job and is named for
 what it computes.
 """
 
+from rimon.plans import endpoints as _ep
 from rimon.plans import history as _hist
+from rimon.plans import publications as _pub
+from rimon.plans import taxonomy as _tax
+from rimon.plans import warehouse as _wh
 from rimon.plans import registry as _reg
 
 ALL: dict[str, str] = {
@@ -31,4 +35,29 @@ ALL: dict[str, str] = {
     "history_gaps": _hist.HISTORY_GAPS_SQL,
     "source_growth": _hist.SOURCE_GROWTH_SQL,
     "snapshot_drift": _hist.SNAPSHOT_DRIFT_SQL,
+    "clean_endpoints": _ep.CLEANED_ENDPOINTS_SQL,
+    "apply_curated_endpoints": _ep.CURATED_LINKS_SQL,
+    "endpoint_requests": _ep.ENDPOINT_REQUESTS_SQL,
+    "compatibility_matrix": _ep.COMPATIBILITY_MATRIX_SQL,
+    "warehouse_orgs": _wh.WAREHOUSE_ORGS_SQL,
+    "warehouse_datasources": _wh.WAREHOUSE_DATASOURCES_SQL,
+    "warehouse_snapshot": _wh.WAREHOUSE_SNAPSHOT_SQL,
+    "count_records": _pub.RECORD_COUNTS_SQL,
+    "count_by_year": _pub.YEAR_COUNTS_SQL,
+    "count_by_access": _pub.ACCESS_COUNTS_SQL,
+    "count_by_country": _pub.COUNTRY_COUNTS_SQL,
+    "filter_by_country": _pub.COUNTRY_FILTER_SQL,
+    "centroid_lookup": _pub.CENTROID_LOOKUP_SQL,
+    "explode_authors": _pub.AUTHOR_ROWS_SQL,
+    "flatten_authors": _pub.FLAT_AUTHORS_SQL,
+    "preview_products": _pub.PREVIEW_SQL,
+    "dedupe_products": _pub.DEDUPED_PRODUCTS_SQL,
+    "validate_products": _pub.VALIDATED_PRODUCTS_SQL,
+    "source_year_counts": _pub.SOURCE_YEAR_COUNTS_SQL,
+    "open_access_share_by_org": _pub.OPEN_SHARE_SQL,
+    "country_pairs": _pub.COUNTRY_PAIRS_SQL,
+    "top_authors_by_pid": _pub.TOP_AUTHORS_SQL,
+    "projects_by_funder_org": _pub.FUNDER_ORG_PROJECTS_SQL,
+    "match_hierarchy": _tax.HIERARCHY_SQL,
+    "taxonomy_nodes": _tax.TAXONOMY_NODES_SQL,
 }
