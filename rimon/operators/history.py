@@ -11,7 +11,7 @@ from rimon.functions.text import (PRODUCT_TYPES, blank_to_null, product_type_key
                                   to_count, to_iso_date, truncate_label)
 from rimon.operators.graph import source_types
 from rimon.operators.registry import dedupe_by_id
-from rimon.operators.tables import global_ordinal
+from rimon.operators.tables import broadcast_if_small, global_ordinal
 
 COUNT_COLUMNS = ("totals", "publications", "research_data", "research_software", "other_products")
 HISTORY_COLUMNS = ("ds_id", "snapshot_date", "ds_name", *COUNT_COLUMNS)
@@ -88,7 +88,7 @@ def append_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     recorded dates are a small table (one row per run day).
     """
     dates = history.select("snapshot_date").distinct()
-    new = batch.join(F.broadcast(dates), "snapshot_date", "left_anti")
+    new = batch.join(broadcast_if_small(dates), "snapshot_date", "left_anti")
     return history.select(*HISTORY_COLUMNS).unionByName(new.select(*HISTORY_COLUMNS))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from rimon.functions.text import PRODUCT_TYPES, nonblank, product_type_key, strip_text
-from rimon.operators.tables import keep_last, top_k
+from rimon.operators.tables import broadcast_if_small, keep_last, top_k
 
 VALID_TYPES = tuple(t for _, t in PRODUCT_TYPES)
 OPEN_LABEL = "OPEN"
@@ -84,10 +84,11 @@ def centroid_lookup(centroids: DataFrame) -> DataFrame:
 def country_features(counts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per-country counts located on centroids, with a GeoJSON Point feature.
 
-    The lookup holds one row per ISO country code, a bounded table, so it is
-    broadcast.  Codes are upper-cased but not trimmed: a padded code misses.
+    The lookup holds one row per ISO country code, so it is broadcast once
+    its size is confirmed.  Codes are upper-cased but not trimmed: a padded
+    code misses.
     """
-    j = counts.join(F.broadcast(lookup), F.upper(counts["country_code"]) == lookup["code"], "inner")
+    j = counts.join(broadcast_if_small(lookup), F.upper(counts["country_code"]) == lookup["code"], "inner")
     feature = F.to_json(F.struct(
         F.lit("Feature").alias("type"),
         F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates")).alias("geometry"),

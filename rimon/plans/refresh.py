@@ -22,6 +22,7 @@ from rimon.operators import registry as reg
 from rimon.operators import taxonomy as tax
 from rimon.operators import warehouse as wh
 from rimon.operators.mart import MART_COLUMNS, build_source_mart
+from rimon.operators.tables import broadcast_if_small
 from rimon.sources.sinks import append_partitions, materialize, path_exists, write_json_lines, write_snapshot
 from rimon.sources.tables import Tables
 
@@ -46,7 +47,9 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date, te
     """Run every stage over the input folder and write the results below ``out_dir``."""
     t = Tables(spark, data_dir)
     rep = RefreshReport()
-    p = lambda name: os.path.join(out_dir, name)
+
+    def p(name: str) -> str:
+        return os.path.join(out_dir, name)
 
     # Products: clean table and quarantine, then one deduplicated table reused by the counts.
     checked = pub.validate_products(t.products)
@@ -77,7 +80,7 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date, te
     if not path_exists(spark, p("history")):
         append_partitions(history_log, p("history"))
     stored = spark.read.parquet(p("history"))
-    new = spark.read.parquet(p("snapshots")).join(F.broadcast(stored.select("snapshot_date").distinct()),
+    new = spark.read.parquet(p("snapshots")).join(broadcast_if_small(stored.select("snapshot_date").distinct()),
                                                  "snapshot_date", "left_anti")
     rep.history_dates_added = new.select("snapshot_date").distinct().count()
     if rep.history_dates_added:
