@@ -80,6 +80,11 @@ def snapshot_counts(links: DataFrame, products: DataFrame, as_of: dt.date) -> Da
                     F.lit(as_of).cast("date").alias("snapshot_date"))
 
 
+def backfill_dates(snapshot: DataFrame, as_of: dt.date, column: str = "snapshot_date") -> DataFrame:
+    """Set a missing snapshot date to the run date ``as_of``; applied before keys are checked."""
+    return snapshot.withColumn(column, F.coalesce(F.col(column), F.lit(as_of).cast("date")))
+
+
 def append_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     """History plus the batch rows of dates not yet recorded.
 

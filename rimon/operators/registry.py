@@ -118,14 +118,16 @@ def dedupe_by_id(products: DataFrame, *columns: str) -> DataFrame:
     return products.select("product_id", *columns).dropDuplicates(["product_id"])
 
 
-def product_counts(products: DataFrame, id_column: str) -> DataFrame:
+def product_counts(products: DataFrame, id_column: str, deduplicated: bool = False) -> DataFrame:
     """Per element of ``id_column``: distinct products and the four per-type counts.
 
-    Products are deduplicated on their id first, then each product adds one
-    per distinct id in its array; the grouping is combined map-side, so a hot
-    id (an aggregator) does not concentrate rows in one task.
+    Products are deduplicated on their id first (a shuffle on the product id,
+    which is evenly spread), then each product adds one per distinct id in
+    its array; the grouping is combined map-side, so a hot id (an aggregator)
+    does not concentrate rows in one task.  ``deduplicated`` says the caller
+    already holds one row per product.
     """
-    base = dedupe_by_id(products, "product_type", id_column)
+    base = products if deduplicated else dedupe_by_id(products, "product_type", id_column)
     exploded = base.select(F.explode(F.array_distinct(id_column)).alias("id"),
                            product_type_key("product_type").alias("_type"))
     return (exploded.filter(F.col("id").isNotNull())
@@ -134,6 +136,28 @@ def product_counts(products: DataFrame, id_column: str) -> DataFrame:
                          *[F.count_if(F.col("_type") == t).alias(name) for name, t in PRODUCT_TYPES]))
 
 
+def tagged_product_counts(products: DataFrame, id_columns: dict[str, str]) -> DataFrame:
+    """Per ``(kind, id)``: distinct products and the four per-type counts, for several id arrays at once.
+
+    ``id_columns`` maps a kind label to an array column.  One deduplication
+    and one exploded, map-side combined aggregation serve every kind, instead
+    of a shuffle of the products per kind.
+    """
+    base = dedupe_by_id(products, "product_type", *id_columns.values())
+
+    def tag(kind: str):
+        return lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("id"))
+
+    tagged = F.concat(*[
+        F.transform(F.array_distinct(F.coalesce(F.col(c), F.array().cast("array<string>"))), tag(kind))
+        for kind, c in id_columns.items()])
+    exploded = base.select(F.inline(tagged), product_type_key("product_type").alias("_type"))
+    return (exploded.filter(F.col("id").isNotNull())
+                    .groupBy("kind", "id")
+                    .agg(F.count(F.lit(1)).alias("n_products"),
+                         *[F.count_if(F.col("_type") == t).alias(name) for name, t in PRODUCT_TYPES]))
+
+
 def project_counts(projects: DataFrame, id_column: str) -> DataFrame:
     """Per element of ``id_column``: the number of distinct projects listing it."""
     exploded = projects.select("project_id", F.explode(F.array_distinct(id_column)).alias("id"))
@@ -157,12 +181,9 @@ def scenario_metrics(resolved: DataFrame, products: DataFrame, projects: DataFra
     types = [name for name, _ in PRODUCT_TYPES]
     zero_types = [F.lit(None).cast("bigint").alias(t) for t in types]
     parts = [
-        product_counts(products, "org_ids").select(F.lit("org").alias("kind"), "id", *types,
-                                                   F.lit(None).cast("bigint").alias("projects"),
-                                                   F.lit(None).cast("bigint").alias("n_sources")),
-        product_counts(products, "source_ids").select(F.lit("source").alias("kind"), "id", *types,
-                                                      F.lit(None).cast("bigint").alias("projects"),
-                                                      F.lit(None).cast("bigint").alias("n_sources")),
+        tagged_product_counts(products, {"org": "org_ids", "source": "source_ids"}).select(
+            "kind", "id", *types, F.lit(None).cast("bigint").alias("projects"),
+            F.lit(None).cast("bigint").alias("n_sources")),
         project_counts(projects, "org_ids").select(F.lit("org").alias("kind"), "id", *zero_types,
                                                    "projects", F.lit(None).cast("bigint").alias("n_sources")),
         project_counts(projects, "source_ids").select(F.lit("source").alias("kind"), "id", *zero_types,

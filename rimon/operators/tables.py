@@ -132,6 +132,33 @@ def filter_in(df: DataFrame, choices: Mapping[str, Sequence[object] | None]) ->
     return df
 
 
+def filter_all_flags(df: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """Rows where every listed boolean flag is true; a NULL flag counts as false.  No flags, no filter."""
+    cond = F.lit(True)
+    for flag in flags:
+        cond = cond & F.coalesce(F.col(flag), F.lit(False))
+    return df.filter(cond)
+
+
+def join_new_columns(base: DataFrame, other: DataFrame, key: str, order_by: str | Sequence[str]) -> DataFrame:
+    """Left-join from ``other`` only the columns ``base`` lacks, then keep the first row per key.
+
+    ``base`` wins wherever it has a column, even where its value is NULL.
+    ``other`` is reduced to one row per key (first under ``order_by``) before
+    the join, so the join cannot fan out; rows of ``base`` that share a key
+    are then reduced to the first under ``order_by``.  ``order_by`` names
+    columns of ``base``.
+    """
+    order = _cols(order_by)
+    new = [c for c in other.columns if c not in base.columns and c != key]
+    if new:
+        own_order = [c for c in order if c in other.columns] or [key]
+        lookup = keep_first(other.select(key, *new, *[c for c in own_order if c != key and c not in new]),
+                            key, own_order).select(key, *new)
+        base = base.join(lookup, key, "left").select(*base.columns, *new)
+    return keep_first(base, key, order)
+
+
 BROADCAST_MAX_ROWS = 100_000
 
 

@@ -53,6 +53,17 @@ def register_lake(spark: SparkSession, data_dir: str,
     return names
 
 
+def scan_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """A lake table by qualified name (``schema.table``), whole or projected.
+
+    Nested fields may be named with dots (``best_access_right.label``); they
+    keep their leaf name.  The projection reaches the Parquet scan, so only
+    the named columns are read.
+    """
+    df = spark.table(name)
+    return df if columns is None else df.select(*[F.col(c) for c in columns])
+
+
 def catalog_inventory(spark: SparkSession, exclude: Sequence[str] = ("default",),
                       with_counts: bool = True) -> DataFrame:
     """Tables of every schema but the excluded ones, joined to their schema, sorted by both names.
