@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,3 +91,16 @@ def shared_sources(links: DataFrame, products: DataFrame) -> DataFrame:
 
 
 
+
+
+def source_freshness(links: DataFrame, as_of: dt.date, stale_after_days: int = 30) -> DataFrame:
+    """Per linked source: its latest index date in the listings and the days since, as of ``as_of``.
+
+    A source never indexed has no date and counts as stale, as does one last
+    indexed more than ``stale_after_days`` days before ``as_of``.
+    """
+    per_source = links.groupBy("ds_id").agg(F.min("ds_name").alias("ds_name"),
+                                             F.max("last_indexed_date").alias("last_indexed_date"))
+    days = F.datediff(F.lit(as_of).cast("date"), F.col("last_indexed_date"))
+    return per_source.select("ds_id", "ds_name", "last_indexed_date", days.alias("days_since_indexed"),
+                             F.coalesce(days > stale_after_days, F.lit(True)).alias("stale"))

@@ -212,3 +212,17 @@ def snapshot_drift(history: DataFrame, counts: DataFrame) -> DataFrame:
     counted = counts.select("ds_id", F.col("totals").alias("counted"))
     j = logged.join(counted, "ds_id", "full")
     return j.select("ds_id", "logged", "counted", (F.col("counted") - F.col("logged")).alias("diff"))
+
+
+def source_type_trend(history: DataFrame, links: DataFrame) -> DataFrame:
+    """Per source type and snapshot date: sources logged and their summed counts.
+
+    A source's type is its smallest non-NULL type among the links, else
+    ``Unknown``.  History holds one row per source and date, and the type
+    table one row per source, so the join cannot fan out; the grouping is
+    combined map-side.
+    """
+    typed = history.join(source_types(links).select("ds_id", "ds_type"), "ds_id", "left")
+    return typed.groupBy(F.coalesce("ds_type", F.lit(UNKNOWN)).alias("ds_type"), "snapshot_date").agg(
+        F.count(F.lit(1)).alias("n_sources"),
+        *[F.sum(F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c) for c in COUNT_COLUMNS])

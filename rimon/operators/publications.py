@@ -197,6 +197,36 @@ def country_pairs(products: DataFrame) -> DataFrame:
                       .groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("n")))
 
 
+def has_author_pid(author: Column) -> Column:
+    """An author element carrying a persistent id with a non-blank value."""
+    return author["pid"].isNotNull() & (strip_text(author["pid"]["value"]) != "")
+
+
+def author_pid_coverage(products: DataFrame) -> DataFrame:
+    """Per collecting source: author entries on its distinct products and how many carry a persistent id.
+
+    Each product's two tallies are computed from its author array in place,
+    so authors are never exploded; the per-source sums are combined map-side,
+    so an aggregator source does not load one task.  ``pid_share`` is NULL for
+    a source whose products list no authors.
+    """
+    base = products.select("product_id", "source_ids", "authors").dropDuplicates(["product_id"])
+    def tally(keep) -> Column:
+        # size(NULL) is -1 under the legacy setting, so a missing array is counted as 0 explicitly.
+        return F.when(F.col("authors").isNull(), F.lit(0)).otherwise(F.size(F.filter("authors", keep)))
+
+    n_authors = tally(lambda a: a.isNotNull())
+    n_with_pid = tally(lambda a: F.coalesce(has_author_pid(a), F.lit(False)))
+    per_source = (base.select(F.explode(F.array_distinct("source_ids")).alias("ds_id"),
+                              n_authors.alias("_a"), n_with_pid.alias("_p"))
+                      .filter(F.col("ds_id").isNotNull())
+                      .groupBy("ds_id")
+                      .agg(F.count(F.lit(1)).alias("n_products"), F.sum("_a").cast("bigint").alias("n_authors"),
+                           F.sum("_p").cast("bigint").alias("n_with_pid")))
+    share = F.when(F.col("n_authors") > 0, F.col("n_with_pid") / F.col("n_authors"))
+    return per_source.withColumn("pid_share", share.cast("double"))
+
+
 def top_authors_by_pid(products: DataFrame, k: int = 100) -> DataFrame:
     """Identified authors ranked by distinct products; top ``k``, ties by scheme then value."""
     authors = (products.select("product_id", F.explode("authors").alias("a"))

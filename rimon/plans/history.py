@@ -82,6 +82,18 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.snapshot_drift(s.history, s.snapshot)
 
 
+def source_type_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources logged and summed counts per source type and snapshot date."""
+    s = Stages(spark, data_dir)
+    return hist.source_type_trend(s.history, s.links)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days since each linked source was last indexed, as of the run date."""
+    s = Stages(spark, data_dir)
+    return graph.source_freshness(s.links, s.as_of)
+
+
 # Reference SQL (DuckDB) for the jobs above, over the input tables as views.
 _BASE = (CLEANED_CTE, RESOLVED_CTE, LINKS_CTE, PRODUCTS_DEDUP_CTE, ENRICHED_CTE, HISTORY_CTE)
 
@@ -167,3 +179,19 @@ FROM history WINDOW w AS (PARTITION BY ds_id ORDER BY snapshot_date)"""
 SNAPSHOT_DRIFT_SQL = with_ctes(HISTORY_CTE, LINKS_CTE, PRODUCTS_DEDUP_CTE, snapshot_cte()) + """
 SELECT coalesce(l.ds_id, s.ds_id) AS ds_id, l.totals AS logged, s.totals AS counted, s.totals - l.totals AS diff
 FROM latest l FULL JOIN snapshot s ON l.ds_id = s.ds_id"""
+
+SOURCE_TYPE_TREND_SQL = with_ctes(HISTORY_CTE, LINKS_CTE) + """
+SELECT coalesce(t.ds_type, 'Unknown') AS ds_type, h.snapshot_date, count(*) AS n_sources,
+  CAST(sum(coalesce(h.totals, 0)) AS BIGINT) AS totals,
+  CAST(sum(coalesce(h.publications, 0)) AS BIGINT) AS publications,
+  CAST(sum(coalesce(h.research_data, 0)) AS BIGINT) AS research_data,
+  CAST(sum(coalesce(h.research_software, 0)) AS BIGINT) AS research_software,
+  CAST(sum(coalesce(h.other_products, 0)) AS BIGINT) AS other_products
+FROM history h LEFT JOIN (SELECT ds_id, min(ds_type) AS ds_type FROM links GROUP BY ds_id) t USING (ds_id)
+GROUP BY 1, 2"""
+
+SOURCE_FRESHNESS_SQL = with_ctes(LINKS_CTE) + """
+SELECT ds_id, min(ds_name) AS ds_name, max(last_indexed_date) AS last_indexed_date,
+  CAST(date_diff('day', max(last_indexed_date), DATE '2025-03-01') AS INTEGER) AS days_since_indexed,
+  coalesce(date_diff('day', max(last_indexed_date), DATE '2025-03-01') > 30, true) AS stale
+FROM links GROUP BY ds_id"""

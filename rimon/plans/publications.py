@@ -79,6 +79,11 @@ def country_pairs(spark, data_dir):
     return pub.country_pairs(_products(spark, data_dir))
 
 
+def author_pid_coverage(spark, data_dir):
+    """Share of author entries carrying a persistent id, per collecting source."""
+    return pub.author_pid_coverage(_products(spark, data_dir))
+
+
 def top_authors_by_pid(spark, data_dir):
     return pub.top_authors_by_pid(_products(spark, data_dir))
 
@@ -189,3 +194,15 @@ SELECT funder, org_id, count(DISTINCT project_id) AS n,
                        AND (end_date IS NULL OR end_date >= DATE '2025-03-01') THEN project_id END) AS active_on
 FROM (SELECT funder, project_id, start_date, end_date, unnest(list_distinct(org_ids)) AS org_id FROM projects)
 WHERE org_id IS NOT NULL GROUP BY funder, org_id"""
+
+AUTHOR_PID_COVERAGE_SQL = with_ctes(PRODUCTS_DEDUP_CTE) + f""",
+per_product AS (
+  SELECT unnest(list_distinct(source_ids)) AS ds_id,
+    CASE WHEN authors IS NULL THEN 0 ELSE len(list_filter(authors, lambda a: a IS NOT NULL)) END AS n_authors,
+    CASE WHEN authors IS NULL THEN 0 ELSE len(list_filter(authors,
+      lambda a: coalesce(a.pid IS NOT NULL AND {trim_u('a.pid.value')} <> '', false))) END AS n_with_pid
+  FROM products_dedup)
+SELECT ds_id, count(*) AS n_products, CAST(sum(n_authors) AS BIGINT) AS n_authors,
+  CAST(sum(n_with_pid) AS BIGINT) AS n_with_pid,
+  CASE WHEN sum(n_authors) > 0 THEN sum(n_with_pid) / sum(n_authors) END AS pid_share
+FROM per_product WHERE ds_id IS NOT NULL GROUP BY ds_id"""

@@ -60,4 +60,7 @@ ALL: dict[str, str] = {
     "projects_by_funder_org": _pub.FUNDER_ORG_PROJECTS_SQL,
     "match_hierarchy": _tax.HIERARCHY_SQL,
     "taxonomy_nodes": _tax.TAXONOMY_NODES_SQL,
+    "source_type_trend": _hist.SOURCE_TYPE_TREND_SQL,
+    "source_freshness": _hist.SOURCE_FRESHNESS_SQL,
+    "author_pid_coverage": _pub.AUTHOR_PID_COVERAGE_SQL,
 }
