@@ -1,9 +1,10 @@
 """The full monitoring refresh: every stage written once, in dependency order.
 
-Stage tables are Parquet folders under ``out_dir``.  Re-running the refresh
-is safe: stage writes overwrite whole folders, the day's snapshot partition
-is reused when present, history only gains dates it did not have, and the
-warehouse tables are replaced in one load each.
+Stage tables are Parquet folders under ``out_dir``, each holding versions
+(read the newest with :func:`rimon.sources.sinks.read_stage`).  Re-running the
+refresh is safe and deletes nothing: every stage write adds a new version,
+the day's snapshot partition is reused when present, history only gains
+dates it did not have, and the warehouse tables are replaced in one load each.
 """
 
 from __future__ import annotations
@@ -53,9 +54,9 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date, te
 
     # Products: clean table and quarantine, then one deduplicated table reused by the counts.
     checked = pub.validate_products(t.products)
-    checked.filter("valid").drop("valid", "reason").write.mode("overwrite").parquet(p("products_clean"))
-    checked.filter(~F.col("valid")).write.mode("overwrite").parquet(p("products_quarantine"))
-    rep.quarantined_products = spark.read.parquet(p("products_quarantine")).count()
+    materialize(spark, lambda: checked.filter("valid").drop("valid", "reason"), p("products_clean"))
+    rep.quarantined_products = materialize(spark, lambda: checked.filter(~F.col("valid")),
+                                           p("products_quarantine")).count()
     products = materialize(spark, lambda: pub.dedupe_products(t.products).join(
         t.products.dropDuplicates(["product_id"]).select("product_id", "main_title", "best_access_right",
                                                          "countries", "authors"), "product_id"),
@@ -75,8 +76,7 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date, te
     snapshot = hist.snapshot_counts(links, products, as_of)
     rep.snapshot_dates_written = write_snapshot(snapshot, p("snapshots"))
     history_log, quarantine = hist.clean_history(t.snapshot_log)
-    quarantine.write.mode("overwrite").parquet(p("history_quarantine"))
-    rep.quarantined_log_rows = spark.read.parquet(p("history_quarantine")).count()
+    rep.quarantined_log_rows = materialize(spark, lambda: quarantine, p("history_quarantine")).count()
     if not path_exists(spark, p("history")):
         append_partitions(history_log, p("history"))
     stored = spark.read.parquet(p("history"))

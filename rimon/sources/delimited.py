@@ -28,11 +28,13 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame
 def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
     """Write ``df`` as one header-first delimited sheet per partition, NULL as an empty cell.
 
+    ``path`` must not exist yet; nothing is overwritten.
+
     Padding is kept: the CSV writer would otherwise trim it, and padded codes
     and names are part of what a sheet carries.
     """
     (df.select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
-       .write.mode("overwrite")
+       .write.mode("errorifexists")
        .option("header", True).option("sep", sep)
        .option("quote", '"').option("escape", '"')
        .option("nullValue", "").option("emptyValue", "")

@@ -1,9 +1,18 @@
-"""Writers: stage tables, dated snapshot partitions, JSON Lines and warehouse tables."""
+"""Writers: versioned stage tables, dated snapshot partitions, JSON Lines and warehouse tables.
+
+No writer deletes anything.  A stage is a folder of versions: every write
+goes to a new ``v=<time>-<id>`` folder below the stage path, and readers take
+the newest complete version, so a rerun never removes an earlier output and
+readers never see a half-written one.  Dated tables only ever gain
+partitions for dates they do not hold yet.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +21,7 @@ from pyspark.sql import functions as F
 from rimon.operators.tables import require_columns
 
 SUCCESS_MARKER = "_SUCCESS"
+VERSION_PREFIX = "v="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -30,52 +40,89 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, SUCCESS_MARKER))
 
 
+def new_version(path: str) -> str:
+    """A fresh version folder below a stage path; names sort by creation time."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return os.path.join(path, f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest complete version folder of a stage, or None (a metadata listing only)."""
+    if not path_exists(spark, path):
+        return None
+    fs, p = _fs(spark, path)
+    names = sorted((st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()), reverse=True)
+    for name in names:
+        if name.startswith(VERSION_PREFIX) and is_complete(spark, os.path.join(path, name)):
+            return os.path.join(path, name)
+    return None
+
+
+def read_stage(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a stage written by :func:`materialize`."""
+    latest = latest_version(spark, path)
+    if latest is None:
+        raise FileNotFoundError(f"no complete version below {path}")
+    return spark.read.parquet(latest)
+
+
 def materialize(spark: SparkSession, build: Callable[[], DataFrame], path: str, reuse: bool = False,
                 partition_by: Sequence[str] = (), required: Sequence[str] = ()) -> DataFrame:
-    """Write a stage result as Parquet and return it read back.
+    """Write a stage result as a new Parquet version below ``path`` and return it read back.
 
-    With ``reuse`` a complete earlier output is read instead of rebuilt.  The
-    write overwrites the whole stage, so a rerun after a failure is safe.
+    With ``reuse`` the newest complete version is read instead of rebuilt.
+    A rerun after a failure writes another version; the incomplete one is
+    never read and nothing is deleted.
     """
-    if not (reuse and is_complete(spark, path)):
-        df = require_columns(build(), required)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return spark.read.parquet(path)
+    if reuse:
+        latest = latest_version(spark, path)
+        if latest is not None:
+            return spark.read.parquet(latest)
+    df = require_columns(build(), required)
+    target = new_version(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return spark.read.parquet(target)
 
 
 def write_snapshot(df: DataFrame, path: str, date_column: str = "snapshot_date") -> list[str]:
     """Write each date of ``df`` as its own partition unless that partition already exists.
 
     Existing partitions are reused, never rewritten; an empty input writes
-    nothing.  Returns the dates written.  The write uses dynamic partition
-    overwrite, so a rerun after a stop replaces only the dates it owns.
+    nothing.  Returns the dates written.  The dates of one batch are few (one
+    per run), so they are listed on the driver.
     """
     spark = df.sparkSession
     dates = [r[0] for r in df.select(date_column).distinct().collect()]
     todo = [d for d in dates if not path_exists(spark, os.path.join(path, f"{date_column}={d}"))]
     if todo:
-        out = df.filter(F.col(date_column).isin(todo))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(date_column).parquet(path))
+        append_partitions(df.filter(F.col(date_column).isin(todo)), path, date_column)
     return [str(d) for d in todo]
 
 
 def append_partitions(df: DataFrame, path: str, date_column: str = "snapshot_date") -> None:
-    """Add the dates of ``df`` to a date-partitioned table, touching no stored partition."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(date_column).parquet(path))
+    """Add the dates of ``df`` to a date-partitioned table; callers pass only dates it lacks."""
+    df.write.mode("append").partitionBy(date_column).parquet(path)
 
 
-def write_json_lines(df: DataFrame, column: str, path: str, context: dict | None = None) -> None:
-    """Write one JSON document per row (JSON Lines) and, if given, the shared ``@context`` beside it."""
-    df.select(F.col(column).alias("value")).write.mode("overwrite").text(os.path.join(path, "records"))
+def write_json_lines(df: DataFrame, column: str, path: str, context: dict | None = None) -> str:
+    """Write one JSON document per row (JSON Lines) and, if given, the shared ``@context`` beside it.
+
+    The output is a new version folder below ``path`` (returned), holding
+    ``records`` and ``context``.
+    """
+    target = new_version(path)
+    df.select(F.col(column).alias("value")).write.mode("errorifexists").text(os.path.join(target, "records"))
     if context is not None:
         spark = df.sparkSession
         ctx = spark.createDataFrame([(json.dumps({"@context": context}, ensure_ascii=False),)], "value string")
-        ctx.coalesce(1).write.mode("overwrite").text(os.path.join(path, "context"))
+        ctx.coalesce(1).write.mode("errorifexists").text(os.path.join(target, "context"))
+    # The version is complete once both parts are written.
+    fs, marker = _fs(df.sparkSession, os.path.join(target, SUCCESS_MARKER))
+    fs.create(marker, False).close()
+    return target
 
 
 def assert_unique(df: DataFrame, keys: Sequence[str]) -> None:

@@ -7,19 +7,32 @@ import os
 from collections import Counter
 
 from rimon.plans.refresh import refresh
+from rimon.sources.sinks import read_stage
 
 AS_OF = dt.date(2025, 3, 2)
 TESTED = dt.datetime(2025, 3, 2, tzinfo=dt.timezone.utc)
-TABLES = ("orgs_clean", "orgs_enriched", "source_links", "history", "source_links_curated", "endpoint_audit",
-          "source_mart", "products_clean", "products_quarantine", "snapshots")
+STAGES = ("orgs_clean", "orgs_enriched", "source_links", "source_links_curated", "endpoint_audit",
+          "source_mart", "products_clean", "products_quarantine")
+DATED = ("history", "snapshots")
+TABLES = STAGES + DATED
+
+
+def read(spark, out, table):
+    path = os.path.join(out, table)
+    return read_stage(spark, path) if table in STAGES else spark.read.parquet(path)
 
 
 def test_two_runs_leave_identical_tables(spark, odd, tmp_path):
     out = str(tmp_path / "out")
     first = refresh(spark, odd, out, AS_OF, TESTED, warehouse_db="rimon_refresh_test")
-    before = {t: Counter(map(repr, spark.read.parquet(os.path.join(out, t)).collect())) for t in TABLES}
+    before = {t: Counter(map(repr, read(spark, out, t).collect())) for t in TABLES}
+    files_before = {os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs}
     second = refresh(spark, odd, out, AS_OF, TESTED, warehouse_db="rimon_refresh_test")
-    after = {t: Counter(map(repr, spark.read.parquet(os.path.join(out, t)).collect())) for t in TABLES}
+    after = {t: Counter(map(repr, read(spark, out, t).collect())) for t in TABLES}
+    # The second run adds versions but removes no file of the first, outside the warehouse tables.
+    files_after = {os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs}
+    warehouse = os.path.join(out, "warehouse")
+    assert {f for f in files_before if not f.startswith(warehouse)} <= files_after
     for t in TABLES:
         assert before[t] == after[t], t
     assert first.snapshot_dates_written == ["2025-03-02"] and second.snapshot_dates_written == []

@@ -12,7 +12,7 @@ from rimon.operators import warehouse as wh
 from rimon.operators.taxonomy import JSONLD_CONTEXT
 from rimon.plans import history as hist_jobs, taxonomy as tax_jobs
 from rimon.plans.stages import Stages
-from rimon.sources.sinks import materialize, write_json_lines, write_snapshot
+from rimon.sources.sinks import materialize, read_stage, write_json_lines, write_snapshot
 from rimon.sources.tables import read_table
 from rimon.streaming import jobs
 
@@ -89,12 +89,17 @@ def test_materialize_reuses_complete_output(spark, sf001, tmp_path):
     a = materialize(spark, build, path, reuse=True)
     b = materialize(spark, build, path, reuse=True)
     assert len(calls) == 1 and sorted(a.collect()) == sorted(b.collect())
+    # Without reuse a new version is written beside the first, which stays.
+    c = materialize(spark, build, path)
+    assert len(calls) == 2 and sorted(c.collect()) == sorted(a.collect())
+    assert len([d for d in os.listdir(path) if d.startswith("v=")]) == 2
+    assert sorted(read_stage(spark, path).collect()) == sorted(a.collect())
 
 
 def test_jsonld_records_round_trip(spark, sf001, tmp_path):
     recs = tax_jobs.taxonomy_jsonld(spark, sf001)
     out = str(tmp_path / "jsonld")
-    write_json_lines(recs, "record", out, JSONLD_CONTEXT)
+    out = write_json_lines(recs, "record", out, JSONLD_CONTEXT)
     back = [json.loads(r.value) for r in spark.read.text(os.path.join(out, "records")).collect()]
     assert len(back) == recs.count()
     ctx = json.loads(spark.read.text(os.path.join(out, "context")).first().value)
