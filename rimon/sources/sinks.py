@@ -40,6 +40,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, SUCCESS_MARKER))
 
 
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path`` (empty when it does not exist)."""
+    if not path_exists(spark, path):
+        return []
+    fs, p = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
 def new_version(path: str) -> str:
     """A fresh version folder below a stage path; names sort by creation time."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -48,11 +56,7 @@ def new_version(path: str) -> str:
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest complete version folder of a stage, or None (a metadata listing only)."""
-    if not path_exists(spark, path):
-        return None
-    fs, p = _fs(spark, path)
-    names = sorted((st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()), reverse=True)
-    for name in names:
+    for name in sorted(child_dirs(spark, path), reverse=True):
         if name.startswith(VERSION_PREFIX) and is_complete(spark, os.path.join(path, name)):
             return os.path.join(path, name)
     return None

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from rimon.operators.endpoints import endpoint_status
 from rimon.operators.history import COUNT_COLUMNS, type_history
 from rimon.operators.tables import keep_first
+from rimon.sources.sinks import child_dirs, is_complete
 
 STREAM_HISTORY_COLUMNS = ("ds_id", "snapshot_date", *COUNT_COLUMNS)
+HISTORY_KEYS = ["ds_id", "snapshot_date"]
+HISTORY_SCHEMA = (("ds_id", StringType()), ("snapshot_date", DateType()),
+                  *[(c, LongType()) for c in COUNT_COLUMNS], ("seq", LongType()))
 
 
 def stream_files(spark: SparkSession, folder: str, pattern: str, schema: StructType,
@@ -37,52 +41,91 @@ def _run(df: DataFrame, sink: str, checkpoint: str, name: str, partition_by: Seq
     return writer.start()
 
 
-def keep_best_per_key(df: DataFrame, keys: Sequence[str], order: str, smallest: bool) -> DataFrame:
-    """Streaming upsert filter: pass a row only when it beats the stored row of its key.
+def _complete_attempts(spark: SparkSession, sink: str) -> list[tuple[int, str]]:
+    """``(batch id, folder)`` of every finished batch attempt in an upsert table (a metadata listing)."""
+    found = []
+    for name in child_dirs(spark, sink):
+        if not name.startswith("batch_id="):
+            continue
+        for attempt in child_dirs(spark, os.path.join(sink, name)):
+            folder = os.path.join(sink, name, attempt)
+            if is_complete(spark, folder):
+                found.append((int(name.split("=", 1)[1]), folder))
+    return sorted(found)
 
-    The best ``order`` value seen per key is kept in state; within a
-    micro-batch the key's best row is chosen first.  Groups hold the rows of
-    one key in one batch, which stay few.
+
+def _read_attempts(spark: SparkSession, sink: str, folders: Sequence[str]) -> DataFrame:
+    return spark.read.option("basePath", sink).parquet(*folders).drop("batch_id", "attempt")
+
+
+def start_keyed_upsert(df: DataFrame, keys: Sequence[str], order: str, smallest: bool, sink: str,
+                       checkpoint: str, name: str, once: bool = True):
+    """Stream ``df`` into a table that keeps, per key, the best row by ``order``.
+
+    Each micro-batch is first reduced to its best row per key by a map-side
+    combined aggregation, so a key holding a large share of a batch is never
+    gathered in one task.  Rows whose key already holds an equal or better
+    row from an earlier batch are dropped (an anti-join on the keys over the
+    stored key and order columns), and the rest are appended as a new attempt
+    folder of the batch.  A batch replayed after a restart is skipped when an
+    attempt of it already finished, so every batch lands once; nothing is
+    deleted, and an unfinished attempt is never read.
     """
-    state_schema = StructType([StructField("best", LongType())])
-    out_schema = df.schema
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = _complete_attempts(spark, sink)
+        if any(b == batch_id for b, _ in done):
+            return
+        best = keep_first(batch, keys, order, descending=not smallest)
+        earlier = [folder for b, folder in done if b < batch_id]
+        if earlier:
+            stored = _read_attempts(spark, sink, earlier).select(*keys, order)
+            prior = stored.groupBy(*keys).agg((F.min if smallest else F.max)(order).alias("_prior"))
+            better = (F.col(order) < F.col("_prior")) if smallest else (F.col(order) > F.col("_prior"))
+            best = (best.join(prior, list(keys), "left")
+                        .filter(F.col("_prior").isNull() | better).drop("_prior"))
+        target = os.path.join(sink, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}")
+        best.write.mode("errorifexists").parquet(target)
+
+    writer = df.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).queryName(name)
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
+    return writer.start()
 
-    def choose(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        rank = pdf[order].astype("int64")
-        pos = rank.idxmin() if smallest else rank.idxmax()
-        cand = int(rank[pos])
-        if state.exists:
-            best = int(state.get[0])
-            if (cand >= best) if smallest else (cand <= best):
-                return
-        state.update((cand,))
-        yield pdf.loc[[pos]]
 
-    return df.groupBy(*keys).applyInPandasWithState(
-        choose, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+def read_upserted(spark: SparkSession, sink: str, keys: Sequence[str], order: str, smallest: bool,
+                  schema: StructType) -> DataFrame:
+    """The current keyed table: the best stored row per key over all finished attempts."""
+    folders = [folder for _, folder in _complete_attempts(spark, sink)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return keep_first(_read_attempts(spark, sink, folders), keys, order, descending=not smallest)
 
 
 def start_daily_source_counts(products: DataFrame, sink: str, checkpoint: str, once: bool = True):
-    """Stream products into per-(source, day) distinct product events.
-
-    Copies of a product are dropped by streaming deduplication on its id (kept
-    in the state store), and each remaining product adds one event per
-    distinct source for its UTC indexing day.  No watermark: late rows still
-    land in their own day.
+    """Stream products into per-(source, day) product events.
+
+    Each product adds one ``(ds_id, day, product_id)`` event per distinct
+    source for its UTC indexing day, appended to an exactly-once file sink
+    partitioned by day.  The stream keeps no state: copies of a product are
+    whole-row equal, so they fall on the same day and are counted once when
+    the table is read.  No watermark, so late rows still land in their own
+    day and nothing is dropped.
     """
-    events = (products.select("product_id", "source_ids", "indexed_at")
-                      .dropDuplicates(["product_id"])
-                      .select(F.explode(F.array_distinct("source_ids")).alias("ds_id"),
+    events = (products.select(F.explode(F.array_distinct("source_ids")).alias("ds_id"),
                               F.to_date("indexed_at").alias("day"), "product_id")
                       .filter(F.col("ds_id").isNotNull()))
     return _run(events, sink, checkpoint, "daily_source_counts", ["day"], once)
 
 
 def read_daily_source_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Current per-(source, day) counts of newly indexed distinct products."""
+    """Current per-(source, day) counts of distinct newly indexed products.
+
+    The distinct count is planned with a first shuffle on (source, day,
+    product), so an aggregator source holding many products is spread over
+    many tasks before the per-source counts are merged.
+    """
     return (spark.read.parquet(sink).groupBy("ds_id", "day")
-                 .agg(F.count(F.lit(1)).alias("n")).select("ds_id", "day", "n"))
+                 .agg(F.count_distinct("product_id").alias("n")).select("ds_id", "day", "n"))
 
 
 def start_history_append(log: DataFrame, sink: str, quarantine: str, checkpoint: str, once: bool = True):
@@ -93,29 +136,30 @@ def start_history_append(log: DataFrame, sink: str, quarantine: str, checkpoint:
     """
     typed = type_history(log)
     valid = typed.filter(F.col("snapshot_date").isNotNull()).select(*STREAM_HISTORY_COLUMNS, "seq")
-    kept = keep_best_per_key(valid, ["ds_id", "snapshot_date"], "seq", smallest=True)
     bad = typed.filter(F.col("snapshot_date").isNull()).select(
         "seq", "ds_id", "date_retrieved", F.lit("unreadable_date").alias("reason"))
-    q1 = _run(kept, sink, os.path.join(checkpoint, "history"), "history_append", (), once)
+    q1 = start_keyed_upsert(valid, HISTORY_KEYS, "seq", True, sink, os.path.join(checkpoint, "history"),
+                            "history_append", once)
     q2 = _run(bad, quarantine, os.path.join(checkpoint, "quarantine"), "history_quarantine", (), once)
     return q1, q2
 
 
 def read_history(spark: SparkSession, sink: str) -> DataFrame:
     """Current history: per (source, date) the stored row with the smallest ``seq``."""
-    rows = spark.read.parquet(sink)
-    return keep_first(rows, ["ds_id", "snapshot_date"], "seq").select(*STREAM_HISTORY_COLUMNS)
+    schema = StructType([StructField(c, t, True) for c, t in HISTORY_SCHEMA])
+    return read_upserted(spark, sink, HISTORY_KEYS, "seq", True, schema).select(*STREAM_HISTORY_COLUMNS)
 
 
 def start_endpoint_status(responses: DataFrame, sink: str, checkpoint: str, once: bool = True):
     """Stream captured replies into per-request-URL outcomes, newest reply winning."""
     status = endpoint_status(responses).withColumn("_t", F.unix_micros("fetched_at"))
-    newest = keep_best_per_key(status, ["request_url"], "_t", smallest=False)
-    return _run(newest, sink, checkpoint, "endpoint_status", (), once)
+    return start_keyed_upsert(status, ["request_url"], "_t", False, sink, checkpoint, "endpoint_status", once)
 
 
 def read_endpoint_status(spark: SparkSession, sink: str) -> DataFrame:
     """Current status table: the outcome of each request URL's newest reply."""
-    rows = spark.read.parquet(sink)
-    return (keep_first(rows, "request_url", "_t", descending=True)
+    schema = StructType([StructField("request_url", StringType()), StructField("status", IntegerType()),
+                         StructField("ok", BooleanType()), StructField("message", StringType()),
+                         StructField("fetched_at", TimestampType()), StructField("_t", LongType())])
+    return (read_upserted(spark, sink, ["request_url"], "_t", False, schema)
             .select("request_url", "status", "ok", "message", "fetched_at"))

@@ -53,6 +53,30 @@ def test_history_stream_equals_batch_history(spark, odd, tmp_path):
     assert spark.read.parquet(quarantine).count() == Stages(spark, odd).quarantine.count()
 
 
+def test_history_upsert_survives_restart_and_replay(spark, odd, tmp_path):
+    src = str(tmp_path / "log")
+    schema = _split(spark, odd, "snapshot_log", src, 4, "seq")
+    sink, quarantine = str(tmp_path / "h"), str(tmp_path / "q")
+    expected = sorted(hist_jobs.clean_history(spark, odd).select(*jobs.STREAM_HISTORY_COLUMNS).collect())
+    # Two files per run, then a restart on the same checkpoint picks up the rest.
+    for _ in range(2):
+        stream = jobs.stream_files(spark, src, "*.parquet", schema, max_files_per_trigger=2)
+        for q in jobs.start_history_append(stream, sink, quarantine, str(tmp_path / "c")):
+            q.awaitTermination()
+    assert sorted(jobs.read_history(spark, sink).collect()) == expected
+    batches = [d for d in os.listdir(sink) if d.startswith("batch_id=")]
+    # Replaying finished batches (a lost checkpoint commit) adds no attempt and no row.
+    stream = jobs.stream_files(spark, src, "*.parquet", schema, max_files_per_trigger=2)
+    for q in jobs.start_history_append(stream, sink, str(tmp_path / "q2"), str(tmp_path / "c2")):
+        q.awaitTermination()
+    assert sorted(d for d in os.listdir(sink) if d.startswith("batch_id=")) == sorted(batches)
+    assert all(len(os.listdir(os.path.join(sink, b))) == 1 for b in batches)
+    assert sorted(jobs.read_history(spark, sink).collect()) == expected
+    # A stored key is never written twice across batches.
+    stored = spark.read.parquet(sink)
+    assert stored.count() == stored.select("ds_id", "snapshot_date").distinct().count()
+
+
 def test_endpoint_status_keeps_newest_reply(spark, sf001, tmp_path):
     src = str(tmp_path / "replies")
     schema = _split(spark, sf001, "oai_responses", src, 2, "fetched_at")
