@@ -236,3 +236,24 @@ def test_data_folder_is_required(spark, tmp_path):
         assert "absent" in str(exc) or "PATH_NOT_FOUND" in str(exc)
     else:
         raise AssertionError("a missing folder must fail")
+
+
+def test_identity_clusters_long_chain_and_cap(spark):
+    # Made-up graph: a 40-link chain of organisations sharing one pid with the next, a star around
+    # one pid, and a loner; ids are zero-padded so the smallest id is the first of each group.
+    chain = [(f"o{i:03d}", [f"pid-{i}", f"pid-{i + 1}"]) for i in range(40)]
+    star = [(f"s{i:03d}", ["hub", f"own-{i}"]) for i in range(10)]
+    rows = [(o, o.upper(), pids, "NL", n) for n, (o, pids) in enumerate(chain[::-1] + star + [("z000", [])])]
+    orgs = spark.createDataFrame(rows, "org_id string, legal_name string, pids array<string>, country string, "
+                                       "seq bigint")
+    crosswalk = spark.createDataFrame([], "ror string, org_id string")
+    got = {r.org_id: (r.cluster, r.size) for r in identity.org_identity_clusters(orgs, crosswalk).collect()}
+    assert all(got[o] == ("o000", 40) for o, _ in chain)
+    assert all(got[o] == ("s000", 10) for o, _ in star)
+    assert got["z000"] == ("z000", 1)
+    try:
+        identity.org_identity_clusters(orgs, crosswalk, max_iterations=1)
+    except RuntimeError:
+        pass
+    else:
+        raise AssertionError("an exhausted round limit must raise")
