@@ -59,15 +59,18 @@ def latest_rows(history: DataFrame) -> DataFrame:
     return history.filter(F.col("snapshot_date") == latest_date(history))
 
 
-def snapshot_counts(links: DataFrame, products: DataFrame, as_of: dt.date) -> DataFrame:
+def snapshot_counts(links: DataFrame, products: DataFrame, as_of: dt.date,
+                    deduplicated: bool = False) -> DataFrame:
     """Today's per-source counts: one row per distinct linked source.
 
     Products indexed before the end of ``as_of`` (UTC) are deduplicated on id
-    and counted per distinct source id, overall and per type; the grouping is
-    combined map-side, then joined to the (much smaller) source list.
+    (unless ``deduplicated`` says they already are) and counted per distinct
+    source id, overall and per type; the grouping is combined map-side, then
+    joined to the (much smaller) source list.
     """
     end = F.lit(as_of + dt.timedelta(days=1)).cast("timestamp")
-    base = dedupe_by_id(products.filter(F.col("indexed_at") < end), "product_type", "source_ids")
+    indexed = products.filter(F.col("indexed_at") < end)
+    base = indexed if deduplicated else dedupe_by_id(indexed, "product_type", "source_ids")
     exploded = base.select(F.explode(F.array_distinct("source_ids")).alias("ds_id"),
                            product_type_key("product_type").alias("_type"))
     counts = exploded.groupBy("ds_id").agg(

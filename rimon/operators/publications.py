@@ -151,12 +151,16 @@ def validate_products(products: DataFrame) -> DataFrame:
     return j.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("_rid", "_first")
 
 
-def dedupe_products(products: DataFrame) -> DataFrame:
-    """One row per product id with a normalised type and sorted distinct id arrays."""
+def dedupe_products(products: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per product id with a normalised type and sorted distinct id arrays.
+
+    ``carry`` names further columns passed through unchanged, so a full
+    deduplicated table costs one shuffle on the product id.
+    """
     base = products.dropDuplicates(["product_id"])
     return base.select("product_id", product_type_key("product_type").alias("product_type"), "publication_date",
                        F.array_sort(F.array_distinct("org_ids")).alias("org_ids"),
-                       F.array_sort(F.array_distinct("source_ids")).alias("source_ids"), "indexed_at")
+                       F.array_sort(F.array_distinct("source_ids")).alias("source_ids"), "indexed_at", *carry)
 
 
 def source_year_counts(products: DataFrame) -> DataFrame:

@@ -212,14 +212,17 @@ def scenario_metrics(resolved: DataFrame, products: DataFrame, projects: DataFra
           for c in ["projects", "n_sources", *types]])
 
 
-def enrich_orgs(resolved: DataFrame, products: DataFrame, links: DataFrame) -> DataFrame:
+def enrich_orgs(resolved: DataFrame, products: DataFrame, links: DataFrame,
+                deduplicated: bool = False) -> DataFrame:
     """Resolved organisations with source count, four product-type counts and their total.
 
     Rows without an id stay, with NULL metrics; an id without products gets
-    zeros.  ``totals`` is the sum of the four type counts.
+    zeros.  ``totals`` is the sum of the four type counts.  ``deduplicated``
+    says ``products`` already holds one row per product id, which saves the
+    deduplicating shuffle.
     """
     types = [name for name, _ in PRODUCT_TYPES]
-    prod = product_counts(products, "org_ids").select(F.col("id").alias("_pid"), *types)
+    prod = product_counts(products, "org_ids", deduplicated).select(F.col("id").alias("_pid"), *types)
     srcs = links.groupBy(F.col("org_id").alias("_sid")).agg(F.count_distinct("ds_id").alias("n_sources"))
     has_id = F.col("org_id").isNotNull()
     j = (resolved.join(prod, resolved["org_id"] == prod["_pid"], "left")

@@ -57,23 +57,22 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date, te
     materialize(spark, lambda: checked.filter("valid").drop("valid", "reason"), p("products_clean"))
     rep.quarantined_products = materialize(spark, lambda: checked.filter(~F.col("valid")),
                                            p("products_quarantine")).count()
-    products = materialize(spark, lambda: pub.dedupe_products(t.products).join(
-        t.products.dropDuplicates(["product_id"]).select("product_id", "main_title", "best_access_right",
-                                                         "countries", "authors"), "product_id"),
-        p("products_dedup"))
+    products = materialize(spark, lambda: pub.dedupe_products(
+        t.products, carry=("main_title", "best_access_right", "countries", "authors")), p("products_dedup"))
 
     # Registry and source links.
     cleaned = materialize(spark, lambda: reg.clean_registry(t.org_registry), p("orgs_clean"))
     resolved = reg.resolve_org_ids(cleaned, t.graph_orgs)
     rep.failed_pages = graph.count_failed_pages(t.source_pages).first()[0]
     links = materialize(spark, lambda: graph.link_sources(t.source_pages), p("source_links"))
-    enriched = materialize(spark, lambda: reg.enrich_orgs(resolved, products, links), p("orgs_enriched"),
+    enriched = materialize(spark, lambda: reg.enrich_orgs(resolved, products, links, deduplicated=True),
+                           p("orgs_enriched"),
                            reuse=reuse_enriched)
     counts = enriched.agg(F.count_if("added_id"), F.count_if(F.coalesce(F.col("org_id"), F.lit("")) == "")).first()
     rep.newly_resolved, rep.unresolved = counts[0], counts[1]
 
     # Snapshot of the day and the cumulative history.
-    snapshot = hist.snapshot_counts(links, products, as_of)
+    snapshot = hist.snapshot_counts(links, products, as_of, deduplicated=True)
     rep.snapshot_dates_written = write_snapshot(snapshot, p("snapshots"))
     history_log, quarantine = hist.clean_history(t.snapshot_log)
     rep.quarantined_log_rows = materialize(spark, lambda: quarantine, p("history_quarantine")).count()

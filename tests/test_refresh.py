@@ -38,5 +38,16 @@ def test_two_runs_leave_identical_tables(spark, odd, tmp_path):
     assert first.snapshot_dates_written == ["2025-03-02"] and second.snapshot_dates_written == []
     assert first.history_dates_added == 1 and second.history_dates_added == 0
     assert first.updated_links > 0
+    # Stages computed from the deduplicated products equal the standalone jobs over the raw table.
+    from rimon.operators import history as hist
+    from rimon.plans import registry as reg_jobs
+    from rimon.plans.stages import Stages
+    job = reg_jobs.enrich_orgs(spark, odd)
+    stage = read(spark, out, "orgs_enriched").select(*job.columns)
+    assert Counter(map(repr, stage.collect())) == Counter(map(repr, job.collect()))
+    s = Stages(spark, odd)
+    fresh = hist.snapshot_counts(s.links, s.t.products, AS_OF)
+    assert Counter(map(repr, fresh.collect())) == Counter(
+        map(repr, spark.read.parquet(os.path.join(out, "snapshots")).select(*fresh.columns).collect()))
     wh = spark.table("rimon_refresh_test.snapshot").count()
     assert wh == spark.read.parquet(os.path.join(out, "history")).count()
