@@ -231,6 +231,31 @@ def author_pid_coverage(products: DataFrame) -> DataFrame:
     return per_source.withColumn("pid_share", share.cast("double"))
 
 
+def org_country_mix(products: DataFrame) -> DataFrame:
+    """Per organisation and country code: distinct products, and the share of the organisation's products.
+
+    Codes are trimmed and upper-cased, as in the pair counts.  Each distinct
+    product pairs its own distinct organisations with its own distinct codes
+    (two short arrays of one row); nothing is paired across products.  Both
+    groupings are combined map-side, so a busy organisation never sits whole
+    in one task.  ``share`` divides by the organisation's distinct products,
+    country listed or not, so shares of one organisation may sum past 1.
+    """
+    base = products.select("product_id", "org_ids", "countries").dropDuplicates(["product_id"])
+    codes = F.array_distinct(F.filter(F.transform(_codes(products), lambda c: F.upper(strip_text(c))),
+                                      lambda c: c.isNotNull()))
+    orgs = F.filter(F.array_distinct("org_ids"), lambda o: o.isNotNull())
+    per_product = base.select(orgs.alias("orgs"), F.coalesce(codes, F.array().cast("array<string>")).alias("codes"))
+    totals = (per_product.select(F.explode("orgs").alias("org_id"))
+                         .groupBy("org_id").agg(F.count(F.lit(1)).alias("org_products")))
+    pairs = (per_product.select(F.explode("orgs").alias("org_id"), "codes")
+                        .select("org_id", F.explode("codes").alias("country_code"))
+                        .groupBy("org_id", "country_code").agg(F.count(F.lit(1)).alias("n_products")))
+    return (pairs.join(totals, "org_id")
+                 .select("org_id", "country_code", "n_products",
+                         (F.col("n_products") / F.col("org_products")).cast("double").alias("share")))
+
+
 def top_authors_by_pid(products: DataFrame, k: int = 100) -> DataFrame:
     """Identified authors ranked by distinct products; top ``k``, ties by scheme then value."""
     authors = (products.select("product_id", F.explode("authors").alias("a"))

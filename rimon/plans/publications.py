@@ -84,6 +84,11 @@ def author_pid_coverage(spark, data_dir):
     return pub.author_pid_coverage(_products(spark, data_dir))
 
 
+def org_country_mix(spark, data_dir):
+    """Distinct products per organisation and country code, with the organisation's share."""
+    return pub.org_country_mix(_products(spark, data_dir))
+
+
 def top_authors_by_pid(spark, data_dir):
     return pub.top_authors_by_pid(_products(spark, data_dir))
 
@@ -206,3 +211,18 @@ SELECT ds_id, count(*) AS n_products, CAST(sum(n_authors) AS BIGINT) AS n_author
   CAST(sum(n_with_pid) AS BIGINT) AS n_with_pid,
   CASE WHEN sum(n_authors) > 0 THEN sum(n_with_pid) / sum(n_authors) END AS pid_share
 FROM per_product WHERE ds_id IS NOT NULL GROUP BY ds_id"""
+
+ORG_COUNTRY_MIX_SQL = with_ctes(PRODUCTS_DEDUP_CTE) + f""",
+per_product AS (
+  SELECT list_filter(list_distinct(org_ids), lambda o: o IS NOT NULL) AS orgs,
+    coalesce(list_distinct(list_filter([upper({trim_u('c.code')}) FOR c IN countries], lambda x: x IS NOT NULL)),
+             []) AS codes
+  FROM products_dedup),
+totals AS (SELECT org_id, count(*) AS org_products FROM (SELECT unnest(orgs) AS org_id FROM per_product)
+           GROUP BY org_id),
+pairs AS (
+  SELECT org_id, country_code, count(*) AS n_products FROM (
+    SELECT org_id, unnest(codes) AS country_code FROM (SELECT unnest(orgs) AS org_id, codes FROM per_product))
+  GROUP BY 1, 2)
+SELECT p.org_id, p.country_code, p.n_products, p.n_products / t.org_products AS share
+FROM pairs p JOIN totals t USING (org_id)"""

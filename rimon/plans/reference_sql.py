@@ -63,4 +63,5 @@ ALL: dict[str, str] = {
     "source_type_trend": _hist.SOURCE_TYPE_TREND_SQL,
     "source_freshness": _hist.SOURCE_FRESHNESS_SQL,
     "author_pid_coverage": _pub.AUTHOR_PID_COVERAGE_SQL,
+    "org_country_mix": _pub.ORG_COUNTRY_MIX_SQL,
 }
