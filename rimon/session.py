@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
@@ -21,6 +22,33 @@ DEFAULT_CONF = {
 
 
 _LOCAL_ROOTS: dict[str, str] = {}
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Shuffle and scan settings sized for ``input_bytes`` of input on ``total_cores`` executor cores.
+
+    Shuffles start with enough partitions that each holds about 256 MB of
+    the input (and at least two waves of tasks), so wide stages do not spill;
+    adaptive execution then coalesces the ones that come out small.  Scans
+    split files into 256 MB pieces.  Pass the result as ``conf`` to
+    :func:`build_session`.
+    """
+    n = max(2 * total_cores, math.ceil(input_bytes / TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(n),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+    }
+
+
+def input_bytes(spark: SparkSession, data_dir: str) -> int:
+    """Total size of the files below ``data_dir`` (one metadata call to the file system)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
 
 
 def build_session(app_name: str = "rimon", master: str | None = None,

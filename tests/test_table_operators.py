@@ -61,3 +61,13 @@ def test_scan_table_projects_nested_columns(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<product_id:string,best_access_right:struct<label:string>>" in plan
     assert df.count() == spark.table("graph.products").count()
+
+
+def test_scale_conf_sizes_shuffles_from_the_input(spark, sf001):
+    from rimon.session import TARGET_PARTITION_BYTES, input_bytes, scale_conf
+    assert scale_conf(0, 8)["spark.sql.shuffle.partitions"] == "16"
+    big = scale_conf(100 * 1024 ** 4, 4000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // TARGET_PARTITION_BYTES
+    assert big["spark.sql.files.maxPartitionBytes"] == str(TARGET_PARTITION_BYTES)
+    size = input_bytes(spark, sf001)
+    assert size > 0 and size >= input_bytes(spark, sf001 + "/products.parquet")
