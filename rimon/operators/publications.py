@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from rimon.functions.text import PRODUCT_TYPES, nonblank, product_type_key, strip_text
+from rimon.operators.registry import dedupe_by_id
 from rimon.operators.tables import broadcast_if_small, keep_last, top_k
 
 VALID_TYPES = tuple(t for _, t in PRODUCT_TYPES)
@@ -143,7 +144,9 @@ def validate_products(products: DataFrame) -> DataFrame:
     ``valid`` and ``reason``.
     """
     rows = products.withColumn("_rid", F.monotonically_increasing_id())
-    firsts = rows.groupBy("product_id").agg(F.min_by("_rid", F.struct("indexed_at", "_rid")).alias("_first"))
+    # Copies are whole-row equal, so they share indexed_at and the smallest row id picks the
+    # earliest; a min over a long is a hash aggregation, with no sort of the products.
+    firsts = rows.groupBy("product_id").agg(F.min("_rid").alias("_first"))
     j = rows.join(firsts, "product_id", "left")
     reason = (F.when(~F.coalesce(product_type_key("product_type").isin(*VALID_TYPES), F.lit(False)), "bad_type")
                .when(F.size("source_ids") == 0, "no_source")
@@ -157,7 +160,7 @@ def dedupe_products(products: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     ``carry`` names further columns passed through unchanged, so a full
     deduplicated table costs one shuffle on the product id.
     """
-    base = products.dropDuplicates(["product_id"])
+    base = dedupe_by_id(products, "product_type", "publication_date", "org_ids", "source_ids", "indexed_at", *carry)
     return base.select("product_id", product_type_key("product_type").alias("product_type"), "publication_date",
                        F.array_sort(F.array_distinct("org_ids")).alias("org_ids"),
                        F.array_sort(F.array_distinct("source_ids")).alias("source_ids"), "indexed_at", *carry)
@@ -165,7 +168,7 @@ def dedupe_products(products: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
 
 def source_year_counts(products: DataFrame) -> DataFrame:
     """Distinct products per collecting source and publication year (NULL year kept)."""
-    base = products.select("product_id", "publication_date", "source_ids").dropDuplicates(["product_id"])
+    base = dedupe_by_id(products, "publication_date", "source_ids")
     return (base.select(F.explode(F.array_distinct("source_ids")).alias("ds_id"),
                         F.year("publication_date").cast("int").alias("year"))
                 .filter(F.col("ds_id").isNotNull())
@@ -174,7 +177,7 @@ def source_year_counts(products: DataFrame) -> DataFrame:
 
 def open_access_share_by_org(products: DataFrame) -> DataFrame:
     """Per organisation: distinct products, open ones, and the open share."""
-    base = products.select("product_id", "best_access_right", "org_ids").dropDuplicates(["product_id"])
+    base = dedupe_by_id(products, "best_access_right", "org_ids")
     per_org = (base.select(F.explode(F.array_distinct("org_ids")).alias("org_id"),
                            (F.col("best_access_right.label") == OPEN_LABEL).alias("_open"))
                    .filter(F.col("org_id").isNotNull())
@@ -188,7 +191,7 @@ def country_pairs(products: DataFrame) -> DataFrame:
     Pairs are formed inside each product's own country array, which is short;
     nothing is paired across products.
     """
-    base = products.select("product_id", "countries").dropDuplicates(["product_id"])
+    base = dedupe_by_id(products, "countries")
     codes = F.array_sort(F.array_distinct(F.filter(
         F.transform(_codes(products), lambda c: F.upper(strip_text(c))), lambda c: c.isNotNull())))
     with_codes = base.select(codes.alias("c"))
@@ -214,7 +217,7 @@ def author_pid_coverage(products: DataFrame) -> DataFrame:
     so an aggregator source does not load one task.  ``pid_share`` is NULL for
     a source whose products list no authors.
     """
-    base = products.select("product_id", "source_ids", "authors").dropDuplicates(["product_id"])
+    base = dedupe_by_id(products, "source_ids", "authors")
     def tally(keep) -> Column:
         # size(NULL) is -1 under the legacy setting, so a missing array is counted as 0 explicitly.
         return F.when(F.col("authors").isNull(), F.lit(0)).otherwise(F.size(F.filter("authors", keep)))
@@ -241,7 +244,7 @@ def org_country_mix(products: DataFrame) -> DataFrame:
     in one task.  ``share`` divides by the organisation's distinct products,
     country listed or not, so shares of one organisation may sum past 1.
     """
-    base = products.select("product_id", "org_ids", "countries").dropDuplicates(["product_id"])
+    base = dedupe_by_id(products, "org_ids", "countries")
     codes = F.array_distinct(F.filter(F.transform(_codes(products), lambda c: F.upper(strip_text(c))),
                                       lambda c: c.isNotNull()))
     orgs = F.filter(F.array_distinct("org_ids"), lambda o: o.isNotNull())
@@ -292,7 +295,7 @@ def approx_distinct_authors_by_source(products: DataFrame, rsd: float = 0.01) ->
 
 def approx_author_count_quantiles(products: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Quartiles of authors per distinct product, per normalised product type."""
-    base = products.select("product_id", "product_type", "authors").dropDuplicates(["product_id"])
+    base = dedupe_by_id(products, "product_type", "authors")
     n = F.when(F.col("authors").isNull(), F.lit(0)).otherwise(F.size("authors"))
     q = F.percentile_approx(n, [0.25, 0.5, 0.75], accuracy)
     agg = base.groupBy(product_type_key("product_type").alias("product_type")).agg(q.alias("q"))
@@ -327,4 +330,4 @@ def sample_products(products: DataFrame, fraction: float = 0.01, seed: int = 42)
     bucket = F.pmod(F.xxhash64(F.lit(seed), "product_id"), F.lit(1 << 30))
     picked = products.filter(bucket < F.lit(int(fraction * (1 << 30))))
     return picked.select("product_id", product_type_key("product_type").alias("product_type"), "main_title",
-                         "publication_date", "indexed_at").dropDuplicates(["product_id"])
+                         "publication_date", "indexed_at").distinct()

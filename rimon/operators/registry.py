@@ -114,8 +114,14 @@ def match_orgs(cleaned: DataFrame, crosswalk: DataFrame, base_url: str = ORG_POR
 
 
 def dedupe_by_id(products: DataFrame, *columns: str) -> DataFrame:
-    """One row per product id; repeated rows are whole copies, so any copy serves."""
-    return products.select("product_id", *columns).dropDuplicates(["product_id"])
+    """One row per product id, projected to ``columns``.
+
+    Rows that share a product id are whole copies of each other, so the
+    distinct projected rows are exactly one per id.  ``distinct`` plans a
+    partial hash aggregation; "keep one row per id" would instead carry the
+    array columns through a sort-based aggregation.
+    """
+    return products.select("product_id", *columns).distinct()
 
 
 def product_counts(products: DataFrame, id_column: str, deduplicated: bool = False) -> DataFrame:

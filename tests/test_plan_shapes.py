@@ -59,3 +59,15 @@ def test_year_filter_reaches_the_scan(spark, sf001):
     df = read_table(spark, sf001, "products").filter(F.col("publication_date") >= "2020-01-01").select("product_id")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(publication_date), GreaterThanOrEqual(publication_date" in plan
+
+
+# Reports over products alone: every aggregation must be hash-based (map-side combined, no sort).
+PRODUCT_ONLY = [publications.count_by_year, publications.count_by_access, publications.count_by_country,
+                publications.source_year_counts, publications.open_access_share_by_org, publications.country_pairs,
+                publications.top_authors_by_pid, publications.author_pid_coverage, publications.org_country_mix,
+                publications.dedupe_products, publications.validate_products]
+
+
+@pytest.mark.parametrize("job", PRODUCT_ONLY, ids=lambda j: j.__name__)
+def test_product_aggregations_are_hash_based(spark, sf001, job):
+    assert "SortAggregate" not in _plan(job(spark, sf001))
