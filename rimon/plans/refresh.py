@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rimon.operators import endpoints as ep
 from rimon.operators import graph, history as hist
+from rimon.operators import overview as ov
 from rimon.operators import publications as pub
 from rimon.operators import registry as reg
 from rimon.operators import taxonomy as tax
@@ -96,6 +97,10 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date, te
     mart = materialize(spark, lambda: build_source_mart(audit, history, enriched, links), p("source_mart"),
                        required=MART_COLUMNS)
 
+    # Dashboard base table: every facet, KPI and heatmap of the dashboard is computed from it.
+    matched = reg.match_orgs(cleaned, t.org_crosswalk)
+    materialize(spark, lambda: ov.org_source_overview(matched, audit, links, cleaned_eps), p("org_source_overview"))
+
     # Publications geo features and the taxonomy as JSON Lines.
     features = pub.country_features(pub.count_by_country(t.products), pub.centroid_lookup(t.centroids))
     write_json_lines(features, "feature", p("country_features"))

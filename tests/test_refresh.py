@@ -12,7 +12,7 @@ from rimon.sources.sinks import read_stage
 AS_OF = dt.date(2025, 3, 2)
 TESTED = dt.datetime(2025, 3, 2, tzinfo=dt.timezone.utc)
 STAGES = ("orgs_clean", "orgs_enriched", "source_links", "source_links_curated", "endpoint_audit",
-          "source_mart", "products_clean", "products_quarantine")
+          "source_mart", "products_clean", "products_quarantine", "org_source_overview")
 DATED = ("history", "snapshots")
 TABLES = STAGES + DATED
 
@@ -49,5 +49,9 @@ def test_two_runs_leave_identical_tables(spark, odd, tmp_path):
     fresh = hist.snapshot_counts(s.links, s.t.products, AS_OF)
     assert Counter(map(repr, fresh.collect())) == Counter(
         map(repr, spark.read.parquet(os.path.join(out, "snapshots")).select(*fresh.columns).collect()))
+    from rimon.plans import dashboard
+    base = dashboard.org_source_overview(spark, odd)
+    stored = read(spark, out, "org_source_overview").select(*base.columns)
+    assert Counter(map(repr, stored.collect())) == Counter(map(repr, base.collect()))
     wh = spark.table("rimon_refresh_test.snapshot").count()
     assert wh == spark.read.parquet(os.path.join(out, "history")).count()
