@@ -8,12 +8,12 @@ inventory lists what the catalog holds.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimon.sources.sinks import path_exists
 from rimon.sources.tables import table_path
 
 # Schema of each input table in the lake.
@@ -43,7 +43,7 @@ def register_lake(spark: SparkSession, data_dir: str,
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(schema)}")
         for table in tables:
             path = table_path(data_dir, table)
-            if not os.path.exists(path):
+            if not path_exists(spark, path):
                 continue
             qualified = f"{_quote(schema)}.{_quote(table)}"
             spark.sql(f"DROP TABLE IF EXISTS {qualified}")
