@@ -7,12 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from rimon.session import fresh_dir
-from rimon.sources.tables import read_table
+from rimon.sources.sinks import is_dir
+from rimon.sources.tables import read_table, table_path
 from rimon.streaming import jobs
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as a file stream: its part files when it is a folder, else its single file."""
     schema = read_table(spark, data_dir, name).schema
+    path = table_path(data_dir, name)
+    if is_dir(spark, path):
+        return jobs.stream_files(spark, path, "*.parquet", schema)
     return jobs.stream_files(spark, data_dir, f"{name}.parquet", schema)
 
 

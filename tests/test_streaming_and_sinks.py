@@ -165,3 +165,12 @@ def test_history_dates_written_as_partitions(spark, sf001, tmp_path):
         F.col("snapshot_date") == spark.read.parquet(path).agg(F.max("snapshot_date")).scalar())
     assert latest.count() > 0
     assert dt.date(2025, 3, 1) >= latest.first().snapshot_date
+
+
+def test_stream_jobs_read_table_folders(spark, odd, tmp_path):
+    from rimon.plans import streams
+    folder = str(tmp_path / "data")
+    read_table(spark, odd, "oai_responses").repartition(3).write.parquet(os.path.join(folder, "oai_responses.parquet"))
+    got = sorted(streams.stream_endpoint_status(spark, folder).collect())
+    assert got == sorted(streams.stream_endpoint_status(spark, odd).collect())
+    assert len(got) == read_table(spark, odd, "oai_responses").select("request_url").distinct().count()
