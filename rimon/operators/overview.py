@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimon.functions.text import is_compatible, strip_text
 from rimon.operators.endpoints import CURATED_FLAGS, FLAG_COLUMNS, kept_endpoints
-from rimon.operators.tables import dense_grid, filter_in, outer_join_skewed, stack
+from rimon.operators.tables import broadcast_if_small, dense_grid, filter_in, global_ordinal, outer_join_skewed, stack
 
 SOURCE_PORTAL_URL = "https://explore.example/search/dataprovider?datasourceId="
 OVERVIEW_COLUMNS = ("seq", "org_id", "org_name", "org_group", "ds_id", "ds_name", "ds_type", "compatibility",
@@ -44,10 +44,18 @@ def org_source_overview(matched: DataFrame, audit: DataFrame, links: DataFrame,
 
 
 def facet_values(overview: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:
-    """Sorted distinct values per facet, NULL first, then by code point; 1-based position."""
+    """Sorted distinct values per facet, NULL first, then by code point; 1-based position.
+
+    Values are numbered in one range-partitioned global order of (facet,
+    value), and each facet's first number (one row per facet) is subtracted,
+    so a facet with very many values, such as organisation names, is never
+    sorted in one task.
+    """
     pairs = stack(overview, [], [(f, F.col(f).cast("string")) for f in facets], "facet", "value").distinct()
-    w = Window.partitionBy("facet").orderBy(F.col("value").asc_nulls_first())
-    return pairs.select("facet", "value", F.row_number().over(w).cast("int").alias("position"))
+    ranked = global_ordinal(pairs, [F.col("facet").asc(), F.col("value").asc_nulls_first()], "_g")
+    starts = ranked.groupBy("facet").agg(F.min("_g").alias("_start"))
+    return (ranked.join(broadcast_if_small(starts), "facet")
+                  .select("facet", "value", (F.col("_g") - F.col("_start") + 1).cast("int").alias("position")))
 
 
 def filter_overview(overview: DataFrame, selection: Mapping[str, Sequence[object] | None] | None = None
