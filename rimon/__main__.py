@@ -1,9 +1,11 @@
 """Command line: run the monitoring refresh, or one report, over a table folder.
 
-    spark-submit rimon/__main__.py refresh DATA_DIR OUT_DIR [--as-of YYYY-MM-DD] [--warehouse DB]
-    spark-submit rimon/__main__.py report NAME DATA_DIR OUT_DIR
+    python -m rimon refresh DATA_DIR OUT_DIR [--as-of YYYY-MM-DD] [--warehouse DB]
+    python -m rimon report NAME DATA_DIR OUT_DIR
     python -m rimon list
 
+On a cluster, zip the package and pass it with ``spark-submit --py-files``.
+
 A report is written as a new Parquet version below ``OUT_DIR/NAME`` (see
 :func:`rimon.sources.sinks.materialize`); nothing already there is removed.
 Shuffle sizes follow the input (:func:`rimon.session.scale_conf`) unless the
