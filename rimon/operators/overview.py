@@ -105,12 +105,16 @@ def distinct_orgs(overview: DataFrame) -> DataFrame:
 
 
 def heatmap_cells(overview: DataFrame) -> DataFrame:
-    """Dense type x measure grid of compatibility counts and yes-flag counts, with type totals."""
-    compat = (overview.groupBy("ds_type", "compatibility").agg(F.count(F.lit(1)).alias("n"))
-                      .withColumnRenamed("compatibility", "measure"))
-    grid = dense_grid(compat, "ds_type", "measure", "n")
-    flags = overview.groupBy("ds_type").agg(
-        F.count(F.lit(1)).alias("type_total"), *[F.count_if(F.col(f) == YES).alias(f) for f in KPI_FLAGS])
+    """Dense type x measure grid of compatibility counts and yes-flag counts, with type totals.
+
+    The base table is aggregated once, per (type, compatibility) with the
+    yes-flag counts; the grid, the flag cells and the type totals are all
+    derived from that small table.
+    """
+    per = overview.groupBy("ds_type", "compatibility").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(f) == YES).alias(f) for f in KPI_FLAGS])
+    grid = dense_grid(per.select("ds_type", F.col("compatibility").alias("measure"), "n"), "ds_type", "measure", "n")
+    flags = per.groupBy("ds_type").agg(F.sum("n").alias("type_total"), *[F.sum(f).alias(f) for f in KPI_FLAGS])
     flag_cells = stack(flags, ["ds_type"], [(f, F.col(f)) for f in KPI_FLAGS], "measure", "n")
     cells = grid.unionByName(flag_cells.select("ds_type", "measure", "n"))
     totals = flags.select("ds_type", "type_total")

@@ -182,3 +182,22 @@ def test_country_features(spark, sf001):
         assert json.loads(r["feature"]) == {
             "type": "Feature", "geometry": {"type": "Point", "coordinates": [lon, lat]},
             "properties": {"weight": r["n"], "code": r["country_code"]}}
+
+
+def test_heatmap_cells(stages):
+    base = rows(stages.overview)
+    types = {r["ds_type"] for r in base}
+    compat = {r["compatibility"] for r in base}
+    expected = Counter()
+    for t in types:
+        of_type = [r for r in base if r["ds_type"] == t]
+        for c in compat:
+            expected[(t, c)] = sum(r["compatibility"] == c for r in of_type)
+        for f in ov.KPI_FLAGS:
+            expected[(t, f)] = sum(r[f] == ov.YES for r in of_type)
+    totals = Counter(r["ds_type"] for r in base)
+    got = rows(ov.heatmap_cells(stages.overview))
+    assert len(got) == len(expected)
+    for r in got:
+        assert r["n"] == expected[(r["ds_type"], r["measure"])], r
+        assert r["type_total"] == totals[r["ds_type"]]
