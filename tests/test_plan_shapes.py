@@ -71,3 +71,18 @@ PRODUCT_ONLY = [publications.count_by_year, publications.count_by_access, public
 @pytest.mark.parametrize("job", PRODUCT_ONLY, ids=lambda j: j.__name__)
 def test_product_aggregations_are_hash_based(spark, sf001, job):
     assert "SortAggregate" not in _plan(job(spark, sf001))
+
+
+def test_latest_snapshot_prunes_history_partitions(spark, odd, tmp_path):
+    from rimon.operators import history as hist
+    from rimon.plans.stages import Stages
+    path = str(tmp_path / "history")
+    Stages(spark, odd).history.write.partitionBy("snapshot_date").parquet(path)
+    stored = spark.read.parquet(path)
+    latest = hist.latest_rows(stored)
+    plan = _plan(latest)
+    filters = [line.split("PartitionFilters:")[1] for line in plan.splitlines() if "FileScan parquet" in line]
+    # The latest date is a subquery evaluated before the scan, so only its partition is listed.
+    assert any(re.search(r"\(snapshot_date#\d+ = Subquery", f) for f in filters), filters
+    last = stored.agg({"snapshot_date": "max"}).first()[0]
+    assert {r.snapshot_date for r in latest.collect()} == {last}
