@@ -76,7 +76,12 @@ def sheet_rows(content: bytes, sheet: str | None = None) -> Iterator[tuple[int,
         part = _sheet_part(zf, sheet)
         with zf.open(part) as stream:
             last_row = 0
-            for _, node in ET.iterparse(stream, events=("end",)):
+            sheet_data = None
+            for event, node in ET.iterparse(stream, events=("start", "end")):
+                if event == "start":
+                    if node.tag == _tag("sheetData"):
+                        sheet_data = node
+                    continue
                 if node.tag != _tag("row"):
                     continue
                 row_no = int(node.get("r") or last_row + 1)
@@ -96,11 +101,22 @@ def sheet_rows(content: bytes, sheet: str | None = None) -> Iterator[tuple[int,
                         value = v.text
                     if value not in (None, ""):
                         cells[column_index(c.get("r")) if c.get("r") else pos] = value
+                # Drop finished rows from the tree, so memory does not grow with the sheet.
                 node.clear()
+                if sheet_data is not None:
+                    sheet_data.clear()
                 if cells:
                     yield row_no, cells
 
 
+# Rows per output batch: a sheet of up to a million rows leaves the decoder in pieces of this size.
+CHUNK_ROWS = 10_000
+
+
+def _empty(columns: Sequence[str]) -> dict[str, list]:
+    return {"file_name": [], "row_number": [], **{c: [] for c in columns}}
+
+
 def workbook_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField("file_name", StringType(), False),
                        StructField("row_number", IntegerType(), False),
@@ -132,14 +148,17 @@ def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str], sheet
                 position: dict[str, int] = {}
                 for idx, name in sorted(header[1].items()):
                     position.setdefault(name.strip(), idx)
-                out = {"file_name": [], "row_number": [], **{c: [] for c in columns}}
                 name = os.path.basename(file_path)
+                out = _empty(columns)
                 for row_no, cells in rows:
                     out["file_name"].append(name)
                     out["row_number"].append(row_no)
                     for c in columns:
                         idx = position.get(c)
                         out[c].append(None if idx is None else cells.get(idx))
+                    if len(out["file_name"]) >= CHUNK_ROWS:
+                        yield pd.DataFrame(out).astype({"row_number": "int32"})
+                        out = _empty(columns)
                 if out["file_name"]:
                     yield pd.DataFrame(out).astype({"row_number": "int32"})
 

@@ -83,3 +83,16 @@ def test_catalog_inventory_lists_lake_tables(spark, sf001, tmp_path):
     # Registering again re-points the tables without duplicating them.
     again = lake_jobs.catalog_inventory(spark, sf001).collect()
     assert [(r.schema_name, r.table_name) for r in again] == pairs
+
+
+def test_long_sheet_comes_out_whole_in_chunks(spark, tmp_path):
+    n = 25_000
+    body = '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>' + "".join(
+        f'<row r="{i}"><c r="A{i}" t="inlineStr"><is><t>org {i}</t></is></c><c r="B{i}"><v>{i}</v></c></row>'
+        for i in range(2, n + 2))
+    make_workbook(str(tmp_path / "long.xlsx"), {"Sheet": body}, ["<si><t>name</t></si>", "<si><t>code</t></si>"])
+    df = read_workbooks(spark, str(tmp_path), ["name", "code"])
+    rows = df.collect()
+    assert len(rows) == n
+    assert sorted(r.row_number for r in rows) == list(range(2, n + 2))
+    assert all(r.name == f"org {r.row_number}" and r.code == str(r.row_number) for r in rows)
