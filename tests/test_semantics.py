@@ -87,3 +87,49 @@ def test_blank_endpoints_have_no_endpoint(spark):
     df = spark.createDataFrame([(v,) for v in values], "endpoint string")
     got = [r.b for r in df.select(is_blank("endpoint").alias("b")).collect()]
     assert got == [True] * 8 + [False]
+
+
+REGISTRY = ("seq bigint, full_name_in_english string, university string, organization_name string, "
+            "acronym_en string, acronym_agg string, main_grouping string, ror string, ror_link string, "
+            "openaire_org_id string, openorg_id string, main_datasource_id string, secondary_datasource_id string")
+
+
+def test_registry_cleaning_rules(spark):
+    from rimon.operators.registry import clean_registry
+    # Made-up registry rows: a nameless row, aliases, ROR forms and OpenDOAR ids in the main slot.
+    raw = spark.createDataFrame([
+        (1, "", " ", "NA ", "", "", "G", "abc", "", "", "", "", ""),
+        (2, "  ", "", "", "", "", "G", "", "", "", "", "", ""),
+        (3, "", "\tUni B ", "", "UB", "", "G", "", "https://ror.org/0b2/", "", "x-id", "opendoar____::1", " "),
+        (4, "Uni C", "", "", "", "", "G", "/0c3/", "", "", "", "opendoar____::1", "s2"),
+        (5, "Uni D", "", "", "", "", "G", "ror.org/0d4", "", "", "", "other::1", ""),
+    ], REGISTRY)
+    got = {r.seq: r for r in clean_registry(raw).collect()}
+    assert set(got) == {1, 3, 4, 5}
+    assert got[1].org_name == "NA" and got[1].ror == "abc" and got[1].ror_link == "https://ror.org/abc"
+    assert got[3].org_name == "Uni B" and got[3].ror == "0b2" and got[3].ror_link == "https://ror.org/0b2/"
+    assert (got[3].main_ds_id, got[3].secondary_ds_id) == (None, "opendoar____::1")
+    assert got[3].org_id == "x-id"
+    assert (got[4].main_ds_id, got[4].secondary_ds_id) == ("opendoar____::1", "s2")
+    assert got[4].ror_link == "https://ror.org/0c3"
+    assert got[5].ror == "ror.org/0d4" and got[5].ror_link == "https://ror.org/0d4"
+    assert (got[5].main_ds_id, got[5].secondary_ds_id) == ("other::1", None)
+
+
+def test_curated_endpoint_first_nonblank_replaces_existing(spark):
+    from rimon.operators.endpoints import apply_curated_endpoints, clean_endpoints
+    # Made-up curated sheet: the first row is blank, so the second row's endpoint wins.
+    curated = spark.createDataFrame([
+        (" ds1 ", "", "Ja", "Nee", "Ja", "Ja", "a@x.example", "", "", 1),
+        ("ds1", "['a.example/oai', 'b']", "Ja", "Nee", "Ja", "Ja", "", "", "", 2),
+        ("ds1", "b.example", "Ja", "Nee", "Ja", "Ja", "", "", "", 3),
+        ("ds2", "[None]", None, None, None, None, None, None, None, 4),
+    ], "openaire_datasource_id string, oai_endpoint string, is_geregistreerd string, in_portal string, "
+       "wenselijk string, akkoord_centraal_nl_beheer string, admin_email string, contactpersoon string, "
+       "contact_persoon_email string, seq bigint")
+    links = spark.createDataFrame([("o1", "ds1"), ("o2", "ds1"), ("o1", "ds2"), ("o3", "ds3")],
+                                  "org_id string, ds_id string")
+    got = {(r.org_id, r.ds_id): (r.endpoint, r.updated)
+           for r in apply_curated_endpoints(links, clean_endpoints(curated)).collect()}
+    assert got == {("o1", "ds1"): ("https://a.example/oai", True), ("o2", "ds1"): ("https://a.example/oai", True),
+                   ("o1", "ds2"): (None, False), ("o3", "ds3"): (None, False)}
