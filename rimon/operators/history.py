@@ -71,9 +71,17 @@ def snapshot_counts(links: DataFrame, products: DataFrame, as_of: dt.date,
     end = F.lit(as_of + dt.timedelta(days=1)).cast("timestamp")
     indexed = products.filter(F.col("indexed_at") < end)
     base = indexed if deduplicated else dedupe_by_id(indexed, "product_type", "source_ids")
-    exploded = base.select(F.explode(F.array_distinct("source_ids")).alias("ds_id"),
-                           product_type_key("product_type").alias("_type"))
-    counts = exploded.groupBy("ds_id").agg(
+    pairs = base.select(F.explode(F.array_distinct("source_ids")).alias("ds_id"),
+                        product_type_key("product_type").alias("_type"))
+    return snapshot_from_pairs(links, pairs, as_of)
+
+
+def snapshot_from_pairs(links: DataFrame, pairs: DataFrame, as_of: dt.date) -> DataFrame:
+    """The snapshot rows from one ``(ds_id, _type)`` row per (source, distinct product).
+
+    Every distinct linked source gets a row; sources without products count 0.
+    """
+    counts = pairs.groupBy("ds_id").agg(
         F.count(F.lit(1)).alias("totals"),
         *[F.count_if(F.col("_type") == t).alias(name) for name, t in PRODUCT_TYPES])
     sources = links.groupBy("ds_id").agg(F.min("ds_name").alias("ds_name"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 from collections.abc import Sequence
@@ -12,7 +13,8 @@ from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, Str
                                TimestampType)
 
 from rimon.operators.endpoints import endpoint_status
-from rimon.operators.history import COUNT_COLUMNS, type_history
+from rimon.functions.text import product_type_key
+from rimon.operators.history import COUNT_COLUMNS, snapshot_from_pairs, type_history
 from rimon.operators.tables import keep_first
 from rimon.sources.sinks import child_dirs, is_complete
 
@@ -104,15 +106,16 @@ def read_upserted(spark: SparkSession, sink: str, keys: Sequence[str], order: st
 def start_daily_source_counts(products: DataFrame, sink: str, checkpoint: str, once: bool = True):
     """Stream products into per-(source, day) product events.
 
-    Each product adds one ``(ds_id, day, product_id)`` event per distinct
-    source for its UTC indexing day, appended to an exactly-once file sink
+    Each product adds one ``(ds_id, day, product_id, product_type)`` event
+    per distinct source for its UTC indexing day, appended to an exactly-once file sink
     partitioned by day.  The stream keeps no state: copies of a product are
     whole-row equal, so they fall on the same day and are counted once when
     the table is read.  No watermark, so late rows still land in their own
     day and nothing is dropped.
     """
     events = (products.select(F.explode(F.array_distinct("source_ids")).alias("ds_id"),
-                              F.to_date("indexed_at").alias("day"), "product_id")
+                              F.to_date("indexed_at").alias("day"), "product_id",
+                              product_type_key("product_type").alias("product_type"))
                       .filter(F.col("ds_id").isNotNull()))
     return _run(events, sink, checkpoint, "daily_source_counts", ["day"], once)
 
@@ -128,6 +131,21 @@ def read_daily_source_counts(spark: SparkSession, sink: str) -> DataFrame:
                  .agg(F.count_distinct("product_id").alias("n")).select("ds_id", "day", "n"))
 
 
+def snapshot_counts_from_events(spark: SparkSession, sink: str, links: DataFrame, as_of: dt.date) -> DataFrame:
+    """The day's per-source snapshot counts, from the daily event table instead of the products.
+
+    Only the day partitions up to ``as_of`` are read, and only four narrow
+    columns, so a daily snapshot no longer rescans the whole products table.
+    Copies of a product share their day, source and type, so one distinct
+    ``(ds_id, product_id, product_type)`` row per product and source remains;
+    the result equals :func:`rimon.operators.history.snapshot_counts` over the
+    products the stream has seen.
+    """
+    events = spark.read.parquet(sink).filter(F.col("day") <= F.lit(as_of).cast("date"))
+    pairs = events.select("ds_id", "product_id", F.col("product_type").alias("_type")).distinct()
+    return snapshot_from_pairs(links, pairs.select("ds_id", "_type"), as_of)
+
+
 def start_history_append(log: DataFrame, sink: str, quarantine: str, checkpoint: str, once: bool = True):
     """Stream the snapshot log into typed history with a per-(source, date) upsert guard.
 

@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from rimon.operators import history as hist
 from rimon.operators import warehouse as wh
 from rimon.operators.taxonomy import JSONLD_CONTEXT
 from rimon.plans import history as hist_jobs, taxonomy as tax_jobs
@@ -174,3 +175,15 @@ def test_stream_jobs_read_table_folders(spark, odd, tmp_path):
     got = sorted(streams.stream_endpoint_status(spark, folder).collect())
     assert got == sorted(streams.stream_endpoint_status(spark, odd).collect())
     assert len(got) == read_table(spark, odd, "oai_responses").select("request_url").distinct().count()
+
+
+def test_snapshot_from_daily_events_equals_full_count(spark, sf001, tmp_path):
+    src = str(tmp_path / "products")
+    schema = _split(spark, sf001, "products", src, 3, "indexed_at")
+    sink, ckpt = str(tmp_path / "events"), str(tmp_path / "ckpt")
+    stream = jobs.stream_files(spark, src, "*.parquet", schema, max_files_per_trigger=1)
+    jobs.start_daily_source_counts(stream, sink, ckpt).awaitTermination()
+    s = Stages(spark, sf001)
+    for as_of in (dt.date(2024, 10, 1), dt.date(2025, 3, 1)):
+        full = sorted(hist.snapshot_counts(s.links, s.t.products, as_of).collect())
+        assert sorted(jobs.snapshot_counts_from_events(spark, sink, s.links, as_of).collect()) == full
