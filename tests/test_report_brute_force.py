@@ -201,3 +201,83 @@ def test_heatmap_cells(stages):
     for r in got:
         assert r["n"] == expected[(r["ds_type"], r["measure"])], r
         assert r["type_total"] == totals[r["ds_type"]]
+
+
+def test_author_count_quartiles_within_one_percent(spark, sf001):
+    products = Tables(spark, sf001).products
+    groups = defaultdict(list)
+    seen = set()
+    for r in products.select("product_id", "product_type", "authors").collect():
+        if r.product_id in seen:
+            continue
+        seen.add(r.product_id)
+        key = r.product_type.strip().lower() if r.product_type is not None else None
+        groups[key].append(len(r.authors) if r.authors is not None else 0)
+    got = {r["product_type"]: r for r in rows(pub.approx_author_count_quantiles(products))}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        for f, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            v = got[key][col]
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks, (key, col, v)
+            target, slack = f * n, 0.01 * n + 1
+            assert ranks[0] - slack <= target <= ranks[-1] + slack, (key, col, v, ranks[0], ranks[-1], target)
+
+
+def test_warehouse_endpoint_metrics(stages):
+    from rimon.operators.warehouse import warehouse_endpoint_metrics
+    mart = rows(stages.mart)
+    first = {}
+    for m in sorted((m for m in mart if m["ds_id"] is not None and m["ds_id"].strip()),
+                    key=lambda m: (m["org_id"] is None, m["org_id"] or "")):
+        first.setdefault(m["ds_id"], m)
+    got = {r["ds_id"]: r for r in rows(warehouse_endpoint_metrics(stages.mart))}
+    assert set(got) == set(first)
+    for ds_id, m in first.items():
+        r = got[ds_id]
+        assert r["openaire_compatibility"] == m["compatibility"]
+        for c in ("oai_status", "metadata_prefixes_detected", "has_endpoint", "detected_support_nl_didl",
+                  "detected_support_oai_openaire", "detected_support_rioxx",
+                  "detected_support_oai_cerif_openaire", "detected_support_openaire_data"):
+            assert r[c] == m[c], (ds_id, c)
+
+
+def test_org_source_overview_is_a_full_outer_join(stages):
+    matched = rows(stages.matched)
+    audit, links = rows(stages.audit), link_index(rows(stages.links))
+    kept = {}
+    for c in sorted((c for c in rows(stages.cleaned_endpoints) if c["endpoint"] is not None), key=lambda c: c["seq"]):
+        kept.setdefault(c["ds_id"], c)
+
+    def trimmed(v):
+        return None if v is None else v.strip()
+
+    right = []
+    for a in audit:
+        link = links.get((a["org_id"], a["ds_id"]), {})
+        cur = kept.get(a["ds_id"], {})
+        right.append({"org_id": a["org_id"], "ds_id": a["ds_id"], "ds_name": link.get("ds_name"),
+                      "ds_type": link.get("ds_type"), "compatibility": link.get("compatibility"),
+                      "oai_status": a["oai_status"],
+                      **{k: trimmed(cur.get(k)) for k in ("registered", "in_portal", "required",
+                                                          "centrally_managed", "admin_email")}})
+    empty_left = {"seq": None, "org_name": None, "org_group": None}
+    empty_right = dict.fromkeys(right[0] if right else [], None)
+    expected = []
+    matched_right = set()
+    for o in matched:
+        hits = [i for i, r in enumerate(right) if o["org_id"] is not None and r["org_id"] == o["org_id"]]
+        matched_right.update(hits)
+        for i in hits or [None]:
+            r = right[i] if i is not None else {**empty_right, "org_id": o["org_id"]}
+            expected.append({**r, "seq": o["seq"], "org_name": o["org_name"], "org_group": o["org_group"],
+                             "org_id": o["org_id"]})
+    for i, r in enumerate(right):
+        if i not in matched_right:
+            expected.append({**empty_left, **r})
+    cols = [c for c in ov.OVERVIEW_COLUMNS if c != "ds_link"]
+    got = rows(stages.overview)
+    assert Counter(tuple(r[c] for c in cols) for r in got) == Counter(tuple(e.get(c) for c in cols) for e in expected)
+    assert all((r["ds_link"] is None) == (r["ds_id"] is None) for r in got)
