@@ -33,10 +33,11 @@ def register_lake(spark: SparkSession, data_dir: str,
                   layout: Mapping[str, Sequence[str]] = LAKE_LAYOUT) -> list[str]:
     """Create each schema if absent and point its tables at the folder's Parquet files.
 
-    A table already registered under the same qualified name is re-pointed:
-    its catalog entry is dropped and created again.  The tables are external,
-    so dropping an entry never touches data files.  Tables whose file is
-    absent from the folder are skipped.  Returns the qualified names.
+    An external table already registered under the same qualified name is
+    re-pointed: its catalog entry is dropped and created again, which never
+    touches data files.  A managed table of that name is refused, since
+    dropping it would delete its data.  Tables whose file is absent from the
+    folder are skipped.  Returns the qualified names.
     """
     names = []
     for schema, tables in layout.items():
@@ -46,7 +47,11 @@ def register_lake(spark: SparkSession, data_dir: str,
             if not path_exists(spark, path):
                 continue
             qualified = f"{_quote(schema)}.{_quote(table)}"
-            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            if spark.catalog.tableExists(f"{schema}.{table}"):
+                kind = spark.catalog.getTable(f"{schema}.{table}").tableType
+                if kind != "EXTERNAL":
+                    raise ValueError(f"{schema}.{table} exists as a {kind.lower()} table; it is left untouched")
+                spark.sql(f"DROP TABLE {qualified}")
             location = path.replace("'", "\\'")
             spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
             names.append(f"{schema}.{table}")

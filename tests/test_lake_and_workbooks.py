@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 import zipfile
 
 from rimon.plans import lake as lake_jobs
@@ -96,3 +97,16 @@ def test_long_sheet_comes_out_whole_in_chunks(spark, tmp_path):
     assert len(rows) == n
     assert sorted(r.row_number for r in rows) == list(range(2, n + 2))
     assert all(r.name == f"org {r.row_number}" and r.code == str(r.row_number) for r in rows)
+
+
+def test_register_lake_leaves_managed_tables_alone(spark, sf001, tmp_path):
+    db = f"lake_guard_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path / db}'")
+    spark.range(3).write.mode("errorifexists").saveAsTable(f"{db}.products")
+    try:
+        lake.register_lake(spark, sf001, {db: ("products",)})
+    except ValueError as exc:
+        assert "managed" in str(exc)
+    else:
+        raise AssertionError("a managed table must not be replaced")
+    assert spark.table(f"{db}.products").count() == 3
