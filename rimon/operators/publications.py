@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,26 +133,29 @@ def preview_products(products: DataFrame, n: int = 10) -> DataFrame:
     return top_k(products.select(*cols, "indexed_at"), [F.col("product_id"), F.col("indexed_at")], n).select(*cols)
 
 
-def validate_products(products: DataFrame) -> DataFrame:
+def validate_products(products: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Every product row with the first rule it breaks (``reason``) or NULL when valid.
 
     Rules, in order: ``bad_type`` (type not one of the four, NULL included),
     ``no_source`` (empty ``source_ids``), ``duplicate`` (a second or later copy
-    of a product id).  Copies are whole-row identical, so one copy per id is
-    chosen as the original: the one with the smallest row id, found by a
-    map-side combined aggregation and joined back, so a product with very many
-    copies never has to sit in one task.  All columns are carried, plus
-    ``valid`` and ``reason``.
+    of a product id).  Copies are whole-row equal, so the rows are grouped on
+    their columns with a copy count (one hash aggregation, combined map-side,
+    so a product with very many copies is reduced before the shuffle), and the
+    count is expanded again: the first copy keeps the rule-based reason, every
+    further copy gets that reason or else ``duplicate``.  ``columns`` names
+    the product columns to carry (default: all), plus ``valid`` and
+    ``reason``; grouping on just those, the id and the rule columns is exact
+    for whole-row copies and lets the scan read nothing else.  There is one
+    output row per input row.
     """
-    rows = products.withColumn("_rid", F.monotonically_increasing_id())
-    # Copies are whole-row equal, so they share indexed_at and the smallest row id picks the
-    # earliest; a min over a long is a hash aggregation, with no sort of the products.
-    firsts = rows.groupBy("product_id").agg(F.min("_rid").alias("_first"))
-    j = rows.join(firsts, "product_id", "left")
-    reason = (F.when(~F.coalesce(product_type_key("product_type").isin(*VALID_TYPES), F.lit(False)), "bad_type")
-               .when(F.size("source_ids") == 0, "no_source")
-               .when(F.col("_rid") != F.col("_first"), "duplicate"))
-    return j.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("_rid", "_first")
+    wanted = products.columns if columns is None else list(columns)
+    cols = list(dict.fromkeys(["product_id", "product_type", "source_ids", *wanted]))
+    grouped = products.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    rule = (F.when(~F.coalesce(product_type_key("product_type").isin(*VALID_TYPES), F.lit(False)), "bad_type")
+             .when(F.size("source_ids") == 0, "no_source"))
+    rows = grouped.select(*cols, rule.alias("_rule"), F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
+    reason = F.when(F.col("_copy") == 1, F.col("_rule")).otherwise(F.coalesce("_rule", F.lit("duplicate")))
+    return rows.select(*wanted, reason.alias("reason")).withColumn("valid", F.col("reason").isNull())
 
 
 def dedupe_products(products: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -60,7 +60,7 @@ def preview_products(spark, data_dir, n: int = 10):
 
 
 def validate_products(spark, data_dir):
-    return pub.validate_products(_products(spark, data_dir)).select("product_id", "valid", "reason")
+    return pub.validate_products(_products(spark, data_dir), ["product_id"]).select("product_id", "valid", "reason")
 
 
 def dedupe_products(spark, data_dir):

@@ -25,6 +25,7 @@ PRODUCT_READS = {
     publications.top_authors_by_pid: {"product_id", "authors"},
     publications.author_pid_coverage: {"product_id", "source_ids", "authors"},
     publications.org_country_mix: {"product_id", "org_ids", "countries"},
+    publications.validate_products: {"product_id", "product_type", "source_ids"},
     publications.approx_distinct_authors_by_source: {"source_ids", "authors", "product_id"},
     registry.scenario_metrics: {"product_id", "product_type", "org_ids", "source_ids"},
     history.snapshot_counts: {"product_id", "product_type", "source_ids", "indexed_at"},
