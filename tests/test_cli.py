@@ -28,3 +28,12 @@ def test_report_writes_a_version(spark, sf001, tmp_path, capsys):
 def test_list(capsys):
     assert main(["list"]) == 0
     assert "source_type_trend" in capsys.readouterr().out.split()
+
+
+def test_refresh_command_writes_the_stages(spark, odd, tmp_path, capsys):
+    out = str(tmp_path / "refresh")
+    assert main(["refresh", odd, out, "--as-of", "2025-03-02", "--warehouse", ""]) == 0
+    for stage in ("orgs_enriched", "source_mart", "endpoint_audit", "org_source_overview"):
+        assert read_stage(spark, os.path.join(out, stage)).count() > 0
+    assert spark.read.parquet(os.path.join(out, "snapshots")).select("snapshot_date").distinct().count() == 1
+    assert "RefreshReport" in capsys.readouterr().out
