@@ -61,7 +61,7 @@ def _read_attempts(spark: SparkSession, sink: str, folders: Sequence[str]) -> Da
 
 
 def start_keyed_upsert(df: DataFrame, keys: Sequence[str], order: str, smallest: bool, sink: str,
-                       checkpoint: str, name: str, once: bool = True):
+                       checkpoint: str, name: str, once: bool = True, partition_key: str | None = None):
     """Stream ``df`` into a table that keeps, per key, the best row by ``order``.
 
     Each micro-batch is first reduced to its best row per key by a map-side
@@ -72,6 +72,11 @@ def start_keyed_upsert(df: DataFrame, keys: Sequence[str], order: str, smallest:
     folder of the batch.  A batch replayed after a restart is skipped when an
     attempt of it already finished, so every batch lands once; nothing is
     deleted, and an unfinished attempt is never read.
+
+    ``partition_key`` (one of ``keys``, of low cardinality per batch, such as
+    a date) partitions the stored attempts, and a batch then reads only the
+    stored partitions of the values it carries, so the check does not grow
+    with the whole table.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -81,13 +86,21 @@ def start_keyed_upsert(df: DataFrame, keys: Sequence[str], order: str, smallest:
         best = keep_first(batch, keys, order, descending=not smallest)
         earlier = [folder for b, folder in done if b < batch_id]
         if earlier:
-            stored = _read_attempts(spark, sink, earlier).select(*keys, order)
+            stored = _read_attempts(spark, sink, earlier)
+            if partition_key is not None:
+                # The batch's own values of the partition key: a handful, listed to prune the scan.
+                values = [r[0] for r in best.select(partition_key).distinct().collect()]
+                stored = stored.filter(F.col(partition_key).isin(values))
+            stored = stored.select(*keys, order)
             prior = stored.groupBy(*keys).agg((F.min if smallest else F.max)(order).alias("_prior"))
             better = (F.col(order) < F.col("_prior")) if smallest else (F.col(order) > F.col("_prior"))
             best = (best.join(prior, list(keys), "left")
                         .filter(F.col("_prior").isNull() | better).drop("_prior"))
         target = os.path.join(sink, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}")
-        best.write.mode("errorifexists").parquet(target)
+        writer = best.write.mode("errorifexists")
+        if partition_key is not None:
+            writer = writer.partitionBy(partition_key)
+        writer.parquet(target)
 
     writer = df.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
@@ -157,7 +170,7 @@ def start_history_append(log: DataFrame, sink: str, quarantine: str, checkpoint:
     bad = typed.filter(F.col("snapshot_date").isNull()).select(
         "seq", "ds_id", "date_retrieved", F.lit("unreadable_date").alias("reason"))
     q1 = start_keyed_upsert(valid, HISTORY_KEYS, "seq", True, sink, os.path.join(checkpoint, "history"),
-                            "history_append", once)
+                            "history_append", once, partition_key="snapshot_date")
     q2 = _run(bad, quarantine, os.path.join(checkpoint, "quarantine"), "history_quarantine", (), once)
     return q1, q2
 

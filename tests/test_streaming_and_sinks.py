@@ -73,6 +73,9 @@ def test_history_upsert_survives_restart_and_replay(spark, odd, tmp_path):
     assert sorted(d for d in os.listdir(sink) if d.startswith("batch_id=")) == sorted(batches)
     assert all(len(os.listdir(os.path.join(sink, b))) == 1 for b in batches)
     assert sorted(jobs.read_history(spark, sink).collect()) == expected
+    # Stored attempts are partitioned by date, so a batch checks only its own dates.
+    first_attempt = os.path.join(sink, batches[0], os.listdir(os.path.join(sink, batches[0]))[0])
+    assert any(d.startswith("snapshot_date=") for d in os.listdir(first_attempt))
     # A stored key is never written twice across batches.
     stored = spark.read.parquet(sink)
     assert stored.count() == stored.select("ds_id", "snapshot_date").distinct().count()
