@@ -42,8 +42,9 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _session(data_dir: str) -> SparkSession:
     from rimon.session import build_session, input_bytes, scale_conf
     spark = build_session("rimon")
-    conf = spark.sparkContext.getConf()
-    if not conf.contains("spark.sql.shuffle.partitions"):
+    key = "spark.sql.shuffle.partitions"
+    # Respect a value set at submit time or on the session; size from the input only when unset.
+    if not spark.sparkContext.getConf().contains(key) and spark.conf.get(key) == "200":
         cores = max(1, spark.sparkContext.defaultParallelism)
         for key, value in scale_conf(input_bytes(spark, data_dir), cores).items():
             spark.conf.set(key, value)
