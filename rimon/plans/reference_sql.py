@@ -64,4 +64,5 @@ ALL: dict[str, str] = {
     "source_freshness": _hist.SOURCE_FRESHNESS_SQL,
     "author_pid_coverage": _pub.AUTHOR_PID_COVERAGE_SQL,
     "org_country_mix": _pub.ORG_COUNTRY_MIX_SQL,
+    "snapshot_counts_incremental": _hist.SNAPSHOT_COUNTS_SQL,
 }

@@ -46,3 +46,14 @@ def stream_endpoint_status(spark: SparkSession, data_dir: str) -> DataFrame:
                                    os.path.join(root, "checkpoint"))
     q.awaitTermination()
     return jobs.read_endpoint_status(spark, os.path.join(root, "table"))
+
+
+def snapshot_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day's per-source snapshot, kept from the daily product events instead of a full rescan."""
+    from rimon.plans.stages import Stages
+    root = fresh_dir(spark, "snapshot_counts_incremental")
+    table = os.path.join(root, "table")
+    q = jobs.start_daily_source_counts(_stream(spark, data_dir, "products"), table, os.path.join(root, "checkpoint"))
+    q.awaitTermination()
+    s = Stages(spark, data_dir)
+    return jobs.snapshot_counts_from_events(spark, table, s.links, s.as_of)
