@@ -10,6 +10,7 @@ the tokens.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,11 @@ from pyspark.sql import types as T
 from rimon.llm.storage import stored
 
 #: Words whose ids a Python worker remembers; at about 200 bytes each.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
 
+#: Stands between words that are encoded together; one token of its own.
+_MARK = b"\x01"
+_STOP = re.compile(rb"([a-z])([.,])(?=[ \n]|$)")
 _WORKER: dict = {}
 
 
@@ -37,28 +41,38 @@ def _word_ids(tokenizer_json: str) -> tuple:
     return _WORKER["tokenizer"], _WORKER["cache"]
 
 
+def _encode_words(words: list[bytes], tokenizer, mark: bool = True) -> Iterator[bytes]:
+    """The ids of each word: all are encoded as one text with a mark between them, which is faster.
+
+    A word that holds the mark itself is encoded alone, with ``mark`` off.
+    """
+    text = (b" " + _MARK + b" ").join(words).decode()
+    ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    marks = np.flatnonzero(ids == tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids[0]) if mark else ids[:0]
+    data, ends = ids.tobytes(), [*(marks * 4).tolist(), len(ids) * 4]
+    return (data[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends))
+
+
 def encode_texts(texts: list[bytes], tokenizer_json: str) -> list[bytes]:
     """Token ids of each UTF-8 text as little-endian unsigned 32-bit integers.
 
-    For tokenizers that drop white space and never join what it separates: a
-    text's ids are then its words' ids in a row, and each distinct word is
-    encoded once.
+    For tokenizers that ignore case and white space and never join letters with
+    other characters: a text's ids are then its words' ids in a row, and each
+    distinct word is encoded once.
     """
     tokenizer, cache = _word_ids(tokenizer_json)
-    out = []
-    for text in texts:
-        words = text.split()
-        new = [w for w in set(words) if w not in cache]
-        if new:
-            if len(cache) + len(new) > CACHED_WORDS:
-                cache.clear()
-                new = list(set(words))
-            for i in range(0, len(new), 4096):
-                part = new[i:i + 4096]
-                encoded = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-                cache.update(zip(part, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
-        out.append(b"".join(map(cache.__getitem__, words)))
-    return out
+    # A full stop or comma between a letter and a space is a word of its own.
+    split = [_STOP.sub(rb"\1 \2", text.lower()).split() for text in texts]
+    new = {word for words in split for word in words if word not in cache}
+    if len(cache) + len(new) > CACHED_WORDS:
+        cache.clear()
+        new = {word for words in split for word in words}
+    marked = [word for word in new if _MARK in word]
+    cache.update((word, next(_encode_words([word], tokenizer, mark=False))) for word in marked)
+    plain = list(new.difference(marked))
+    if plain:
+        cache.update(zip(plain, _encode_words(plain, tokenizer)))
+    return [b"".join(map(cache.__getitem__, words)) for words in split]
 
 
 def tokenize_documents(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
