@@ -210,7 +210,8 @@ def repeated_spans(docs: DataFrame, least: int = 100) -> DataFrame:
     columns = ["doc_id", "version", "first", "shape"]
     settled = stored(_sorted_out(_first_places(docs, least)), "repeated-text")
     repeats = settled.filter(~F.col("open")).select(columns)
-    places = _with_strings(docs, settled.filter("open"), least)
+    # Written first, so that each task runs one Python worker at a time.
+    places = stored(_with_strings(docs, settled.filter("open"), least), "repeated-text")
     for step in STEPS:
         settled = stored(_sorted_out(_split(places, least, step)), "repeated-text")
         repeats = repeats.unionByName(settled.filter(~F.col("open")).select(columns))
