@@ -148,7 +148,7 @@ def compared_in_blocks(members: DataFrame, percent: int) -> DataFrame:
 
     def pairs_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         own, label, n = (rows.column(k).to_numpy() for k in (3, 6, 7))
-        bands, sketch = (rows.column(k).flatten().to_numpy().reshape(len(own), -1) for k in (8, 9))
+        bands, sketch = (rows.column(k).flatten().to_numpy().reshape(len(own), -1).view(np.uint64) for k in (8, 9))
         i, j, at = (rows.column(k)[0].as_py() for k in (1, 2, 4))
         left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
         first, second = [], []

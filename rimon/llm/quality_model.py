@@ -104,11 +104,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, size:
     marks = labels.filter(learn_from & F.col("quality").isNotNull()).groupBy("doc_id").agg(
         F.avg("quality").cast("double").alias("y"))
     examples = stored(known.join(marks, "doc_id").withColumn("fold", F.pmod(F.hash("x"), F.lit(4))), "quality-examples")
-    vector = array_to_vector("x")
-    about = examples.agg(F.count("y").alias("n"), F.avg("y").alias("y"), F.min("y").alias("low"), F.max("y").alias("high"),
-                         Summarizer.mean(vector).alias("mean"), Summarizer.std(vector).alias("deviation")).first()
+    about = examples.agg(F.count("y").alias("n"), F.avg("y").alias("y"), F.min("y").alias("low"), F.max("y").alias("high")).first()
     if not about["n"] or about["low"] == about["high"]:
         return known.select("doc_id", F.lit(0.5 if about["y"] is None else float(about["y"])).alias("score"))
+    vector = array_to_vector("x")
+    about = examples.agg(Summarizer.mean(vector).alias("mean"), Summarizer.std(vector).alias("deviation")).first()
     features = KernelFeatures(about["mean"].toArray(), about["deviation"].toArray(), size, width, seed=5)
     fitting = examples.filter("fold > 0")
     weights = fit_ridge(fitting if fitting.limit(1).count() else examples, features, penalty)
