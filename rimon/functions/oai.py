@@ -1,7 +1,7 @@
 """OAI-PMH ``ListMetadataFormats`` reply parsing and format-support flags.
 
-Reply bodies are parsed with a vectorised pandas UDF around the standard XML
-parser: Spark's ``xpath`` functions fail the whole job on one malformed body
+Reply bodies are read by an Arrow function around the standard XML parser, which
+returns only the elements that matter: Spark's ``xpath`` functions fail the whole job on one malformed body
 and do not resolve namespaces, while ``from_xml`` ignores namespaces and
 cannot tell a malformed document from a valid one.  The parse keeps every
 protocol rule: well-formedness, the OAI 2.0 namespace and any nesting depth.
@@ -12,14 +12,13 @@ from __future__ import annotations
 import sys
 import xml.etree.ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from rimon.functions.text import ColumnOrName, _c
+from rimon.functions.text import ColumnOrName, _c, strip_text
 
 OAI_NAMESPACE = "http://www.openarchives.org/OAI/2.0/"
 XML_PARSE_ERROR = "XML parse error"
@@ -48,40 +47,69 @@ FORMAT_NAMES = {
 # Ship this module's code with the UDF, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PARSED_TYPE = StructType([StructField("prefixes", ArrayType(StringType())),
-                          StructField("error", StringType())])
+#: What a reply holds of the two OAI elements that matter here; NULL if it isn't well-formed XML.
+ELEMENTS_TYPE = StructType([
+    StructField("prefixes", ArrayType(StringType())),
+    StructField("errors", ArrayType(StructType([StructField("code", StringType()), StructField("text", StringType())])))])
 
 
-def parse_formats_text(body: str) -> tuple[list[str] | None, str | None]:
-    """Prefixes (or an error text) from one reply body."""
+class _Elements:
+    """Parser target that keeps the leading text of metadataPrefix and error elements and builds no tree."""
+
+    def __init__(self) -> None:
+        self.found: dict[str, list] = {"metadataPrefix": [], "error": []}
+        self.depth, self.into = 0, None
+
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
+        space, _, name = tag.rpartition("}")
+        self.into = None
+        if self.depth and space == "{" + OAI_NAMESPACE and name in self.found:
+            self.into = {"code": attributes.get("code"), "text": ""}
+            self.found[name].append(self.into)
+        self.depth += 1
+
+    def data(self, text: str) -> None:
+        if self.into:
+            self.into["text"] += text
+
+    def end(self, tag: str) -> None:
+        self.depth -= 1
+        self.into = None
+
+    def close(self) -> dict[str, list]:
+        return {"prefixes": [e["text"] for e in self.found["metadataPrefix"]], "errors": self.found["error"]}
+
+
+def _elements(body: str | None) -> dict[str, list] | None:
+    parser = ET.XMLParser(target=_Elements())
     try:
-        root = ET.fromstring(body)
+        parser.feed(body or "")
+        return parser.close()
     except ET.ParseError:
-        return None, XML_PARSE_ERROR
-    prefixes = []
-    for el in root.iter(f"{{{OAI_NAMESPACE}}}metadataPrefix"):
-        if el is root:
-            continue
-        text = (el.text or "").strip().lower()
-        if text:
-            prefixes.append(text)
-    if prefixes:
-        return prefixes, None
-    errors = [el for el in root.iter(f"{{{OAI_NAMESPACE}}}error") if el is not root]
-    if errors:
-        return None, "; ".join(f"{e.get('code', 'error')}: {(e.text or '').strip()}" for e in errors)
-    return None, NO_PREFIXES
-
-
-@pandas_udf(PARSED_TYPE)
-def _parse_formats(bodies: pd.Series) -> pd.DataFrame:
-    parsed = [parse_formats_text(b) if isinstance(b, str) else (None, None) for b in bodies]
-    return pd.DataFrame({"prefixes": [p for p, _ in parsed], "error": [e for _, e in parsed]})
+        return None
+
+
+@F.arrow_udf(ELEMENTS_TYPE)
+def _reply_elements(bodies: pa.Array) -> pa.Array:
+    error = pa.struct([("code", pa.string()), ("text", pa.string())])
+    kind = pa.struct([("prefixes", pa.list_(pa.string())), ("errors", pa.list_(error))])
+    return pa.array([_elements(body) for body in bodies.to_pylist()], kind)
 
 
 def parse_formats(body: ColumnOrName) -> Column:
-    """``struct<prefixes, error>`` for a reply body column."""
-    return _parse_formats(_c(body))
+    """``struct<prefixes, error>`` for a reply body column; both are NULL for a NULL body.
+
+    Prefixes are trimmed, lower-cased and not blank.  Without any, ``error`` has
+    the reply's own errors as ``code: text``, or says what is wrong.
+    """
+    found = _reply_elements(_c(body))
+    prefixes = F.filter(F.transform(found["prefixes"], lambda p: F.lower(strip_text(p))), lambda p: p != "")
+    errors = F.transform(found["errors"], lambda e: F.concat(F.coalesce(e["code"], F.lit("error")), F.lit(": "), strip_text(e["text"])))
+    error = (F.when(_c(body).isNull() | (F.size(prefixes) > 0), F.lit(None))
+              .when(found.isNull(), XML_PARSE_ERROR)
+              .when(F.size(errors) > 0, F.array_join(errors, "; "))
+              .otherwise(NO_PREFIXES))
+    return F.struct(F.when(F.size(prefixes) > 0, prefixes).alias("prefixes"), error.alias("error"))
 
 
 def format_flags(prefixes: ColumnOrName) -> dict[str, Column]:

@@ -97,13 +97,23 @@ def entity_link(col: ColumnOrName, base_url: str) -> Column:
 
 def to_count(col: ColumnOrName) -> Column:
     """Lenient count: decimal text truncated toward zero; other text gives NULL."""
-    return _c(col).cast("string").try_cast("decimal(38,6)").try_cast("bigint")
+    text = _c(col).cast("string")
+    plain = r"^\s*([+-]?)(\d*)(?:\.\d*)?\s*$"
+    # A cast rounds, so the digits before the point are taken as they stand; the cast still reads 1e3 and refuses "-".
+    whole = F.concat(F.regexp_extract(text, plain, 1), F.lit("0"), F.regexp_extract(text, plain, 2)).try_cast("bigint")
+    number = text.try_cast("decimal(38,6)")
+    return F.when(number.isNotNull(), F.when(text.rlike(plain), whole).otherwise(number.try_cast("bigint")))
 
 
 def to_iso_date(col: ColumnOrName) -> Column:
     """Strict ``yyyy-mm-dd`` date; any other text or an impossible date gives NULL."""
     c = _c(col).cast("string")
-    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), c.try_cast("date"))
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}\z"), c.try_cast("date"))
+
+
+def utc_date(col: ColumnOrName) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_c(col)) / 86_400).cast("int"))
 
 
 def row_total(*cols: ColumnOrName) -> Column:

@@ -7,12 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimon.functions.text import strip_text
+from rimon.functions.text import strip_text, to_iso_date
 from rimon.operators.registry import dedupe_by_id
 
 # Shape of one stored listing reply of a graph search for an organisation's data sources.
 SOURCE_PAGE_SCHEMA = (
-    "header struct<numFound:bigint, page:int, size:int>, "
     "results array<struct<id:string, officialName:string, englishName:string, "
     "type:struct<value:string>, websiteUrl:string, openaireCompatibility:string, "
     "lastIndexedDate:string, lastIndexDate:string, dateOfValidation:string>>, "
@@ -22,10 +21,6 @@ LINK_COLUMNS = ("org_id", "ds_id", "ds_name", "ds_type", "website_url", "compati
                 "last_indexed_date", "validation_date")
 
 
-def _nonempty(c):
-    return F.when(F.col(c) != "", F.col(c))
-
-
 def parse_source_pages(pages: DataFrame) -> DataFrame:
     """Pages with their parsed body (``doc``) and a ``parse_failed`` flag."""
     doc = F.from_json("body", SOURCE_PAGE_SCHEMA, {"mode": "PERMISSIVE",
@@ -55,9 +50,9 @@ def link_sources(pages: DataFrame) -> DataFrame:
         F.col("r.type.value").alias("ds_type"),
         F.col("r.websiteUrl").alias("website_url"),
         F.col("r.openaireCompatibility").alias("compatibility"),
-        F.coalesce(F.when(F.col("r.lastIndexedDate") != "", F.col("r.lastIndexedDate")),
-                   F.col("r.lastIndexDate")).try_cast("date").alias("last_indexed_date"),
-        F.col("r.dateOfValidation").try_cast("date").alias("validation_date"),
+        to_iso_date(F.coalesce(F.when(F.col("r.lastIndexedDate") != "", F.col("r.lastIndexedDate")),
+                               F.col("r.lastIndexDate"))).alias("last_indexed_date"),
+        to_iso_date("r.dateOfValidation").alias("validation_date"),
     ).filter(F.col("ds_id") != "")
     payload = F.struct(*[F.col(c) for c in LINK_COLUMNS[2:]])
     order = F.struct(F.col("fetched_at"), -F.col("page"), -F.col("pos"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from rimon.functions import text, urls
-from rimon.functions.oai import NO_PREFIXES, XML_PARSE_ERROR, parse_formats_text
+from rimon.functions.oai import NO_PREFIXES, XML_PARSE_ERROR, parse_formats
 
 
 def one(spark, expr, values, dtype="string"):
@@ -67,13 +69,28 @@ def test_candidates_and_request_urls(spark):
 OAI = 'xmlns="http://www.openarchives.org/OAI/2.0/"'
 
 
-def test_reply_parsing_rules():
+def test_reply_parsing_rules(spark):
     ok = f"<OAI-PMH {OAI}><ListMetadataFormats><metadataFormat><metadataPrefix> OAI_DC </metadataPrefix>" \
          "</metadataFormat><metadataFormat><metadataPrefix>oai_dc</metadataPrefix></metadataFormat>" \
          "</ListMetadataFormats></OAI-PMH>"
-    assert parse_formats_text(ok) == (["oai_dc", "oai_dc"], None)
-    assert parse_formats_text(f'<OAI-PMH {OAI}><error code="badVerb">no</error></OAI-PMH>') == (None, "badVerb: no")
-    assert parse_formats_text(f"<OAI-PMH {OAI}><error>no</error></OAI-PMH>") == (None, "error: no")
-    assert parse_formats_text("<OAI-PMH><metadataPrefix>x</metadataPrefix></OAI-PMH>") == (None, NO_PREFIXES)
-    assert parse_formats_text(f"<OAI-PMH {OAI}><ListMetadata") == (None, XML_PARSE_ERROR)
-    assert parse_formats_text("<html><body>Error</body></html>") == (None, NO_PREFIXES)
+    bodies = {
+        ok: (["oai_dc", "oai_dc"], None),
+        f'<OAI-PMH {OAI}><error code="badVerb">no</error></OAI-PMH>': (None, "badVerb: no"),
+        f"<OAI-PMH {OAI}><error>no</error><error code='x'> a </error></OAI-PMH>": (None, "error: no; x: a"),
+        "<OAI-PMH><metadataPrefix>x</metadataPrefix></OAI-PMH>": (None, NO_PREFIXES),
+        f"<metadataPrefix {OAI}>x</metadataPrefix>": (None, NO_PREFIXES),
+        f"<OAI-PMH {OAI}><metadataPrefix> </metadataPrefix></OAI-PMH>": (None, NO_PREFIXES),
+        f"<OAI-PMH {OAI}><ListMetadata": (None, XML_PARSE_ERROR),
+        "<html><body>Error</body></html>": (None, NO_PREFIXES),
+        "": (None, XML_PARSE_ERROR),
+        None: (None, None),
+    }
+    got = [tuple(r) for r in one(spark, parse_formats, list(bodies))]
+    assert got == list(bodies.values())
+
+
+def test_counts_are_truncated_and_dates_read_strictly(spark):
+    counts = ["0.9999999", "-0.9999999", "12.0", ".5", "1e3", " 7 ", "-", "", "NaN", "n/a", None]
+    assert one(spark, text.to_count, counts) == [0, 0, 12, 0, 1000, 7, None, None, None, None, None]
+    dates = ["2025-01-02", "2025-01-02\n", "2025", "2025-02-30", " 2025-01-02", None]
+    assert one(spark, text.to_iso_date, dates) == [dt.date(2025, 1, 2), None, None, None, None, None]
