@@ -58,11 +58,13 @@ def main(argv: list[str] | None = None) -> int:
     ref.add_argument("data_dir")
     ref.add_argument("out_dir")
     ref.add_argument("--as-of", type=dt.date.fromisoformat, default=None)
-    ref.add_argument("--warehouse", default="monitoring", help="database name; empty to skip the load")
+    ref.add_argument("--warehouse", default="reporting", help="database name; empty to skip the load")
     rep = sub.add_parser("report", help="write one report")
     rep.add_argument("name")
     rep.add_argument("data_dir")
     rep.add_argument("out_dir")
+    rep.add_argument("--select", action="append", default=[], metavar="FACET=VALUE",
+                     help="for dashboard reports: keep only these values; may be repeated")
     sub.add_parser("list", help="list the report names")
     args = parser.parse_args(argv)
 
@@ -80,8 +82,15 @@ def main(argv: list[str] | None = None) -> int:
     jobs = reports()
     if args.name not in jobs:
         parser.error(f"unknown report {args.name!r}; see 'list'")
+    options = {}
+    if args.select:
+        if "selection" not in jobs[args.name].__code__.co_varnames[:jobs[args.name].__code__.co_argcount]:
+            parser.error(f"report {args.name!r} takes no selection")
+        options["selection"] = {}
+        for facet, _, value in (choice.partition("=") for choice in args.select):
+            options["selection"].setdefault(facet, []).append(value)
     from rimon.sources.sinks import materialize
-    df = materialize(spark, lambda: jobs[args.name](spark, args.data_dir), os.path.join(args.out_dir, args.name))
+    df = materialize(spark, lambda: jobs[args.name](spark, args.data_dir, **options), os.path.join(args.out_dir, args.name))
     print(f"{args.name}: {df.count()} rows")
     return 0
 

@@ -11,7 +11,7 @@ from rimon.functions.text import (PRODUCT_TYPES, blank_to_null, product_type_key
                                   to_count, to_iso_date, truncate_label)
 from rimon.operators.graph import source_types
 from rimon.operators.registry import dedupe_by_id
-from rimon.operators.tables import broadcast_if_small, global_ordinal
+from rimon.operators.tables import global_ordinal
 
 COUNT_COLUMNS = ("totals", "publications", "research_data", "research_software", "other_products")
 HISTORY_COLUMNS = ("ds_id", "snapshot_date", "ds_name", *COUNT_COLUMNS)
@@ -68,7 +68,7 @@ def snapshot_counts(links: DataFrame, products: DataFrame, as_of: dt.date,
     source id, overall and per type; the grouping is combined map-side, then
     joined to the (much smaller) source list.
     """
-    end = F.lit(as_of + dt.timedelta(days=1)).cast("timestamp")
+    end = F.timestamp_seconds(F.lit(((as_of - dt.date(1970, 1, 1)).days + 1) * 86_400))
     indexed = products.filter(F.col("indexed_at") < end)
     base = indexed if deduplicated else dedupe_by_id(indexed, "product_type", "source_ids")
     pairs = base.select(F.explode(F.array_distinct("source_ids")).alias("ds_id"),
@@ -104,7 +104,7 @@ def append_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     recorded dates are a small table (one row per run day).
     """
     dates = history.select("snapshot_date").distinct()
-    new = batch.join(broadcast_if_small(dates), "snapshot_date", "left_anti")
+    new = batch.join(dates, "snapshot_date", "left_anti")
     return history.select(*HISTORY_COLUMNS).unionByName(new.select(*HISTORY_COLUMNS))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rimon.functions.text import is_compatible, strip_text
 from rimon.operators.endpoints import CURATED_FLAGS, FLAG_COLUMNS, kept_endpoints
-from rimon.operators.tables import broadcast_if_small, dense_grid, filter_in, global_ordinal, outer_join_skewed, stack
+from rimon.operators.tables import dense_grid, filter_in, global_ordinal, outer_join_skewed, stack
 
 SOURCE_PORTAL_URL = "https://explore.example/search/dataprovider?datasourceId="
 OVERVIEW_COLUMNS = ("seq", "org_id", "org_name", "org_group", "ds_id", "ds_name", "ds_type", "compatibility",
@@ -54,7 +54,7 @@ def facet_values(overview: DataFrame, facets: Sequence[str] = FACETS) -> DataFra
     pairs = stack(overview, [], [(f, F.col(f).cast("string")) for f in facets], "facet", "value").distinct()
     ranked = global_ordinal(pairs, [F.col("facet").asc(), F.col("value").asc_nulls_first()], "_g")
     starts = ranked.groupBy("facet").agg(F.min("_g").alias("_start"))
-    return (ranked.join(broadcast_if_small(starts), "facet")
+    return (ranked.join(starts, "facet")
                   .select("facet", "value", (F.col("_g") - F.col("_start") + 1).cast("int").alias("position")))
 
 

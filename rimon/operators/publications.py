@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from rimon.functions.text import PRODUCT_TYPES, nonblank, product_type_key, strip_text
+from rimon.functions.text import PRODUCT_TYPES, nonblank, product_type_key, strip_text, utc_date
 from rimon.operators.registry import dedupe_by_id
-from rimon.operators.tables import broadcast_if_small, keep_last, top_k
+from rimon.operators.tables import keep_last, top_k
 
 VALID_TYPES = tuple(t for _, t in PRODUCT_TYPES)
 OPEN_LABEL = "OPEN"
@@ -86,11 +86,10 @@ def centroid_lookup(centroids: DataFrame) -> DataFrame:
 def country_features(counts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per-country counts located on centroids, with a GeoJSON Point feature.
 
-    The lookup holds one row per ISO country code, so it is broadcast once
-    its size is confirmed.  Codes are upper-cased but not trimmed: a padded
+    Codes are upper-cased but not trimmed: a padded
     code misses.
     """
-    j = counts.join(broadcast_if_small(lookup), F.upper(counts["country_code"]) == lookup["code"], "inner")
+    j = counts.join(lookup, F.upper(counts["country_code"]) == lookup["code"], "inner")
     feature = F.to_json(F.struct(
         F.lit("Feature").alias("type"),
         F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates")).alias("geometry"),
@@ -221,15 +220,16 @@ def author_pid_coverage(products: DataFrame) -> DataFrame:
     so an aggregator source does not load one task.  ``pid_share`` is NULL for
     a source whose products list no authors.
     """
-    base = dedupe_by_id(products, "source_ids", "authors")
     def tally(keep) -> Column:
         # size(NULL) is -1 under the legacy setting, so a missing array is counted as 0 explicitly.
         return F.when(F.col("authors").isNull(), F.lit(0)).otherwise(F.size(F.filter("authors", keep)))
 
     n_authors = tally(lambda a: a.isNotNull())
     n_with_pid = tally(lambda a: F.coalesce(has_author_pid(a), F.lit(False)))
-    per_source = (base.select(F.explode(F.array_distinct("source_ids")).alias("ds_id"),
-                              n_authors.alias("_a"), n_with_pid.alias("_p"))
+    # Counted before copies are dropped, so that no author array is shuffled.
+    counted = products.select("product_id", "source_ids", n_authors.alias("_a"), n_with_pid.alias("_p"))
+    per_source = (dedupe_by_id(counted, "source_ids", "_a", "_p")
+                      .select(F.explode(F.array_distinct("source_ids")).alias("ds_id"), "_a", "_p")
                       .filter(F.col("ds_id").isNotNull())
                       .groupBy("ds_id")
                       .agg(F.count(F.lit(1)).alias("n_products"), F.sum("_a").cast("bigint").alias("n_authors"),
@@ -299,9 +299,10 @@ def approx_distinct_authors_by_source(products: DataFrame, rsd: float = 0.01) ->
 
 def approx_author_count_quantiles(products: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Quartiles of authors per distinct product, per normalised product type."""
-    base = dedupe_by_id(products, "product_type", "authors")
     n = F.when(F.col("authors").isNull(), F.lit(0)).otherwise(F.size("authors"))
-    q = F.percentile_approx(n, [0.25, 0.5, 0.75], accuracy)
+    # Counted before copies are dropped, so that no author array is shuffled.
+    base = dedupe_by_id(products.select("product_id", "product_type", n.alias("_n")), "product_type", "_n")
+    q = F.percentile_approx("_n", [0.25, 0.5, 0.75], accuracy)
     agg = base.groupBy(product_type_key("product_type").alias("product_type")).agg(q.alias("q"))
     return agg.select("product_type", *[F.col("q")[i].cast("int").alias(name)
                                         for i, name in enumerate(["p25", "p50", "p75"])])
@@ -313,7 +314,7 @@ def approx_top_countries_by_month(products: DataFrame, share: float = 0.05) -> D
     Counting per (month, code) is combined map-side and yields a table bounded
     by months x country codes, so the shares are exact.
     """
-    month = F.date_format("indexed_at", "yyyy-MM")
+    month = F.date_format(utc_date("indexed_at"), "yyyy-MM")
     codes = products.select(month.alias("month"),
                             F.explode(F.transform(_codes(products), lambda c: F.upper(strip_text(c)))).alias("country_code"))
     per = (codes.filter(F.col("country_code").isNotNull())

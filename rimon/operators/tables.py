@@ -159,22 +159,6 @@ def join_new_columns(base: DataFrame, other: DataFrame, key: str, order_by: str
     return keep_first(base, key, order)
 
 
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for a broadcast join only when it holds at most ``max_rows`` rows.
-
-    The row count is measured (one small job) rather than assumed.  Above the
-    bound ``df`` is returned unhinted, so the join falls back to a shuffle
-    join, which adaptive execution may still turn into a broadcast once it
-    has seen the real sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def top_k(df: DataFrame, order_by: Sequence[Column], k: int) -> DataFrame:
     """Ordered limit (planned as a per-partition top-k plus a final merge)."""
     return df.orderBy(*order_by).limit(k)
@@ -190,7 +174,7 @@ def global_ordinal(df: DataFrame, order_by: Sequence[Column], name: str) -> Data
     holds more than one range partition.  ``order_by`` must be a total order
     (end it with a unique key).
     """
-    n_parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n_parts, *order_by)
                 .sortWithinPartitions(*order_by)
                 .withColumn("_part", F.spark_partition_id())

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rimon.operators import overview as ov
 from rimon.plans.stages import Stages
 
 
+#: The wanted values of each facet, as :func:`rimon.operators.tables.filter_in` takes them.
+Selection = Mapping[str, Sequence[object] | None] | None
+
+
 def _overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return Stages(spark, data_dir).overview
 
 
+def _selected(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+    """The base table, or its rows that pass ``selection``, so that every figure follows the user's filters."""
+    overview = _overview(spark, data_dir)
+    return overview if selection is None else ov.filter_overview(overview, selection)
+
+
 def org_source_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organisations full-outer-joined with audited sources."""
     return _overview(spark, data_dir).select(*ov.OVERVIEW_COLUMNS)
@@ -21,30 +33,31 @@ def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return ov.facet_values(_overview(spark, data_dir))
 
 
-def filter_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ov.filter_overview(_overview(spark, data_dir)).select(
+def filter_overview(spark: SparkSession, data_dir: str, selection: Selection = None) -> DataFrame:
+    """Rows that pass ``selection``, or the dashboard's default one."""
+    return ov.filter_overview(_overview(spark, data_dir), selection).select(
         "seq", "org_id", "ds_id", "org_name", "ds_type", "oai_status")
 
 
-def source_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ov.source_kpis(_overview(spark, data_dir))
+def source_kpis(spark: SparkSession, data_dir: str, selection: Selection = None) -> DataFrame:
+    return ov.source_kpis(_selected(spark, data_dir, selection))
 
 
-def endpoint_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ov.endpoint_kpis(_overview(spark, data_dir))
+def endpoint_kpis(spark: SparkSession, data_dir: str, selection: Selection = None) -> DataFrame:
+    return ov.endpoint_kpis(_selected(spark, data_dir, selection))
 
 
-def distinct_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ov.distinct_orgs(_overview(spark, data_dir))
+def distinct_orgs(spark: SparkSession, data_dir: str, selection: Selection = None) -> DataFrame:
+    return ov.distinct_orgs(_selected(spark, data_dir, selection))
 
 
-def heatmap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ov.heatmap_cells(_overview(spark, data_dir))
+def heatmap_cells(spark: SparkSession, data_dir: str, selection: Selection = None) -> DataFrame:
+    return ov.heatmap_cells(_selected(spark, data_dir, selection))
 
 
-def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ov.category_counts(_overview(spark, data_dir))
+def category_counts(spark: SparkSession, data_dir: str, selection: Selection = None) -> DataFrame:
+    return ov.category_counts(_selected(spark, data_dir, selection))
 
 
-def public_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ov.public_view(_overview(spark, data_dir))
+def public_view(spark: SparkSession, data_dir: str, selection: Selection = None) -> DataFrame:
+    return ov.public_view(_selected(spark, data_dir, selection))

@@ -3,8 +3,8 @@
 Stage tables are Parquet folders under ``out_dir``, each holding versions
 (read the newest with :func:`rimon.sources.sinks.read_stage`).  Re-running the
 refresh is safe and deletes nothing: every stage write adds a new version,
-the day's snapshot partition is reused when present, history only gains
-dates it did not have, and the warehouse tables are replaced in one load each.
+the day's snapshot and organisation counts are reused when present, history only
+gains dates it did not have, and the warehouse tables are replaced in one load each.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ from rimon.operators import registry as reg
 from rimon.operators import taxonomy as tax
 from rimon.operators import warehouse as wh
 from rimon.operators.mart import MART_COLUMNS, build_source_mart
-from rimon.operators.tables import broadcast_if_small
-from rimon.sources.sinks import append_partitions, materialize, path_exists, write_json_lines, write_snapshot
+from rimon.sources.sinks import append_dates, materialize, read_dates, write_json_lines
 from rimon.sources.tables import Tables
 
 HISTORY_REQUIRED = ("ds_id", "snapshot_date", "totals")
@@ -39,13 +38,14 @@ class RefreshReport:
     unresolved: int = 0
     updated_links: int = 0
     snapshot_dates_written: list[str] = field(default_factory=list)
+    log_dates_added: int = 0
     history_dates_added: int = 0
     quarantined_log_rows: int = 0
     quarantined_products: int = 0
 
 
 def refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date, tested_at: dt.datetime,
-            warehouse_db: str | None = "monitoring", reuse_enriched: bool = True) -> RefreshReport:
+            warehouse_db: str | None = "reporting", reuse_enriched: bool = True) -> RefreshReport:
     """Run every stage over the input folder and write the results below ``out_dir``."""
     t = Tables(spark, data_dir)
     rep = RefreshReport()
@@ -68,24 +68,20 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date, te
     links = materialize(spark, lambda: graph.link_sources(t.source_pages), p("source_links"))
     enriched = materialize(spark, lambda: reg.enrich_orgs(resolved, products, links, deduplicated=True),
                            p("orgs_enriched"),
-                           reuse=reuse_enriched)
+                           reuse=reuse_enriched, tag=as_of.isoformat())
     counts = enriched.agg(F.count_if("added_id"), F.count_if(F.coalesce(F.col("org_id"), F.lit("")) == "")).first()
     rep.newly_resolved, rep.unresolved = counts[0], counts[1]
 
     # Snapshot of the day and the cumulative history.
     snapshot = hist.snapshot_counts(links, products, as_of, deduplicated=True)
-    rep.snapshot_dates_written = write_snapshot(snapshot, p("snapshots"))
+    rep.snapshot_dates_written = append_dates(snapshot, p("snapshots"))
     history_log, quarantine = hist.clean_history(t.snapshot_log)
     rep.quarantined_log_rows = materialize(spark, lambda: quarantine, p("history_quarantine")).count()
-    if not path_exists(spark, p("history")):
-        append_partitions(history_log, p("history"))
-    stored = spark.read.parquet(p("history"))
-    new = spark.read.parquet(p("snapshots")).join(broadcast_if_small(stored.select("snapshot_date").distinct()),
-                                                 "snapshot_date", "left_anti")
-    rep.history_dates_added = new.select("snapshot_date").distinct().count()
-    if rep.history_dates_added:
-        append_partitions(new.select(*stored.columns), p("history"))
-    history = spark.read.parquet(p("history"))
+    # The log first: a date that both have keeps the logged rows.
+    rep.log_dates_added = len(append_dates(history_log, p("history")))
+    days = read_dates(spark, p("snapshots"), snapshot.schema)
+    rep.history_dates_added = len(append_dates(days.select(*history_log.columns), p("history")))
+    history = read_dates(spark, p("history"), history_log.schema)
 
     # Endpoints: curation, audit, mart.
     cleaned_eps = ep.clean_endpoints(t.curated_sources)
@@ -105,7 +101,7 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date, te
     features = pub.country_features(pub.count_by_country(t.products), pub.centroid_lookup(t.centroids))
     write_json_lines(features, "feature", p("country_features"))
     nodes = tax.taxonomy_nodes(tax.match_hierarchy(t.taxonomy_triples, t.node_labels))
-    write_json_lines(tax.jsonld_records(nodes), "record", p("taxonomy_jsonld"), tax.JSONLD_CONTEXT)
+    write_json_lines(tax.jsonld_records(nodes), "record", p("taxonomy_jsonld"), tax.jsonld_context())
 
     # Warehouse.
     if warehouse_db:

@@ -23,23 +23,28 @@ DEFAULT_CONF = {
 
 _LOCAL_ROOTS: dict[str, str] = {}
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+#: Jobs read a few narrow columns, so about this part of the input reaches a shuffle.
+SHUFFLED_SHARE = 0.1
 
 
 def scale_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
     """Shuffle and scan settings sized for ``input_bytes`` of input on ``total_cores`` executor cores.
 
-    Shuffles start with enough partitions that each holds about 256 MB of
-    the input (and at least two waves of tasks), so wide stages do not spill;
-    adaptive execution then coalesces the ones that come out small.  Scans
-    split files into 256 MB pieces.  Pass the result as ``conf`` to
-    :func:`build_session`.
+    A shuffle exchanges one block for each pair of a map and a reduce task, so for
+    large inputs partitions grow along with their number: from 256 MB up to
+    2 GB read by a scan task and 1 GB by a shuffle task.  There are at least two waves of
+    shuffle tasks, and adaptive execution joins those that come out small.
+    Pass the result as ``conf`` to :func:`build_session`.
     """
-    n = max(2 * total_cores, math.ceil(input_bytes / TARGET_PARTITION_BYTES))
+    growth = max(1.0, (input_bytes / 2 ** 40) ** 0.5)
+    scan = int(TARGET_PARTITION_BYTES * min(8.0, growth))
+    shuffle = int(TARGET_PARTITION_BYTES * min(4.0, growth))
+    n = max(2 * total_cores, math.ceil(input_bytes * SHUFFLED_SHARE / shuffle))
     return {
         "spark.sql.shuffle.partitions": str(n),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
-        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(scan),
     }
 
 

@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rimon.operators.tables import require_columns
 
@@ -53,16 +54,17 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
-def new_version(path: str) -> str:
-    """A fresh version folder below a stage path; names sort by creation time."""
+def new_version(path: str, tag: str = "") -> str:
+    """A fresh version folder below a stage path; names sort by creation time and end with ``tag``."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return os.path.join(path, f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}")
+    return os.path.join(path, f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}{tag and '-' + tag}")
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest complete version folder of a stage, or None (a metadata listing only)."""
+def latest_version(spark: SparkSession, path: str, tag: str = "") -> str | None:
+    """The newest complete version folder of a stage, with ``tag`` if given, or None (a metadata listing only)."""
     for name in sorted(child_dirs(spark, path), reverse=True):
-        if name.startswith(VERSION_PREFIX) and is_complete(spark, os.path.join(path, name)):
+        if (name.startswith(VERSION_PREFIX) and name.endswith(tag and f"-{tag}")
+                and is_complete(spark, os.path.join(path, name))):
             return os.path.join(path, name)
     return None
 
@@ -76,19 +78,19 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
 
 
 def materialize(spark: SparkSession, build: Callable[[], DataFrame], path: str, reuse: bool = False,
-                partition_by: Sequence[str] = (), required: Sequence[str] = ()) -> DataFrame:
+                partition_by: Sequence[str] = (), required: Sequence[str] = (), tag: str = "") -> DataFrame:
     """Write a stage result as a new Parquet version below ``path`` and return it read back.
 
-    With ``reuse`` the newest complete version is read instead of rebuilt.
+    With ``reuse`` the newest complete version with the same ``tag`` is read instead of rebuilt.
     A rerun after a failure writes another version; the incomplete one is
     never read and nothing is deleted.
     """
     if reuse:
-        latest = latest_version(spark, path)
+        latest = latest_version(spark, path, tag)
         if latest is not None:
             return spark.read.parquet(latest)
     df = require_columns(build(), required)
-    target = new_version(path)
+    target = new_version(path, tag)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -96,24 +98,36 @@ def materialize(spark: SparkSession, build: Callable[[], DataFrame], path: str,
     return spark.read.parquet(target)
 
 
-def write_snapshot(df: DataFrame, path: str, date_column: str = "snapshot_date") -> list[str]:
-    """Write each date of ``df`` as its own partition unless that partition already exists.
+def _finished_appends(spark: SparkSession, path: str) -> list[str]:
+    """Version folders of a dated table whose write has finished, oldest first."""
+    folders = [os.path.join(path, name) for name in sorted(child_dirs(spark, path)) if name.startswith(VERSION_PREFIX)]
+    return [folder for folder in folders if is_complete(spark, folder)]
 
-    Existing partitions are reused, never rewritten; an empty input writes
-    nothing.  Returns the dates written.  The dates of one batch are few (one
-    per run), so they are listed on the driver.
-    """
-    spark = df.sparkSession
-    dates = [r[0] for r in df.select(date_column).distinct().collect()]
-    todo = [d for d in dates if not path_exists(spark, os.path.join(path, f"{date_column}={d}"))]
-    if todo:
-        append_partitions(df.filter(F.col(date_column).isin(todo)), path, date_column)
-    return [str(d) for d in todo]
 
+def append_dates(df: DataFrame, path: str, date_column: str = "snapshot_date") -> list[str]:
+    """Add the dates of ``df`` that the dated table below ``path`` doesn't hold yet; returns them.
 
-def append_partitions(df: DataFrame, path: str, date_column: str = "snapshot_date") -> None:
-    """Add the dates of ``df`` to a date-partitioned table; callers pass only dates it lacks."""
-    df.write.mode("append").partitionBy(date_column).parquet(path)
+    Each call writes one version folder, partitioned by date.  A date counts as
+    held only if its folder's write has finished, so an append that was stopped is made
+    up for by the next run.  Held dates are never rewritten, and an empty input
+    writes nothing.  The dates are listed on the driver, one for each run day.
+    """
+    spark = df.sparkSession
+    held = {name.split("=", 1)[1] for folder in _finished_appends(spark, path) for name in child_dirs(spark, folder)
+            if name.startswith(f"{date_column}=")}
+    dates = [r[0] for r in df.select(date_column).filter(F.col(date_column).isNotNull()).distinct().collect()]
+    new = sorted(date for date in dates if str(date) not in held)
+    if new:
+        df.filter(F.col(date_column).isin(new)).write.partitionBy(date_column).parquet(new_version(path))
+    return [str(date) for date in new]
+
+
+def read_dates(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The dated table below ``path`` with the columns of ``schema``; empty if nothing was appended."""
+    folders = _finished_appends(spark, path)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
 def write_json_lines(df: DataFrame, column: str, path: str, context: dict | None = None) -> str:

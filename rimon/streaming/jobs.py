@@ -13,7 +13,7 @@ from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, Str
                                TimestampType)
 
 from rimon.operators.endpoints import endpoint_status
-from rimon.functions.text import product_type_key
+from rimon.functions.text import product_type_key, utc_date
 from rimon.operators.history import COUNT_COLUMNS, snapshot_from_pairs, type_history
 from rimon.operators.tables import keep_first
 from rimon.sources.sinks import child_dirs, is_complete
@@ -127,7 +127,7 @@ def start_daily_source_counts(products: DataFrame, sink: str, checkpoint: str, o
     day and nothing is dropped.
     """
     events = (products.select(F.explode(F.array_distinct("source_ids")).alias("ds_id"),
-                              F.to_date("indexed_at").alias("day"), "product_id",
+                              utc_date("indexed_at").alias("day"), "product_id",
                               product_type_key("product_type").alias("product_type"))
                       .filter(F.col("ds_id").isNotNull()))
     return _run(events, sink, checkpoint, "daily_source_counts", ["day"], once)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from rimon.operators import history as hist
 from rimon.operators import warehouse as wh
-from rimon.operators.taxonomy import JSONLD_CONTEXT
+from rimon.operators.taxonomy import jsonld_context
 from rimon.plans import history as hist_jobs, taxonomy as tax_jobs
 from rimon.plans.stages import Stages
-from rimon.sources.sinks import materialize, read_stage, write_json_lines, write_snapshot
+from rimon.sources.sinks import append_dates, materialize, read_dates, read_stage, write_json_lines
 from rimon.sources.tables import read_table
 from rimon.streaming import jobs
 
@@ -97,12 +97,13 @@ def test_endpoint_status_keeps_newest_reply(spark, sf001, tmp_path):
 def test_snapshot_partition_is_reused(spark, sf001, tmp_path):
     path = str(tmp_path / "snapshots")
     snap = Stages(spark, sf001).snapshot
-    assert write_snapshot(snap, path) == ["2025-03-01"]
-    first = sorted(spark.read.parquet(path).collect())
+    assert append_dates(snap, path) == ["2025-03-01"]
+    first = sorted(read_dates(spark, path, snap.schema).collect())
+    assert len(first) == snap.count()
     changed = snap.withColumn("totals", F.col("totals") + 1)
-    assert write_snapshot(changed, path) == []
-    assert sorted(spark.read.parquet(path).collect()) == first
-    assert write_snapshot(snap.limit(0), str(tmp_path / "empty")) == []
+    assert append_dates(changed, path) == []
+    assert sorted(read_dates(spark, path, snap.schema).collect()) == first
+    assert append_dates(snap.limit(0), str(tmp_path / "empty")) == []
     assert not os.path.exists(str(tmp_path / "empty"))
 
 
@@ -127,7 +128,7 @@ def test_materialize_reuses_complete_output(spark, sf001, tmp_path):
 def test_jsonld_records_round_trip(spark, sf001, tmp_path):
     recs = tax_jobs.taxonomy_jsonld(spark, sf001)
     out = str(tmp_path / "jsonld")
-    out = write_json_lines(recs, "record", out, JSONLD_CONTEXT)
+    out = write_json_lines(recs, "record", out, jsonld_context())
     back = [json.loads(r.value) for r in spark.read.text(os.path.join(out, "records")).collect()]
     assert len(back) == recs.count()
     ctx = json.loads(spark.read.text(os.path.join(out, "context")).first().value)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from rimon.operators import history as hist
-from rimon.operators.tables import broadcast_if_small, filter_all_flags, join_new_columns
+from rimon.operators.tables import filter_all_flags, join_new_columns
 from rimon.sources import lake
 
 
@@ -44,16 +44,6 @@ def test_backfill_dates_only_fills_missing(spark):
     assert out == {"a": dt.date(2025, 1, 2), "b": dt.date(2025, 3, 1)}
 
 
-def test_broadcast_if_small_checks_the_size(spark):
-    small, big = spark.range(10), spark.range(50)
-    probe = spark.range(100).withColumnRenamed("id", "k")
-    hinted = probe.join(broadcast_if_small(small, max_rows=10), probe.k == small.id)
-    plain = probe.join(broadcast_if_small(big, max_rows=10), probe.k == big.id)
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
-    assert hinted.count() == 10 and plain.count() == 50
-
-
 def test_scan_table_projects_nested_columns(spark, sf001):
     lake.register_lake(spark, sf001)
     df = lake.scan_table(spark, "graph.products", ["product_id", "best_access_right.label"])
@@ -67,7 +57,11 @@ def test_scale_conf_sizes_shuffles_from_the_input(spark, sf001):
     from rimon.session import TARGET_PARTITION_BYTES, input_bytes, scale_conf
     assert scale_conf(0, 8)["spark.sql.shuffle.partitions"] == "16"
     big = scale_conf(100 * 1024 ** 4, 4000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // TARGET_PARTITION_BYTES
-    assert big["spark.sql.files.maxPartitionBytes"] == str(TARGET_PARTITION_BYTES)
+    reducers = int(big["spark.sql.shuffle.partitions"])
+    mappers = 100 * 1024 ** 4 // int(big["spark.sql.files.maxPartitionBytes"])
+    # A shuffle has a block for each pair of tasks; each task still has gigabytes at most.
+    assert 8000 <= reducers <= 20_000 and reducers * mappers < 10 ** 9
+    small = scale_conf(10 * 1024 ** 3, 4)
+    assert small["spark.sql.files.maxPartitionBytes"] == str(TARGET_PARTITION_BYTES)
     size = input_bytes(spark, sf001)
     assert size > 0 and size >= input_bytes(spark, sf001 + "/products.parquet")
