@@ -28,6 +28,7 @@ CACHED_WORDS = 800_000
 #: Stands between words that are encoded together; one token of its own.
 _MARK = b"\x01"
 _STOP = re.compile(rb"([a-z])([.,])(?=[ \n]|$)")
+_LETTERS = re.compile(rb"[a-z]+")
 _WORKER: dict = {}
 
 
@@ -58,7 +59,8 @@ def encode_texts(texts: list[bytes], tokenizer_json: str) -> list[bytes]:
 
     For tokenizers that ignore case and white space and never join letters with
     other characters: a text's ids are then its words' ids in a row, and each
-    distinct word is encoded once.
+    distinct word is encoded once.  Words of the letters a to z need no
+    normalising or splitting and go straight to the tokenizer's model.
     """
     tokenizer, cache = _word_ids(tokenizer_json)
     # A full stop or comma between a letter and a space is a word of its own.
@@ -69,9 +71,11 @@ def encode_texts(texts: list[bytes], tokenizer_json: str) -> list[bytes]:
         new = {word for words in split for word in words}
     marked = [word for word in new if _MARK in word]
     cache.update((word, next(_encode_words([word], tokenizer, mark=False))) for word in marked)
-    plain = list(new.difference(marked))
-    if plain:
-        cache.update(zip(plain, _encode_words(plain, tokenizer)))
+    letters, model = list(filter(_LETTERS.fullmatch, new)), tokenizer.model
+    cache.update((word, np.array([token.id for token in model.tokenize(word.decode())], "<u4").tobytes()) for word in letters)
+    others = list(new.difference(marked, letters))
+    if others:
+        cache.update(zip(others, _encode_words(others, tokenizer)))
     return [b"".join(map(cache.__getitem__, words)) for words in split]
 
 
