@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,58 +26,60 @@ from rimon.llm.storage import stored
 #: Words whose ids a Python worker remembers; at about 200 bytes each.
 CACHED_WORDS = 800_000
 
-#: Stands between words that are encoded together; one token of its own.
-_MARK = b"\x01"
-_STOP = re.compile(rb"([a-z])([.,])(?=[ \n]|$)")
-_LETTERS = re.compile(rb"[a-z]+")
-_WORKER: dict = {}
+_ACCENTED = "ß-öø-ÿ"
+#: Lower-case letters, and ASCII signs but for the apostrophe of "don't" and the bracket that opens special tokens.
+_PIECE = re.compile(rf"[a-z{_ACCENTED}]+|[!-&(-/:;=-@\[-`{{-~]+")
+_PLAIN = re.compile(rf"(?:{_PIECE.pattern})+")
+_WORKER: dict[str, WordIds] = {}
 
 
-def _word_ids(tokenizer_json: str) -> tuple:
-    """This worker's tokenizer and its cache of word ids, kept from task to task."""
-    if _WORKER.get("json") != tokenizer_json:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        _WORKER.update(json=tokenizer_json, tokenizer=Tokenizer.from_str(tokenizer_json), cache={})
-    return _WORKER["tokenizer"], _WORKER["cache"]
+class WordIds(dict):
+    """The token ids of each word as little-endian unsigned 32-bit integers, worked out when first asked for.
 
+    Runs of plain letters and signs need no normalising or splitting and go
+    straight to the tokenizer's model; other words take the whole way.
+    """
 
-def _encode_words(words: list[bytes], tokenizer, mark: bool = True) -> Iterator[bytes]:
-    """The ids of each word: all are encoded as one text with a mark between them, which is faster.
+    def __init__(self, tokenizer_json: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
 
-    A word that holds the mark itself is encoded alone, with ``mark`` off.
-    """
-    text = (b" " + _MARK + b" ").join(words).decode()
-    ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-    marks = np.flatnonzero(ids == tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids[0]) if mark else ids[:0]
-    data, ends = ids.tobytes(), [*(marks * 4).tolist(), len(ids) * 4]
-    return (data[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends))
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        accented = filter(re.compile(f"[{_ACCENTED}]").match, map(chr, range(256)))
+        self.spelling = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in accented}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        low = text.lower()
+        if _PIECE.fullmatch(low):
+            tokens = self.model.tokenize(low if low.isascii() else low.translate(self.spelling))
+            found = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        elif _PLAIN.fullmatch(low):
+            found = b"".join([self[piece.encode()] for piece in _PIECE.findall(low)])
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = found
+        return found
 
 
 def encode_texts(texts: list[bytes], tokenizer_json: str) -> list[bytes]:
     """Token ids of each UTF-8 text as little-endian unsigned 32-bit integers.
 
-    For tokenizers that ignore case and white space and never join letters with
-    other characters: a text's ids are then its words' ids in a row, and each
-    distinct word is encoded once.  Words of the letters a to z need no
-    normalising or splitting and go straight to the tokenizer's model.
+    For tokenizers that ignore case and white space and split words into runs of
+    letters and runs of signs: a text's ids are then its words' ids in a row, and
+    each distinct word is encoded once.
     """
-    tokenizer, cache = _word_ids(tokenizer_json)
-    # A full stop or comma between a letter and a space is a word of its own.
-    split = [_STOP.sub(rb"\1 \2", text.lower()).split() for text in texts]
-    new = {word for words in split for word in words if word not in cache}
-    if len(cache) + len(new) > CACHED_WORDS:
-        cache.clear()
-        new = {word for words in split for word in words}
-    marked = [word for word in new if _MARK in word]
-    cache.update((word, next(_encode_words([word], tokenizer, mark=False))) for word in marked)
-    letters, model = list(filter(_LETTERS.fullmatch, new)), tokenizer.model
-    cache.update((word, np.array([token.id for token in model.tokenize(word.decode())], "<u4").tobytes()) for word in letters)
-    others = list(new.difference(marked, letters))
-    if others:
-        cache.update(zip(others, _encode_words(others, tokenizer)))
-    return [b"".join(map(cache.__getitem__, words)) for words in split]
+    if tokenizer_json not in _WORKER:
+        _WORKER.clear()
+        _WORKER[tokenizer_json] = WordIds(tokenizer_json)
+    ids = _WORKER[tokenizer_json]
+    if len(ids) > CACHED_WORDS:
+        ids.clear()
+    # Special tokens are told by their case.
+    return [b"".join(map(ids.__getitem__, (text if b"<|" in text else text.lower()).split())) for text in texts]
 
 
 def tokenize_documents(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
