@@ -1,8 +1,8 @@
 """Language identification by character language models with interpolated Kneser-Ney smoothing.
 
 Spark counts the character n-grams of all training texts by language.  The
-model keeps, for each order, the sorted codes of the n-grams beside one column
-per language.  A text gets the language whose model needs the fewest nats per
+model keeps, for each order, the sorted codes of all n-grams, each beside the
+languages that have it.  A text gets the language whose model needs the fewest nats per
 character, and is rejected if even that one needs far more than it did in
 training.
 """
@@ -13,10 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rimon.llm.storage import stored
+
 #: An n-gram's characters fill 16 bits each of one 64-bit code, the last one lowest.
 ORDER = 4
 _BITS = 16
@@ -106,77 +108,115 @@ def _parts(texts: list[str]) -> Iterator[list[str]]:
         yield part
 
 
+class Sparse:
+    """A number for some pairs of a sorted code and a language."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        """``rows`` has ``(code, lang, value)`` in the order of the codes, with languages as numbers."""
+        codes = rows.column(0).to_numpy().view(np.uint64)
+        starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+        self.codes, self.starts = codes[starts], np.append(starts, len(codes))
+        self.langs, self.values = rows.column(1).to_numpy(), rows.column(2).to_numpy()
+
+    def fill(self, table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """``table`` with what is known about each code of ``wanted``, a row for each and a column for each language."""
+        at = np.minimum(np.searchsorted(self.codes, wanted), len(self.codes) - 1)
+        rows = np.flatnonzero(self.codes[at] == wanted)
+        first, sizes = self.starts[at[rows]], self.starts[at[rows] + 1] - self.starts[at[rows]]
+        places = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+        table[np.repeat(rows, sizes), self.langs[places]] = self.values[places]
+        return table
+
+
 class LanguageModel:
-    """Kneser-Ney models of all languages over the same sorted n-gram codes."""
-
-    def __init__(self, langs: list[str], grams: np.ndarray, counts: np.ndarray) -> None:
-        """``counts`` has a row for each of the sorted ``grams`` and a column for each language."""
-        self.langs = langs
-        self.alphabet = len(np.unique(grams & np.uint64(0xFFFF))) + 1
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        keys, n = grams, counts.astype(np.float64)
-        for order in range(ORDER, 0, -1):
-            contexts, at = np.unique(keys >> np.uint64(_BITS), return_inverse=True)
-            once, twice = (n == 1).sum(0), (n == 2).sum(0)
-            discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)
-            total, kinds = np.zeros((len(contexts), len(langs))), np.zeros((len(contexts), len(langs)))
-            np.add.at(total, at, n)
-            np.add.at(kinds, at, n > 0)
-            share = np.maximum(n - discount, 0) / np.maximum(total[at], 1)
-            rest = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
-            self.levels.append((keys, share, contexts, rest))
-            # A lower order counts in how many contexts an n-gram was seen, not how often.
-            lower, at = np.unique(keys & np.uint64((1 << _BITS * (order - 1)) - 1), return_inverse=True)
-            seen = np.zeros((len(lower), len(langs)))
-            np.add.at(seen, at, n > 0)
-            keys, n = lower, seen
-        self.grams = grams
-        self.cost = -np.log(self.probability(grams)).astype(np.float32)
-        weight = counts / np.maximum(counts.sum(0), 1)
-        self.mean = (weight * self.cost).sum(0)
-        self.spread = np.sqrt((weight * (self.cost - self.mean) ** 2).sum(0))
+    """Kneser-Ney models of all languages, which hold every n-gram that was seen in training."""
+
+    def __init__(self, langs: list[str], levels: list[tuple[Sparse, Sparse]]) -> None:
+        """``levels`` has, from single characters up, each n-gram's own share and what each context leaves to the order below."""
+        self.langs, self.levels = langs, levels
+        self.grams = levels[-1][0].codes
+        self.alphabet = len(levels[0][0].codes) + 1
+        #: Nats per character in training, by language.
+        self.mean = self.spread = np.zeros(len(langs))
 
     def probability(self, grams: np.ndarray) -> np.ndarray:
         """Probability of each n-gram's last character after the others, by language."""
-        p = np.full((len(grams), len(self.langs)), 1 / self.alphabet)
-        for order, (keys, share, contexts, rest) in zip(range(1, ORDER + 1), reversed(self.levels)):
+        shape = len(grams), len(self.langs)
+        p = np.full(shape, 1 / self.alphabet)
+        for order, (share, rest) in enumerate(self.levels, 1):
             own = grams & np.uint64((1 << _BITS * order) - 1)
-            p *= _rows(contexts, rest, own >> np.uint64(_BITS), 1.0)
-            p += _rows(keys, share, own, 0.0)
+            p *= rest.fill(np.ones(shape), own >> np.uint64(_BITS))
+            p += share.fill(np.zeros(shape), own)
         return p
 
     def costs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Nats per character by text and language, and each text's number of characters."""
         chars, sizes = letters_of(texts)
-        grams = ngrams_of(chars)
-        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        cost = self.cost[at]
-        new = np.flatnonzero(self.grams[at] != grams)
-        if len(new):
-            cost[new] = -np.log(self.probability(grams[new]))
-        ends = np.cumsum(sizes)
-        return np.add.reduceat(cost, ends - sizes, dtype=np.float64) / sizes[:, None], sizes
-
-
-def _rows(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where((keys[at] == wanted)[:, None], values[at], missing)
+        grams, at = np.unique(ngrams_of(chars), return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+        by_lang = np.ascontiguousarray(-np.log(self.probability(grams)).T)
+        return np.stack([np.add.reduceat(cost[at], starts) for cost in by_lang], 1) / sizes[:, None], sizes
 
 
-def train_language_model(training: DataFrame, max_ngrams: int = 1_000_000) -> LanguageModel | None:
+def train_language_model(training: DataFrame) -> LanguageModel | None:
     """A model of every language in ``training``; None if there is no text to learn from.
 
-    All texts are counted.  ``max_ngrams`` bounds the model, not the input: beyond
-    it, the rarest n-grams of all languages together are left to the lower orders.
+    Every n-gram of every text counts and is kept, so a language's model doesn't
+    depend on how much text other languages have.  Spark does the sums; the model
+    takes about six bytes for each pair of language and n-gram, and sixteen for
+    each n-gram.
     """
-    rows = count_ngrams(training).orderBy(F.desc("n"), "lang", "gram").limit(max_ngrams).toPandas()
-    if rows.empty:
+    named = stored(count_ngrams(training), "ngrams")
+    langs = sorted(row.lang for row in named.select("lang").distinct().collect())
+    if not langs:
         return None
-    langs = sorted(rows["lang"].unique())
-    grams, at = np.unique(rows["gram"].to_numpy().view(np.uint64), return_inverse=True)
-    counts = np.zeros((len(grams), len(langs)))
-    counts[at, np.searchsorted(langs, rows["lang"])] = rows["n"]
-    return LanguageModel(langs, grams, counts)
+    number = (F.array_position(F.lit(langs), F.col("lang")) - 1).cast("smallint")
+    seen = counts = stored(named.select(number.alias("lang"), "gram", "n"), "ngrams")
+    levels = []
+    for order in range(ORDER, 0, -1):
+        levels.append(_level(counts))
+        if order > 1:
+            # A lower order counts in how many contexts an n-gram was seen, not how often.
+            lower = F.col("gram").bitwiseAND(F.lit((1 << _BITS * (order - 1)) - 1))
+            counts = stored(counts.groupBy("lang", lower.alias("gram")).agg(F.count("n").alias("n")), "ngrams")
+    model = LanguageModel(langs, levels[::-1])
+    model.mean, model.spread = _training_costs(seen, model)
+    return model
+
+
+def _level(counts: DataFrame) -> tuple[Sparse, Sparse]:
+    """Shares of the n-grams in ``(lang, gram, n)``, and what their contexts leave to the order below."""
+    few = counts.groupBy("lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
+    part = F.col("once") / F.greatest(F.col("once") + 2 * F.col("twice"), F.lit(1))
+    discount = few.select("lang", F.greatest(F.least(part, F.lit(0.9)), F.lit(0.1)).alias("discount"))
+    placed = counts.withColumn("context", F.shiftrightunsigned("gram", _BITS))
+    contexts = (placed.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.count("n").alias("kinds"))
+                      .join(F.broadcast(discount), "lang"))
+    share = (F.col("n") - F.col("discount")) / F.col("total")
+    rest = F.col("discount") * F.col("kinds") / F.col("total")
+
+    def sparse(rows: DataFrame, code: str, value: Column) -> Sparse:
+        # Codes are unsigned: those that Spark takes for negative are the largest.
+        return Sparse(rows.select(F.col(code).alias("code"), "lang", value.cast("float").alias("value"))
+                          .orderBy(F.col("code") < 0, "code", "lang").toArrow())
+
+    return sparse(placed.join(contexts, ["lang", "context"]), "gram", share), sparse(contexts, "context", rest)
+
+
+def _training_costs(counts: DataFrame, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation of the nats per character over all training texts, by language."""
+    shared = counts.sparkSession.sparkContext.broadcast(model)
+
+    def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lang, grams, n = (column.to_numpy() for column in batch.columns)
+            nats = -np.log(shared.value.probability(grams.view(np.uint64))[np.arange(len(lang)), lang])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(nats)], names=["lang", "n", "nats"])
+
+    sums = (counts.select("lang", "gram", "n").mapInArrow(cost, "lang short, n long, nats double").groupBy("lang")
+                  .agg(F.sum("n"), F.sum(F.col("n") * F.col("nats")), F.sum(F.col("n") * F.col("nats") ** 2)).orderBy("lang").collect())
+    n, total, squares = np.array([row[1:] for row in sums], np.float64).T
+    return total / n, np.sqrt(np.maximum(squares / n - (total / n) ** 2, 0))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None, tolerance: float = 1.0) -> DataFrame:

@@ -198,6 +198,16 @@ def test_language_models_tell_held_out_texts(spark, docs, empty):
     assert language_id.identify_language(docs, None).filter("language.lang != 'und'").count() == 0
 
 
+def test_a_rare_language_is_learned_beside_a_million_ngrams(spark):
+    # Made-up texts: random ideographs with over a million different n-grams, and one sentence in a language of its own.
+    many = "".join(map(chr, np.random.default_rng(5).integers(0x4E00, 0x9F00, 1_050_000)))
+    rows = [(1, many, "aa"), (2, "quick brown fox jumps", "zz")]
+    model = language_id.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.langs == ["aa", "zz"] and len(model.grams) > 1_000_000
+    found = language_id.identify_language(spark.createDataFrame([(3, "brown fox")], "doc_id long, text string"), model)
+    assert found.first().language.lang == "zz" and not found.first().language.rejected
+
+
 def test_quality_scores_on_held_out_documents(spark, docs, empty):
     rows = [(k, prose(k, 60) if k % 3 else " | ".join(prose(k, 60).upper().split()), int(k % 3 > 0)) for k in range(300)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
