@@ -3,7 +3,8 @@
 A gear hash rolls over each text and ends a chunk wherever its high bits are
 zero.  That depends only on the bytes just before, so an insertion moves the
 chunk borders around it and no others, and a passage shared by two texts
-falls into the same chunks.  Chunks are then compared by digest alone.
+soon falls into the same chunks.  Chunks are found again by their digests, and
+each match is then followed byte by byte to both sides, to where the texts part.
 """
 
 from __future__ import annotations
@@ -13,27 +14,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rimon.llm.hashing import byte_codes
-from rimon.llm.spans import version_of, without_spans
+from rimon.llm.spans import matched, packed_texts, unpacked, version_of, without_spans
 from rimon.llm.storage import stored
 
-_GEAR = byte_codes(11)
+_GEAR = byte_codes(11).astype(np.uint16)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The gear hash after each byte: twice the one before plus the byte's number.
+    """The 16-bit gear hash after each byte: twice the one before plus the byte's number.
 
-    A byte is shifted out after 64 steps, so the sum over the last 64 bytes is
-    built from sums over 1, 2, 4 … bytes.
+    A byte is shifted out after 16 steps, so two texts agree on borders from the
+    sixteenth byte that they share.  The sum over the last 16 bytes is built from
+    sums over 1, 2, 4 and 8 bytes.
     """
     hashes = _GEAR[data]
-    for k in range(6):
+    for k in range(4):
         width = 1 << k
-        shifted = hashes[:-width] << np.uint64(width)
+        shifted = hashes[:-width] << np.uint16(width)
         hashes = hashes.copy()
         hashes[width:] += shifted
     return hashes
@@ -49,7 +52,7 @@ def chunk_ends(text: bytes, least: int, bits: int, most: int) -> list[int]:
     if not len(data):
         return []
     starts_character = np.append((data[1:] & 0xC0) != 0x80, True)
-    quiet = gear_hashes(data) >> np.uint64(64 - bits) == 0
+    quiet = gear_hashes(data) >> np.uint16(16 - bits) == 0
     ends, at = [], 0
 
     def fill(to: int) -> int:
@@ -100,12 +103,79 @@ def document_chunks(docs: DataFrame, least: int, bits: int, most: int) -> DataFr
     return docs.select("doc_id", version_of().alias("version"), F.col("text").cast("binary")).mapInArrow(cut, schema)
 
 
+def _shared(a: np.ndarray, b: np.ndarray) -> int:
+    """How many bytes are equal before the first that differs."""
+    most, at, step = min(len(a), len(b)), 0, 64
+    while at < most:
+        end = min(at + step, most)
+        differ = a[at:end] != b[at:end]
+        if differ.any():
+            return at + int(differ.argmax())
+        at, step = end, 2 * step
+    return most
+
+
+def followed(text: bytes, source: bytes, places: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Ranges of ``text`` that ``source`` has too, around each match ``(start, source_start, size)``.
+
+    No range begins or ends within a character.
+    """
+    ours, theirs = np.frombuffer(text, np.uint8), np.frombuffer(source, np.uint8)
+    within = lambda at: at < len(text) and text[at] & 0xC0 == 0x80
+    found, done = [], {}
+    for start, other, size in sorted(places):
+        if start < done.get(start - other, 0):
+            continue
+        first = start - _shared(ours[:start][::-1], theirs[:other][::-1])
+        last = start + size + _shared(ours[start + size:], theirs[other + size:])
+        done[start - other] = last
+        while within(first):
+            first += 1
+        while within(last):
+            last -= 1
+        found.append((first, last))
+    return found
+
+
+def followed_matches(matches: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(doc_id, version, starts, ends)``: what each document shares with earlier places, from the first to the last equal byte.
+
+    ``matches`` has ``(doc_id, version, start, size, earliest)``.  Two texts meet once, whatever number of chunks they share.
+    """
+    texts = stored(packed_texts(docs).dropDuplicates(["doc_id", "version"]), "texts")
+    pairs = (matches.groupBy("doc_id", "version", F.col("earliest.doc_id").alias("source_id"), F.col("earliest.version").alias("source_version"))
+                    .agg(F.collect_list(F.struct("start", F.col("earliest.start").alias("other"), "size")).alias("places")))
+    ours = matched(pairs, texts.withColumnRenamed("packed", "ours"), "inner").withColumnsRenamed({"doc_id": "to_id", "version": "to_version"})
+    both = matched(ours.withColumnsRenamed({"source_id": "doc_id", "source_version": "version"}), texts, "inner")
+    ranges = T.ArrayType(T.IntegerType())
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("version", T.ShortType()),
+                           T.StructField("starts", ranges), T.StructField("ends", ranges)])
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacker = zstandard.ZstdDecompressor()
+        for batch in batches:
+            starts, ends = [], []
+            for places, text, source in zip(*batch.columns[2:]):
+                at = [(p["start"], p["other"], p["size"]) for p in places.as_py()]
+                found = followed(unpacked(text, unpacker), unpacked(source, unpacker), at)
+                starts.append([start for start, _ in found])
+                ends.append([end for _, end in found])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(starts, pa.list_(pa.int32())), pa.array(ends, pa.list_(pa.int32()))],
+                                             names=schema.names)
+
+    spans = both.select("to_id", "to_version", "places", "ours", "packed").mapInArrow(follow, schema)
+    return spans.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("starts")).alias("starts"),
+                                                  F.flatten(F.collect_list("ends")).alias("ends"))
+
+
 def remove_repeated_chunks(docs: DataFrame, least: int = 32, bits: int = 5, most: int = 256) -> DataFrame:
-    """Every document without the chunks that also occur earlier, as ``(doc_id, n_bytes, n_removed, n_spans, kept)``.
+    """Every document without the passages that also occur earlier, as ``(doc_id, n_bytes, n_removed, n_spans, kept)``.
+
+    A passage is found by any whole chunk in it, and removed as far as it is equal.
 
     Earlier means a smaller ``doc_id``, or the same document and a smaller start.
-    Chunks of fewer than ``least`` bytes, which only end a text, are never
-    removed.  The first place of each digest is found by a combined aggregation,
+    Chunks of fewer than ``least`` bytes, which only end a text, aren't looked
+    up.  The first place of each digest is found by a combined aggregation,
     so a passage in a third of all documents is one row of each task.
 
     Null and empty texts have no chunks.  Rows that repeat an id and its text
@@ -116,7 +186,5 @@ def remove_repeated_chunks(docs: DataFrame, least: int = 32, bits: int = 5, most
     place = F.struct("doc_id", "version", "start")
     repeated = (chunks.groupBy("digest").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
                       .filter(~F.col("earliest").eqNullSafe(F.col("latest"))).select("digest", "earliest"))
-    spans = (chunks.join(repeated, "digest").filter(~place.eqNullSafe(F.col("earliest")))
-                   .groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"),
-                                                     F.collect_list(F.col("start") + F.col("size")).alias("ends")))
-    return without_spans(docs, spans)
+    matches = chunks.join(repeated, "digest").filter(~place.eqNullSafe(F.col("earliest")))
+    return without_spans(docs, followed_matches(matches, docs))

@@ -146,6 +146,17 @@ def test_repeated_chunks_are_removed(docs, empty, texts):
     assert chunk_dedup.remove_repeated_chunks(empty).count() == 0
 
 
+def test_short_repeated_passages_are_removed_to_their_edges(spark):
+    # Made-up texts: each passage of 60 words stands once in each of two different surroundings.
+    letters = lambda seed, n: " ".join("".join(random.Random(f"{seed} {k}").choices("abcdefghijklmnoprstuvwy", k=5)) for k in range(n))
+    passages = {k: f"É{letters(k, 60)}É" for k in range(100)}
+    rows = [(k + 1000 * side, f"{letters(k + 1000 * side + 5000, 40)}<{side}{p}{side}>{letters(k + 1000 * side + 9000, 40)}")
+            for k, p in passages.items() for side in (0, 1)]
+    got = by_id(chunk_dedup.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")), "n_removed")
+    assert all(got[k] == (0,) and got[k + 1000][0] in (0, len(p.encode())) for k, p in passages.items())
+    assert sum(got[k + 1000][0] > 0 for k in passages) >= 90
+
+
 @pytest.mark.parametrize("text", [b"", b"a", b"a" * 1000, "é".encode() * 600, prose(8, 3000).encode()])
 def test_chunks_cover_the_text_and_resist_insertions(text):
     ends = chunk_dedup.chunk_ends(text, 32, 5, 256)
