@@ -31,8 +31,8 @@ SHINGLE = 5
 BANDS, ROWS = 30, 4
 SAMPLES = 512
 SKETCH_WORDS = 32
-#: How far below the threshold a sketch's estimate may be; four standard errors.
-SLACK = 0.08
+#: How far below the threshold a sketch's estimate may be; about six standard errors, as what passes is confirmed exactly.
+SLACK = 0.12
 #: Classes of one band that are compared in one go.
 BLOCK = 1000
 

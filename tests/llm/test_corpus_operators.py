@@ -191,6 +191,13 @@ def test_near_duplicates_against_all_pairs(spark, docs, empty, texts):
     assert near_duplicates.group_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_with_unlucky_sketches_are_linked(spark):
+    # Made-up words, chosen because the sketches differ in far more bits than usual; three of four shingles are shared.
+    words = [f"w431x{j}" for j in range(8)]
+    pair = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:7]))], "doc_id long, text string")
+    assert by_id(near_duplicates.group_near_duplicates(pair), "component_id") == {1: (1,), 2: (1,)}
+
+
 def test_language_models_tell_held_out_texts(spark, docs, empty):
     # Made-up languages that share an alphabet but not their words.
     words = {"en": "the of and river stone light morning", "xx": "ke lo nira tusu ekolo mipa ruto"}
