@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimon.llm import (chunk_dedup, decontamination, language_id, near_duplicates, packing, quality_model, quality_rules,
-                       repeated_text, secret_ledger)
+from rimon.llm import (chunk_dedup, decontamination, fingerprints, language_id, near_duplicates, packing, quality_model,
+                       quality_rules, repeated_text, secret_ledger)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +102,9 @@ def remove_repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     left = chunk_dedup.remove_repeated_chunks(table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
                        F.col("kept").cast("string").alias("text"))
+
+
+def group_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hexadecimal digits, and the group of close fingerprints that it belongs to."""
+    found = fingerprints.group_by_fingerprint(table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
