@@ -84,7 +84,7 @@ def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to, and whether it stands for it."""
-    return near_duplicates.group_near_duplicates(table(spark, data_dir, "documents"))
+    return near_duplicates.group_near_duplicates(table(spark, data_dir, "documents")).drop("version")
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
