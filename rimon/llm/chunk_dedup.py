@@ -4,7 +4,7 @@ A gear hash rolls over each text and ends a chunk wherever its high bits are
 zero.  That depends only on the bytes just before, so an insertion moves the
 chunk borders around it and no others, and a passage shared by two texts
 soon falls into the same chunks.  Chunks are found again by their digests, and
-each match is then followed byte by byte to both sides, to where the texts part.
+each run of matches is then followed byte by byte to both sides, to where the texts part.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,10 @@ from rimon.llm.hashing import byte_codes
 from rimon.llm.spans import matched, packed_texts, unpacked, version_of, without_spans
 from rimon.llm.storage import stored
 
+#: Bytes beside a run of matches that are compared.  After it the texts part within the next chunk.  Before
+#: it, chunks may take a while to fall into step.
+BEFORE, AFTER = 512, 260
+
 _GEAR = byte_codes(11).astype(np.uint16)
 
 
@@ -103,75 +107,68 @@ def document_chunks(docs: DataFrame, least: int, bits: int, most: int) -> DataFr
     return docs.select("doc_id", version_of().alias("version"), F.col("text").cast("binary")).mapInArrow(cut, schema)
 
 
-def _shared(a: np.ndarray, b: np.ndarray) -> int:
-    """How many bytes are equal before the first that differs."""
-    most, at, step = min(len(a), len(b)), 0, 64
-    while at < most:
-        end = min(at + step, most)
-        differ = a[at:end] != b[at:end]
-        if differ.any():
-            return at + int(differ.argmax())
-        at, step = end, 2 * step
-    return most
+def matched_runs(matches: DataFrame) -> DataFrame:
+    """Matches that follow each other in both texts, joined: ``(doc_id, version, start, end, source_id, source_version, source_start)``.
+
+    ``matches`` has ``(doc_id, version, start, size, earliest)``.
+    """
+    order = Window.partitionBy("doc_id", "version").orderBy("start")
+    end = F.col("start") + F.col("size")
+    source = F.struct("earliest.doc_id", "earliest.version", (F.col("earliest.start") - F.col("start")).alias("shift"))
+    follows = (F.lag("source").over(order) == F.col("source")) & (F.lag("end").over(order) == F.col("start"))
+    placed = matches.select("doc_id", "version", "start", end.alias("end"), source.alias("source"))
+    numbered = placed.withColumn("first", (~F.coalesce(follows, F.lit(False))).cast("int")).withColumn("run", F.sum("first").over(order))
+    runs = numbered.groupBy("doc_id", "version", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.first("source").alias("source"))
+    return runs.select("doc_id", "version", "start", "end", F.col("source.doc_id").alias("source_id"), F.col("source.version").alias("source_version"),
+                       (F.col("start") + F.col("source.shift")).alias("source_start"))
 
 
-def followed(text: bytes, source: bytes, places: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Ranges of ``text`` that ``source`` has too, around each match ``(start, source_start, size)``.
+def text_beside(runs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(source_id, source_version, source_start, length, before, after)``: what stands beside each run in its source.
 
-    No range begins or ends within a character.
-    """
-    ours, theirs = np.frombuffer(text, np.uint8), np.frombuffer(source, np.uint8)
-    within = lambda at: at < len(text) and text[at] & 0xC0 == 0x80
-    found, done = [], {}
-    for start, other, size in sorted(places):
-        if start < done.get(start - other, 0):
-            continue
-        first = start - _shared(ours[:start][::-1], theirs[:other][::-1])
-        last = start + size + _shared(ours[start + size:], theirs[other + size:])
-        done[start - other] = last
-        while within(first):
-            first += 1
-        while within(last):
-            last -= 1
-        found.append((first, last))
-    return found
-
-
-def followed_matches(matches: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(doc_id, version, starts, ends)``: what each document shares with earlier places, from the first to the last equal byte.
-
-    ``matches`` has ``(doc_id, version, start, size, earliest)``.  Two texts meet once, whatever number of chunks they share.
+    Each text comes once, whatever number of runs it is the source of, and a passage asked for by many runs is one request.
     """
-    texts = stored(packed_texts(docs).dropDuplicates(["doc_id", "version"]), "texts")
-    pairs = (matches.groupBy("doc_id", "version", F.col("earliest.doc_id").alias("source_id"), F.col("earliest.version").alias("source_version"))
-                    .agg(F.collect_list(F.struct("start", F.col("earliest.start").alias("other"), "size")).alias("places")))
-    ours = matched(pairs, texts.withColumnRenamed("packed", "ours"), "inner").withColumnsRenamed({"doc_id": "to_id", "version": "to_version"})
-    both = matched(ours.withColumnsRenamed({"source_id": "doc_id", "source_version": "version"}), texts, "inner")
-    ranges = T.ArrayType(T.IntegerType())
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("version", T.ShortType()),
-                           T.StructField("starts", ranges), T.StructField("ends", ranges)])
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    place = F.struct(F.col("source_start").alias("start"), "length")
+    asked = (runs.select("source_id", "source_version", "source_start", "length").distinct()
+                 .groupBy(F.col("source_id").alias("doc_id"), F.col("source_version").alias("version")).agg(F.collect_list(place).alias("places")))
+    schema = T.StructType([T.StructField("source_id", docs.schema["doc_id"].dataType), T.StructField("source_version", T.ShortType()),
+                           T.StructField("source_start", T.IntegerType()), T.StructField("length", T.IntegerType()),
+                           T.StructField("before", T.BinaryType()), T.StructField("after", T.BinaryType())])
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
-            starts, ends = [], []
-            for places, text, source in zip(*batch.columns[2:]):
-                at = [(p["start"], p["other"], p["size"]) for p in places.as_py()]
-                found = followed(unpacked(text, unpacker), unpacked(source, unpacker), at)
-                starts.append([start for start, _ in found])
-                ends.append([end for _, end in found])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(starts, pa.list_(pa.int32())), pa.array(ends, pa.list_(pa.int32()))],
-                                             names=schema.names)
+            for row in range(batch.num_rows):
+                text = unpacked(batch.column(3)[row], unpacker)
+                places = batch.column(2)[row].values
+                starts, lengths = (places.field(k).to_numpy() for k in range(2))
+                owner = pa.array(np.full(len(places), row))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(owner), batch.column(1).take(owner), *map(pa.array, (starts, lengths)),
+                     pa.array([text[max(0, at - BEFORE):at] for at in starts.tolist()], pa.binary()),
+                     pa.array([text[at:at + AFTER] for at in (starts + lengths).tolist()], pa.binary())], names=schema.names)
+
+    found = matched(asked, packed_texts(docs), "inner").select("doc_id", "version", "places", "packed").mapInArrow(look, schema)
+    # Repeated rows of a source say the same again.
+    return found.dropDuplicates(schema.names[:4])
+
 
-    spans = both.select("to_id", "to_version", "places", "ours", "packed").mapInArrow(follow, schema)
-    return spans.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("starts")).alias("starts"),
-                                                  F.flatten(F.collect_list("ends")).alias("ends"))
+def repeated_ranges(matches: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(doc_id, version, starts, ends, before, after)``: ranges of each document that stand earlier too, and the earlier text beside them."""
+    runs = stored(matched_runs(matches).withColumn("length", F.col("end") - F.col("start")), "runs")
+    there = text_beside(runs, docs).withColumnsRenamed({"source_id": "_id", "source_version": "_version", "source_start": "_start", "length": "_length"})
+    same = (F.col("source_id").eqNullSafe(F.col("_id")) & (F.col("source_version") == F.col("_version"))
+            & (F.col("source_start") == F.col("_start")) & (F.col("length") == F.col("_length")))
+    places = runs.join(there, same).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end", "before", "after")).alias("places"))
+    return places.select("doc_id", "version", *(F.col(f"places.{old}").alias(new) for old, new in
+                                                (("start", "starts"), ("end", "ends"), ("before", "before"), ("after", "after"))))
 
 
 def remove_repeated_chunks(docs: DataFrame, least: int = 32, bits: int = 5, most: int = 256) -> DataFrame:
     """Every document without the passages that also occur earlier, as ``(doc_id, n_bytes, n_removed, n_spans, kept)``.
 
-    A passage is found by any whole chunk in it, and removed as far as it is equal.
+    A passage is found by any whole chunk in it, and removed as far as it is equal, but for
+    what lies over 512 bytes before the first chunk that falls into step.
 
     Earlier means a smaller ``doc_id``, or the same document and a smaller start.
     Chunks of fewer than ``least`` bytes, which only end a text, aren't looked
@@ -187,4 +184,4 @@ def remove_repeated_chunks(docs: DataFrame, least: int = 32, bits: int = 5, most
     repeated = (chunks.groupBy("digest").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
                       .filter(~F.col("earliest").eqNullSafe(F.col("latest"))).select("digest", "earliest"))
     matches = chunks.join(repeated, "digest").filter(~place.eqNullSafe(F.col("earliest")))
-    return without_spans(docs, followed_matches(matches, docs))
+    return without_spans(docs, repeated_ranges(matches, docs))

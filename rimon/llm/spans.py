@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import pyarrow as pa
 import zstandard
@@ -53,12 +54,25 @@ def matched(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(other, on, how).drop("_doc_id", "_version")
 
 
+def extended(text: bytes, start: int, end: int, before: bytes, after: bytes) -> tuple[int, int]:
+    """The range as far as ``text`` goes on like ``before`` and ``after`` beside it, in whole characters."""
+    own = text[max(0, start - len(before)):start]
+    first = start - len(commonprefix([own[::-1], before[::-1]]))
+    last = end + len(commonprefix([text[end:end + len(after)], after]))
+    while first < len(text) and text[first] & 0xC0 == 0x80:
+        first += 1
+    while last < len(text) and text[last] & 0xC0 == 0x80:
+        last -= 1
+    return first, last
+
+
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every row of ``docs``.
 
     ``spans`` has ``(doc_id, version, starts, ends)``, at most one row for each
-    document, with byte ranges in any order that may overlap.  ``kept`` holds
-    the bytes that are left.
+    document, with byte ranges in any order that may overlap.  If it also has ``before``
+    and ``after``, each range goes on as far as the text agrees with them.  ``kept``
+    holds the bytes that are left.
     """
     schema = T.StructType([docs.schema["doc_id"], T.StructField("n_bytes", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
@@ -68,9 +82,12 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
             rows = []
-            for packed, starts, ends in zip(*batch.columns[1:]):
+            for packed, *places in zip(*batch.columns[1:]):
                 text, kept, at = unpacked(packed, unpacker), [], 0
-                ranges = merged(starts.as_py() or [], ends.as_py() or [])
+                starts, ends, *beside = (x.as_py() or [] for x in places)
+                if beside:
+                    starts, ends = zip(*(extended(text, *place) for place in zip(starts, ends, *beside))) if starts else ([], [])
+                ranges = merged(starts, ends)
                 for start, end in ranges:
                     kept.append(text[at:start])
                     at = end
@@ -80,4 +97,5 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=schema.names)
 
-    return matched(packed_texts(docs), spans, "left").select("doc_id", "packed", "starts", "ends").mapInArrow(cut, schema)
+    columns = [name for name in ("starts", "ends", "before", "after") if name in spans.columns]
+    return matched(packed_texts(docs), spans, "left").select("doc_id", "packed", *columns).mapInArrow(cut, schema)
