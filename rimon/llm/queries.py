@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rimon.llm import (chunk_dedup, decontamination, fingerprints, language_id, near_duplicates, packing, quality_model,
                        quality_rules, repeated_text, secret_ledger)
+from rimon.session import fresh_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,10 +66,13 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.size(hits) > 0).alias("contaminated"))
 
 
-def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in each document: counts by kind and all places as ``kind:start:end``."""
+def find_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in each document: counts by kind and all places as ``kind:start:end``.
+
+    ``ledger`` is a shared folder that tells later runs which texts were scanned; without it, this run starts a new one.
+    """
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    located = secret_ledger.locate_findings(docs, secret_ledger.scan_new_blobs(docs))
+    located = secret_ledger.locate_findings(docs, secret_ledger.update_ledger(docs, ledger or fresh_dir(spark, "secret-ledger")))
     base = F.filter("findings", lambda f: f["kind"].isin("assign", "access", "hex"))
     joined = lambda found: F.array_join(F.transform(found, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
     count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")

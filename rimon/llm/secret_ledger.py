@@ -9,11 +9,14 @@ the blob.  All of it is built-in Spark functions.
 from __future__ import annotations
 
 import hashlib
+import os
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimon.sources.sinks import child_dirs, is_complete, new_version
+
 
 class Rule(NamedTuple):
     """A kind of secret: its pattern and, if a group must be long enough, that group and length."""
@@ -89,6 +92,24 @@ def scan_new_blobs(versions: DataFrame, ledger: DataFrame | None = None,
     return blobs.select("blob_id", F.lit(version).alias("rules_version"), found.alias("findings"))
 
 
+def read_ledger(spark: SparkSession, folder: str) -> DataFrame | None:
+    """All finished entries of the ledger below ``folder``; None if there are none."""
+    entries = [os.path.join(folder, name) for name in child_dirs(spark, folder)]
+    finished = [entry for entry in entries if is_complete(spark, entry)]
+    return spark.read.schema(f"blob_id binary, rules_version string, findings {FINDINGS}").parquet(*finished) if finished else None
+
+
+def update_ledger(versions: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Scan what the ledger below ``folder`` lacks, add it there and return the whole ledger.
+
+    Each run adds one entry, and one that was stopped counts for nothing.  Runs on the same
+    ledger must follow each other.
+    """
+    spark = versions.sparkSession
+    scan_new_blobs(versions, read_ledger(spark, folder), rules).write.parquet(new_version(folder))
+    return read_ledger(spark, folder)
+
+
 def locate_findings(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The columns of ``versions`` and ``findings``, an empty array where the ledger has none.
 

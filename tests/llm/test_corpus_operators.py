@@ -122,6 +122,18 @@ def test_secret_ledger_scans_each_blob_once(docs, empty, texts):
     assert secret_ledger.locate_findings(empty, ledger).count() == 0
 
 
+def test_a_stored_ledger_spares_scanned_texts(spark, docs, texts, tmp_path, monkeypatch):
+    folder = str(tmp_path / "ledger")
+    first = secret_ledger.update_ledger(docs.filter("doc_id < 13"), folder)
+    assert first.count() == len({t or "" for i, t in texts.items() if i is not None and i < 13})
+    scanned, scan = [], secret_ledger.scan_new_blobs
+    monkeypatch.setattr(secret_ledger, "scan_new_blobs", lambda *a: scanned.append(scan(*a).cache()) or scanned[-1])
+    ledger = secret_ledger.update_ledger(docs, folder)
+    assert scanned[0].count() == 4 and ledger.count() == len({t or "" for t in texts.values()})
+    # The text of only a and b counts as hexadecimal digits.
+    assert set(by_id(secret_ledger.locate_findings(docs, ledger).filter("size(findings) > 0"), "doc_id")) == {10, 13}
+
+
 def test_repeated_text_is_removed_exactly(docs, empty, texts):
     got = by_id(repeated_text.remove_repeated_text(docs), "n_bytes", "n_removed", "n_spans", "kept")
     seen: set[bytes] = set()
