@@ -22,9 +22,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimon.plans import dashboard, endpoints, history, lake, publications, registry, taxonomy, warehouse
+from rimon.plans import dashboard, endpoints, history, lake, monitoring, publications, registry, taxonomy, warehouse
 
-MODULES = (registry, history, endpoints, warehouse, dashboard, publications, taxonomy, lake)
+MODULES = (registry, history, endpoints, warehouse, dashboard, publications, taxonomy, lake, monitoring)
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimon.functions.oai import FORMAT_ALIASES, FORMAT_NAMES, format_flags, parse_formats, prefix_list
 from rimon.functions.text import is_blank, is_indexed, source_classes, strip_text
 from rimon.functions.urls import clean_endpoint, endpoint_candidates, request_url
 from rimon.operators.graph import source_types
-from rimon.operators.tables import keep_first, stack
+from rimon.operators.tables import keep_first, keep_last, stack
 
 FLAG_COLUMNS = tuple(FORMAT_ALIASES)
 AUDIT_COLUMNS = ("org_id", "ds_id", "endpoint", "oai_status", "oai_error", "metadata_prefixes_detected",
@@ -62,19 +62,38 @@ def parse_oai_replies(responses: DataFrame) -> DataFrame:
     return parsed.select("request_url", F.col("p.prefixes").alias("prefixes"), F.col("p.error").alias("error"))
 
 
+def reply_failure(parse_error: Column | str) -> Column:
+    """Why a captured reply with ``status``, ``transport_error`` and ``has_body`` is no list of formats; NULL if it is one."""
+    return (F.when(F.col("transport_error").isNotNull(), F.col("transport_error"))
+             .when(F.col("status") >= 400, F.concat(F.lit("HTTP "), F.col("status").cast("string")))
+             .when(~F.coalesce("has_body", F.lit(False)), F.lit("no response"))
+             .otherwise(parse_error if isinstance(parse_error, Column) else F.col(parse_error)))
+
+
+def endpoint_outcome_changes(probes: DataFrame) -> DataFrame:
+    """Request URLs that broke or recovered since the run before in which they were probed.
+
+    Of several attempts in a run the last counts.  ``message`` is the failure of the
+    run that failed.  A URL that fails in another way than before hasn't changed.
+    """
+    last = keep_last(probes.select("request_url", "run_date", "fetched_at", "status", "transport_error", "body"),
+                     ["request_url", "run_date"], "fetched_at")
+    parsed = last.select("*", F.col("body").isNotNull().alias("has_body"), parse_formats("body").alias("parsed"))
+    judged = parsed.select("request_url", "run_date", reply_failure("parsed.error").alias("failure"))
+    order = Window.partitionBy("request_url").orderBy("run_date")
+    beside = judged.select("*", F.lag("run_date").over(order).alias("prev_run_date"), F.lag("failure").over(order).alias("before"))
+    broke = F.col("failure").isNotNull()
+    return (beside.filter(F.col("prev_run_date").isNotNull() & (broke != F.col("before").isNotNull()))
+                  .select("request_url", "run_date", "prev_run_date", F.when(broke, "broke").otherwise("recovered").alias("change"),
+                          F.coalesce("failure", "before").alias("message")))
+
+
 def candidate_outcomes(requests: DataFrame, responses: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per (endpoint, candidate): success flag, prefixes and the failure message."""
-    resp = responses.select("request_url", "status", "transport_error", F.lit(True).alias("_replied"))
+    resp = responses.select("request_url", "status", "transport_error", F.col("body").isNotNull().alias("has_body"))
     j = (requests.join(resp, "request_url", "left").join(parsed, "request_url", "left"))
-    message = (F.when(F.col("transport_error").isNotNull(), F.col("transport_error"))
-                .when(F.col("status") >= 400, F.concat(F.lit("HTTP "), F.col("status").cast("string")))
-                .when(F.col("_replied").isNull(), F.lit("no response"))
-                .otherwise(F.coalesce("error", F.lit("no response"))))
-    success = (F.col("transport_error").isNull() & F.coalesce(F.col("status") < 400, F.lit(True))
-               & F.col("_replied").isNotNull() & F.col("prefixes").isNotNull())
-    return j.select("endpoint", "position", "candidate", "status", "prefixes",
-                    F.coalesce(success, F.lit(False)).alias("success"),
-                    F.when(~F.coalesce(success, F.lit(False)), message).alias("message"))
+    message = reply_failure("error")
+    return j.select("endpoint", "position", "candidate", "status", "prefixes", message.isNull().alias("success"), message.alias("message"))
 
 
 def endpoint_results(requests: DataFrame, responses: DataFrame, parsed: DataFrame) -> DataFrame:

@@ -4,50 +4,52 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimon.functions.text import strip_text, to_iso_date
 from rimon.operators.registry import dedupe_by_id
 
-# Shape of one stored listing reply of a graph search for an organisation's data sources.
-SOURCE_PAGE_SCHEMA = (
-    "results array<struct<id:string, officialName:string, englishName:string, "
-    "type:struct<value:string>, websiteUrl:string, openaireCompatibility:string, "
-    "lastIndexedDate:string, lastIndexDate:string, dateOfValidation:string>>, "
-    "_corrupt_record string"
-)
+# A stored listing reply of a graph search for an organisation's data sources, with a mark that is read only
+# if nothing else follows the reply.
+PAGE_SCHEMA = "array<struct<results:string, whole:boolean>>"
+# Every field is read as text, so an element of another shape costs no more than that field.
+SOURCE_SCHEMA = ("id string, officialName string, englishName string, type string, websiteUrl string, "
+                 "openaireCompatibility string, lastIndexedDate string, lastIndexDate string, dateOfValidation string")
+DRIFT_COLUMNS = ("ds_name", "ds_type", "compatibility")
 LINK_COLUMNS = ("org_id", "ds_id", "ds_name", "ds_type", "website_url", "compatibility",
                 "last_indexed_date", "validation_date")
 
 
 def parse_source_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their parsed body (``doc``) and a ``parse_failed`` flag."""
-    doc = F.from_json("body", SOURCE_PAGE_SCHEMA, {"mode": "PERMISSIVE",
-                                                   "columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = pages.select("org_id", "page", "fetched_at", doc.alias("doc"))
-    return parsed.withColumn(
-        "parse_failed", F.col("doc").isNull() | F.col("doc._corrupt_record").isNotNull())
+    """Pages with the JSON texts of their ``results`` and a ``parse_failed`` flag.
 
+    A body fails unless all of it is one JSON object.  One without a list of results parses and lists nothing.
+    """
+    doc = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"whole":true}]')), PAGE_SCHEMA, {"allowSingleQuotes": "false"})
+    parsed = pages.withColumn("doc", doc)
+    whole = F.coalesce((F.size("doc") == 2) & F.col("doc")[0].isNotNull() & F.get("doc", F.lit(1))["whole"], F.lit(False))
+    return parsed.select(*pages.columns, F.from_json(F.get("doc", F.lit(0))["results"], "array<string>").alias("results"),
+                         (~whole).alias("parse_failed"))
 
-def link_sources(pages: DataFrame) -> DataFrame:
-    """One row per (organisation, data source) from stored listing pages.
 
-    Every ``results`` element with a non-blank id gives a row for the page's
-    organisation.  Name is the official name, else the English one; the index
-    date falls back from ``lastIndexedDate`` to ``lastIndexDate``.  A pair seen
-    in several fetches keeps the latest fetch, then the lowest page, then the
-    first element; the choice is an aggregation, combined map-side.
+def listed_sources(parsed: DataFrame, keys: tuple[str, ...] = ("org_id",)) -> DataFrame:
+    """One row per ``keys`` and data source from parsed pages.
+
+    Every ``results`` element with a non-blank id gives a row.  Name is the
+    official name, else the English one; the index date falls back from
+    ``lastIndexedDate`` to ``lastIndexDate``.  A source seen in several fetches keeps
+    the latest fetch, then the lowest page, then the first element; the choice is an
+    aggregation, combined map-side.
     """
-    parsed = parse_source_pages(pages).filter(~F.col("parse_failed"))
-    items = parsed.select("org_id", "page", "fetched_at",
-                          F.posexplode("doc.results").alias("pos", "r"))
+    items = (parsed.filter(~F.col("parse_failed")).select(*keys, "page", "fetched_at", F.posexplode("results").alias("pos", "r"))
+                   .withColumn("r", F.from_json("r", SOURCE_SCHEMA)))
     rows = items.select(
-        "org_id", "page", "fetched_at", "pos",
+        *keys, "page", "fetched_at", "pos",
         strip_text("r.id").alias("ds_id"),
         F.coalesce(F.when(F.col("r.officialName") != "", F.col("r.officialName")),
                    F.when(F.col("r.englishName") != "", F.col("r.englishName"))).alias("ds_name"),
-        F.col("r.type.value").alias("ds_type"),
+        F.get_json_object("r.type", "$.value").alias("ds_type"),
         F.col("r.websiteUrl").alias("website_url"),
         F.col("r.openaireCompatibility").alias("compatibility"),
         to_iso_date(F.coalesce(F.when(F.col("r.lastIndexedDate") != "", F.col("r.lastIndexedDate")),
@@ -56,8 +58,45 @@ def link_sources(pages: DataFrame) -> DataFrame:
     ).filter(F.col("ds_id") != "")
     payload = F.struct(*[F.col(c) for c in LINK_COLUMNS[2:]])
     order = F.struct(F.col("fetched_at"), -F.col("page"), -F.col("pos"))
-    best = rows.groupBy("org_id", "ds_id").agg(F.max_by(payload, order).alias("v"))
-    return best.select("org_id", "ds_id", *[F.col("v")[c].alias(c) for c in LINK_COLUMNS[2:]])
+    best = rows.groupBy(*keys, "ds_id").agg(F.max_by(payload, order).alias("v"))
+    return best.select(*keys, "ds_id", *[F.col("v")[c].alias(c) for c in LINK_COLUMNS[2:]])
+
+
+def link_sources(pages: DataFrame) -> DataFrame:
+    """One row per (organisation, data source) from stored listing pages."""
+    return listed_sources(parse_source_pages(pages))
+
+
+def listing_drift(log: DataFrame) -> DataFrame:
+    """What changed in each organisation's listing from one crawl to the next that can be read.
+
+    ``log`` has the columns of stored pages and ``run_date``.  A crawl without a readable page of an
+    organisation says nothing about it, while an empty listing says that it has no sources.  A
+    source that appeared or vanished gives one row, and one that stayed a row for each of its name, type
+    and compatibility that differs.
+    """
+    parsed = parse_source_pages(log)
+    keys = ("org_id", "run_date")
+    # One row per organisation and crawl, so the window never holds more than an organisation's crawls.
+    order = Window.partitionBy("org_id").orderBy("run_date")
+    crawls = (parsed.filter(~F.col("parse_failed")).select(*keys).distinct()
+                    .select(*keys, F.lag("run_date").over(order).alias("prev_run_date"), F.lead("run_date").over(order).alias("next_run_date")))
+    sources = listed_sources(parsed, keys).join(crawls, list(keys))
+    # A source stands in the comparison that its crawl ends and in the one that it begins.
+    listed = F.struct(*DRIFT_COLUMNS)
+    ends = sources.select("org_id", "ds_id", "run_date", "prev_run_date", listed.alias("new"), F.lit(None).alias("old"))
+    begins = sources.select("org_id", "ds_id", F.col("next_run_date").alias("run_date"), F.col("run_date").alias("prev_run_date"),
+                            F.lit(None).alias("new"), listed.alias("old"))
+    both = (ends.union(begins).filter("run_date is not null and prev_run_date is not null")
+                .groupBy("org_id", "ds_id", "run_date", "prev_run_date").agg(F.max("new").alias("new"), F.max("old").alias("old")))
+    change = lambda name, old, new: F.struct(F.lit(name).alias("change"), old.cast("string").alias("old_value"), new.cast("string").alias("new_value"))
+    null = F.lit(None)
+    differing = F.filter(F.array(*(change(c, F.col("old")[c], F.col("new")[c]) for c in DRIFT_COLUMNS)),
+                         lambda c: ~c["old_value"].eqNullSafe(c["new_value"]))
+    changes = (F.when(F.col("old").isNull(), F.array(change("appeared", null, null)))
+                .when(F.col("new").isNull(), F.array(change("vanished", null, null))).otherwise(differing))
+    return both.select("org_id", "ds_id", "run_date", "prev_run_date", F.inline(changes)).select(
+        "org_id", "ds_id", "run_date", "change", "prev_run_date", "old_value", "new_value")
 
 
 def count_failed_pages(pages: DataFrame) -> DataFrame:
@@ -86,8 +125,6 @@ def shared_sources(links: DataFrame, products: DataFrame) -> DataFrame:
 
 
 
-
-
 def source_freshness(links: DataFrame, as_of: dt.date, stale_after_days: int = 30) -> DataFrame:
     """Per linked source: its latest index date in the listings and the days since, as of ``as_of``.
 

@@ -96,6 +96,12 @@ def backfill_dates(snapshot: DataFrame, as_of: dt.date, column: str = "snapshot_
     return snapshot.withColumn(column, F.coalesce(F.col(column), F.lit(as_of).cast("date")))
 
 
+def undated_rows(log: DataFrame, as_of: dt.date) -> DataFrame:
+    """Log rows without any date, as if logged on ``as_of``: one for each source, the one with the smallest ``seq``."""
+    blank = F.coalesce(strip_text("date_retrieved") == "", F.lit(True))
+    return collapse_history(backfill_dates(type_history(log).filter(blank), as_of)).select(*HISTORY_COLUMNS)
+
+
 def append_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     """History plus the batch rows of dates not yet recorded.
 

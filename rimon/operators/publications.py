@@ -336,3 +336,29 @@ def sample_products(products: DataFrame, fraction: float = 0.01, seed: int = 42)
     picked = products.filter(bucket < F.lit(int(fraction * (1 << 30))))
     return picked.select("product_id", product_type_key("product_type").alias("product_type"), "main_title",
                          "publication_date", "indexed_at").distinct()
+
+
+SIDES = ("both", "affiliated_only", "deposited_only")
+
+
+def product_sides(org_ids: DataFrame, links: DataFrame, products: DataFrame) -> DataFrame:
+    """``(org_id, product_id, side)``: each product of each organisation once.
+
+    A product is affiliated if it names the organisation, and deposited if it was collected
+    from a source that ``links`` lists for it.  ``org_ids`` holds each organisation once.
+    """
+    each = lambda ids, name: products.select("product_id", F.explode(F.array_distinct(ids)).alias(name))
+    pairs = lambda df, affiliated: df.select("org_id", "product_id", F.lit(affiliated).alias("affiliated"))
+    own = links.select("org_id", "ds_id").distinct().join(org_ids, "org_id", "left_semi")
+    named = pairs(each("org_ids", "org_id").join(org_ids, "org_id", "left_semi"), True)
+    collected = pairs(each("source_ids", "ds_id").join(own, "ds_id"), False)
+    # Keyed by both ids, an organisation or source with a large share of all products is spread out.
+    found = named.union(collected).groupBy("org_id", "product_id").agg(F.max("affiliated").alias("affiliated"), F.min("affiliated").alias("alone"))
+    both, affiliated, deposited = SIDES
+    return found.select("org_id", "product_id", F.when(~F.col("affiliated"), deposited).when(F.col("alone"), affiliated).otherwise(both).alias("side"))
+
+
+def count_product_sides(org_ids: DataFrame, sides: DataFrame) -> DataFrame:
+    """How many products of each organisation are on both sides or on one only; 0 without any."""
+    counts = sides.groupBy("org_id").agg(*(F.count_if(F.col("side") == side).alias(f"n_{side}") for side in SIDES))
+    return org_ids.join(counts, "org_id", "left").select("org_id", *(F.coalesce(f"n_{side}", F.lit(0)).cast("bigint").alias(f"n_{side}") for side in SIDES))

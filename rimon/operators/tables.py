@@ -10,6 +10,7 @@ an outer join.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,28 +117,28 @@ def filter_equals(df: DataFrame, choices: Mapping[str, object]) -> DataFrame:
     return df
 
 
-def filter_in(df: DataFrame, choices: Mapping[str, Sequence[object] | None]) -> DataFrame:
+def passes_choices(choices: Mapping[str, Sequence[object] | None]) -> Column:
     """OR within a facet, AND across facets; an empty or absent list imposes nothing.
 
     A NULL value passes only when ``None`` is one of the listed values.
     """
+    passes = F.lit(True)
     for col, values in choices.items():
-        if not values:
-            continue
-        real = [v for v in values if v is not None]
-        cond = F.col(col).isin(real) if real else F.lit(False)
-        if len(real) != len(values):
-            cond = cond | F.col(col).isNull()
-        df = df.filter(F.coalesce(cond, F.lit(False)))
-    return df
+        if values:
+            real = [v for v in values if v is not None]
+            wanted = F.coalesce(F.col(col).isin(real), F.lit(False)) if real else F.lit(False)
+            passes = passes & (wanted | F.col(col).isNull() if len(real) != len(values) else wanted)
+    return passes
 
 
-def filter_all_flags(df: DataFrame, flags: Sequence[str]) -> DataFrame:
-    """Rows where every listed boolean flag is true; a NULL flag counts as false.  No flags, no filter."""
-    cond = F.lit(True)
-    for flag in flags:
-        cond = cond & F.coalesce(F.col(flag), F.lit(False))
-    return df.filter(cond)
+def filter_in(df: DataFrame, choices: Mapping[str, Sequence[object] | None]) -> DataFrame:
+    """The rows that pass :func:`passes_choices`."""
+    return df.filter(passes_choices(choices))
+
+
+def has_all_flags(flags: Sequence[str]) -> Column:
+    """Every listed boolean flag is true; a NULL flag counts as false.  No flags impose nothing."""
+    return reduce(lambda so_far, flag: so_far & F.coalesce(F.col(flag), F.lit(False)), flags, F.lit(True))
 
 
 def join_new_columns(base: DataFrame, other: DataFrame, key: str, order_by: str | Sequence[str]) -> DataFrame:

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rimon.functions.oai import FORMAT_ALIASES
 from rimon.operators.history import COUNT_COLUMNS
-from rimon.operators.tables import drop_blank_keys, keep_first
+from rimon.operators.tables import conform, drop_blank_keys, keep_first
 from rimon.sources.sinks import assert_unique
 
 FLAGS_BUT_DC = tuple(c for c in FORMAT_ALIASES if c != "detected_support_oai_dc")
@@ -70,3 +71,18 @@ def refresh_table(df: DataFrame, database: str, table: str, keys: Sequence[str]
     out = df.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields])
     assert_unique(out, keys)
     out.write.insertInto(f"{database}.{table}", overwrite=True)
+
+
+def warehouse_rows(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with the columns of a warehouse table; raises if one is missing."""
+    columns = {field.name: field.dataType for field in StructType.fromDDL(WAREHOUSE_TABLES[table][0])}
+    return conform(df, columns, required=columns)
+
+
+def monitored_snapshot(snapshot: DataFrame, datasources: DataFrame, orgs: DataFrame, endpoint_metrics: DataFrame) -> DataFrame:
+    """Every snapshot row's total with its source's name, organisation and endpoint status, NULL where a table lacks them."""
+    sources = datasources.select("ds_id", F.col("name").alias("source_name"), "org_id")
+    return (snapshot.join(sources, "ds_id", "left")
+                    .join(orgs.select("org_id", F.col("name").alias("org_name")), "org_id", "left")
+                    .join(endpoint_metrics.select("ds_id", "oai_status"), "ds_id", "left")
+                    .select("ds_id", "snapshot_date", "totals", "source_name", "org_id", "org_name", "oai_status"))

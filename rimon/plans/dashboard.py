@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rimon.operators import overview as ov
 from rimon.plans.stages import Stages
+from rimon.session import fresh_dir
+from rimon.sources.sinks import materialize
 
 
 #: The wanted values of each facet, as :func:`rimon.operators.tables.filter_in` takes them.
@@ -61,3 +64,19 @@ def category_counts(spark: SparkSession, data_dir: str, selection: Selection = N
 
 def public_view(spark: SparkSession, data_dir: str, selection: Selection = None) -> DataFrame:
     return ov.public_view(_selected(spark, data_dir, selection))
+
+
+#: Everything, and the sources that an aggregator can harvest in its own format.
+DEFAULT_SELECTIONS = (ov.Selection(), ov.Selection(ov.DEFAULT_SELECTION, ("oai_openaire",)))
+
+
+def dashboard_report(spark: SparkSession, data_dir: str, selections: Sequence[ov.Selection] = DEFAULT_SELECTIONS,
+                     out_dir: str | None = None) -> DataFrame:
+    """Every figure of the dashboard for each selection, from one pass over the base table.
+
+    Each selection's public listing is written below ``out_dir`` (by default a new shared work folder).
+    """
+    root = out_dir or fresh_dir(spark, "dashboard_report")
+    selected = materialize(spark, lambda: ov.selected_rows(_overview(spark, data_dir), selections), os.path.join(root, "rows"))
+    materialize(spark, lambda: ov.public_view(selected, "selection"), os.path.join(root, "listings"))
+    return ov.dashboard_report(selected, len(selections))

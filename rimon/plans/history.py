@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimon.operators import graph, history as hist
+from rimon.operators import graph, history as hist, publications
+from rimon.operators.tables import drop_blank_keys
 from rimon.plans.sql_common import (CLEANED_CTE, ENRICHED_CTE, HISTORY_CTE, LINKS_CTE, PRODUCTS_DEDUP_CTE,
                                     RESOLVED_CTE, snapshot_cte, with_ctes)
 from rimon.plans.stages import Stages
+from rimon.session import fresh_dir
+from rimon.sources.sinks import materialize
 
 
 def link_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +18,24 @@ def link_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return Stages(spark, data_dir).links
 
 
+def listing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources that appeared, vanished or changed in an organisation's listing between crawls."""
+    return graph.listing_drift(Stages(spark, data_dir).t.listing_log)
+
+
+def reconcile_org_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per organisation, products that name it and products in its own sources, and how far they agree.
+
+    The products themselves, with the side that they are on, are written below ``out_dir`` (by default a
+    new shared work folder), so that missing affiliations and missing deposits can be followed up.
+    """
+    s = Stages(spark, data_dir)
+    org_ids = drop_blank_keys(s.resolved.select("org_id"), "org_id").distinct()
+    sides = materialize(spark, lambda: publications.product_sides(org_ids, s.links, s.t.products),
+                        out_dir or fresh_dir(spark, "product_sides"))
+    return publications.count_product_sides(org_ids, sides)
+
+
 def shared_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sources shared by organisations, and orphan sources."""
     s = Stages(spark, data_dir)

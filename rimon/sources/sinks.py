@@ -46,6 +46,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, SUCCESS_MARKER))
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Write the success marker of a folder that several writes have filled."""
+    fs, marker = _fs(spark, os.path.join(path, SUCCESS_MARKER))
+    fs.create(marker, True).close()
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly below ``path`` (empty when it does not exist)."""
     if not path_exists(spark, path):
@@ -143,8 +149,7 @@ def write_json_lines(df: DataFrame, column: str, path: str, context: dict | None
         ctx = spark.createDataFrame([(json.dumps({"@context": context}, ensure_ascii=False),)], "value string")
         ctx.coalesce(1).write.mode("errorifexists").text(os.path.join(target, "context"))
     # The version is complete once both parts are written.
-    fs, marker = _fs(df.sparkSession, os.path.join(target, SUCCESS_MARKER))
-    fs.create(marker, False).close()
+    mark_complete(df.sparkSession, target)
     return target
 
 

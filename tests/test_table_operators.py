@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from rimon.operators import history as hist
-from rimon.operators.tables import filter_all_flags, join_new_columns
+from rimon.operators.tables import has_all_flags, join_new_columns
 from rimon.sources import lake
 
 
@@ -13,9 +13,9 @@ def test_filter_all_flags_treats_null_as_false(spark):
     df = spark.createDataFrame(
         [(1, True, True), (2, True, None), (3, False, True), (4, None, None), (5, True, True)],
         "id int, a boolean, b boolean")
-    assert sorted(r.id for r in filter_all_flags(df, ["a", "b"]).collect()) == [1, 5]
-    assert sorted(r.id for r in filter_all_flags(df, ["a"]).collect()) == [1, 2, 5]
-    assert filter_all_flags(df, []).count() == 5
+    assert sorted(r.id for r in df.filter(has_all_flags(["a", "b"])).collect()) == [1, 5]
+    assert sorted(r.id for r in df.filter(has_all_flags(["a"])).collect()) == [1, 2, 5]
+    assert df.filter(has_all_flags([])).count() == 5
 
 
 def test_join_new_columns_matches_brute_force(spark):
