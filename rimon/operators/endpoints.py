@@ -11,6 +11,7 @@ from rimon.functions.oai import FORMAT_ALIASES, FORMAT_NAMES, format_flags, pars
 from rimon.functions.text import is_blank, is_indexed, source_classes, strip_text
 from rimon.functions.urls import clean_endpoint, endpoint_candidates, request_url
 from rimon.operators.graph import source_types
+from rimon.operators.history import latest_date
 from rimon.operators.tables import keep_first, keep_last, stack
 
 FLAG_COLUMNS = tuple(FORMAT_ALIASES)
@@ -196,3 +197,30 @@ def endpoint_status(responses: DataFrame) -> DataFrame:
                 .otherwise(F.col("p.error")))
     return parsed.select("request_url", "status", F.col("p.prefixes").isNotNull().alias("ok"),
                          message.alias("message"), "fetched_at")
+
+
+def source_problems(audit: DataFrame, links: DataFrame, history: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Every problem of every linked source, with the contact to write to: ``(ds_id, problem, admin_email)``.
+
+    Counts are judged at the history's greatest date, over all sources, and compared with the date before it.
+    """
+    last = latest_date(history)
+    previous = history.filter(F.col("snapshot_date") < last).agg(F.max("snapshot_date")).scalar()
+    totals_on = lambda date, name: history.filter(F.col("snapshot_date") == date).select("ds_id", F.struct("totals").alias(name))
+    outcome = audit.groupBy("ds_id").agg(F.collect_set("oai_status").alias("outcomes"))
+    indexed = links.groupBy("ds_id").agg(F.bool_or(is_indexed("compatibility")).alias("indexed"))
+    contact = strip_text("admin_email")
+    contacts = keep_first(cleaned.select("ds_id", "seq", contact.alias("admin_email")).filter(F.col("admin_email") != ""), "ds_id", "seq")
+    facts = (indexed.join(outcome, "ds_id", "left").join(totals_on(last, "now"), "ds_id", "left")
+                    .join(totals_on(previous, "before"), "ds_id", "left").join(contacts.drop("seq"), "ds_id", "left"))
+    now, counted = F.col("now.totals"), F.col("now").isNotNull()
+    rules = {
+        "no_endpoint": F.array_contains("outcomes", "missing_endpoint"),
+        "endpoint_failed": F.array_contains("outcomes", "error"),
+        "not_indexed": ~F.col("indexed"),
+        "not_counted": ~counted,
+        "zero_total": counted & (F.coalesce(now, F.lit(0)) <= 0),
+        "shrunk": (now > 0) & (now < F.col("before.totals")),
+    }
+    problems = F.array_compact(F.array(*(F.when(found, F.lit(problem)) for problem, found in rules.items())))
+    return facts.select("ds_id", F.explode(problems).alias("problem"), "admin_email")

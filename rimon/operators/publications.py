@@ -362,3 +362,31 @@ def count_product_sides(org_ids: DataFrame, sides: DataFrame) -> DataFrame:
     """How many products of each organisation are on both sides or on one only; 0 without any."""
     counts = sides.groupBy("org_id").agg(*(F.count_if(F.col("side") == side).alias(f"n_{side}") for side in SIDES))
     return org_ids.join(counts, "org_id", "left").select("org_id", *(F.coalesce(f"n_{side}", F.lit(0)).cast("bigint").alias(f"n_{side}") for side in SIDES))
+
+
+def project_outputs(projects: DataFrame, links: DataFrame, products: DataFrame) -> DataFrame:
+    """What each project delivered: products overall and by type, and the first and last publication date.
+
+    ``links`` pairs products with projects.  Pairs are made distinct first, so that each
+    counts once in a plain sum, which a project with a large share of all links doesn't hold up.
+    """
+    pairs = links.select("project_id", "product_id").distinct()
+    known = dedupe_by_id(products, "product_type", "publication_date")
+    joined = pairs.join(known.withColumn("_type", product_type_key("product_type")), "product_id")
+    sums = joined.groupBy("project_id").agg(
+        F.count(F.lit(1)).alias("totals"), *(F.count_if(F.col("_type") == kind).alias(name) for name, kind in PRODUCT_TYPES),
+        F.min("publication_date").alias("first_date"), F.max("publication_date").alias("last_date"))
+    counts = ("totals", *(name for name, _ in PRODUCT_TYPES))
+    return projects.select("project_id").join(sums, "project_id", "left").select(
+        "project_id", *(F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in counts), "first_date", "last_date")
+
+
+def funder_outputs(projects: DataFrame, links: DataFrame, products: DataFrame) -> DataFrame:
+    """Per funder and publication year: distinct products, how many are open access, and distinct projects that have any."""
+    known = dedupe_by_id(products, "publication_date", "best_access_right").select(
+        "product_id", F.year("publication_date").alias("year"), F.coalesce(F.col("best_access_right.label") == "OPEN", F.lit(False)).alias("open"))
+    funded = links.select("project_id", "product_id").distinct().join(projects.select("project_id", "funder"), "project_id").join(known, "product_id")
+    counts = funded.groupBy("funder", "year").agg(
+        F.count_distinct("product_id").alias("n_products"), F.count_distinct(F.when(F.col("open"), F.col("product_id"))).alias("n_open"),
+        F.count_distinct("project_id").alias("n_projects"))
+    return counts.select("funder", "year", "n_products", "n_open", (F.col("n_open") / F.col("n_products")).alias("open_share"), "n_projects")

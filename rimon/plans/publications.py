@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rimon.operators import publications as pub
-from rimon.plans.sql_common import PRODUCTS_DEDUP_CTE, nonblank, trim_u, type_key, with_ctes
+from rimon.plans.sql_common import PRODUCT_TYPE_COUNTS, PRODUCTS_DEDUP_CTE, nonblank, trim_u, type_key, with_ctes
 from rimon.sources.tables import Tables
 
 AUTHORS_VIEW = "authors_flat"
@@ -97,6 +97,18 @@ def projects_by_funder_org(spark, data_dir):
     return pub.projects_by_funder_org(Tables(spark, data_dir).projects)
 
 
+def project_outputs(spark, data_dir):
+    """What each project delivered, projects without products included."""
+    t = Tables(spark, data_dir)
+    return pub.project_outputs(t.projects, t.product_projects, t.products)
+
+
+def funder_outputs(spark, data_dir):
+    """Products, open access share and active projects per funder and publication year."""
+    t = Tables(spark, data_dir)
+    return pub.funder_outputs(t.projects, t.product_projects, t.products)
+
+
 def approx_distinct_authors_by_source(spark, data_dir):
     return pub.approx_distinct_authors_by_source(_products(spark, data_dir))
 
@@ -226,3 +238,20 @@ pairs AS (
   GROUP BY 1, 2)
 SELECT p.org_id, p.country_code, p.n_products, p.n_products / t.org_products AS share
 FROM pairs p JOIN totals t USING (org_id)"""
+
+FUNDED_PRODUCTS_CTE = """funded AS (
+  SELECT DISTINCT l.project_id, p.product_id, p.product_type, p.publication_date, p.best_access_right.label AS access
+  FROM product_projects l JOIN products p ON l.product_id = p.product_id)"""
+
+PROJECT_OUTPUTS_SQL = with_ctes(FUNDED_PRODUCTS_CTE) + f"""
+SELECT j.project_id, count(f.product_id) AS totals,
+  {', '.join(f"count(*) FILTER (WHERE lower({trim_u('f.product_type')}) = '{kind}') AS {name}" for name, kind in PRODUCT_TYPE_COUNTS)},
+  min(f.publication_date) AS first_date, max(f.publication_date) AS last_date
+FROM projects j LEFT JOIN funded f ON j.project_id = f.project_id GROUP BY j.project_id"""
+
+FUNDER_OUTPUTS_SQL = with_ctes(FUNDED_PRODUCTS_CTE) + """
+SELECT j.funder, CAST(year(f.publication_date) AS INTEGER) AS year, count(DISTINCT f.product_id) AS n_products,
+  count(DISTINCT f.product_id) FILTER (WHERE f.access = 'OPEN') AS n_open,
+  count(DISTINCT f.product_id) FILTER (WHERE f.access = 'OPEN') / count(DISTINCT f.product_id) AS open_share,
+  count(DISTINCT f.project_id) AS n_projects
+FROM funded f JOIN projects j ON f.project_id = j.project_id GROUP BY ALL"""

@@ -58,6 +58,8 @@ ALL: dict[str, str] = {
     "country_pairs": _pub.COUNTRY_PAIRS_SQL,
     "top_authors_by_pid": _pub.TOP_AUTHORS_SQL,
     "projects_by_funder_org": _pub.FUNDER_ORG_PROJECTS_SQL,
+    "project_outputs": _pub.PROJECT_OUTPUTS_SQL,
+    "funder_outputs": _pub.FUNDER_OUTPUTS_SQL,
     "match_hierarchy": _tax.HIERARCHY_SQL,
     "taxonomy_nodes": _tax.TAXONOMY_NODES_SQL,
     "source_type_trend": _hist.SOURCE_TYPE_TREND_SQL,

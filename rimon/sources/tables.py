@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "org_registry", "org_crosswalk", "graph_orgs", "source_pages", "products", "projects",
     "snapshot_log", "curated_sources", "oai_responses", "taxonomy_triples", "node_labels",
-    "centroids", "listing_log", "probe_log",
+    "centroids", "listing_log", "probe_log", "product_projects",
 )
 
 

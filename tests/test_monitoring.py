@@ -239,3 +239,20 @@ def test_a_stopped_refresh_goes_on_and_changes_nothing_twice(spark, odd, tmp_pat
     assert dates(after) == dates(whole) | {tomorrow, dt.date(2024, 12, 31)}
     assert all(n == 1 for n in after.values())
     assert {r for r in whole if r[0] != "new"} == {r for r in after if r[1] not in (tomorrow, dt.date(2024, 12, 31))}
+
+
+def test_every_problem_of_a_source_is_listed(spark):
+    links = spark.createDataFrame([("o", "a", "OpenAIRE Data"), ("p", "a", "not yet"), ("o", "b", None), ("o", "c", "OpenAIRE"), ("o", "d", "OpenAIRE"),
+                                   ("o", "e", "OpenAIRE")], "org_id string, ds_id string, compatibility string")
+    audit = spark.createDataFrame([("a", "ok"), ("a", "ok"), ("b", "missing_endpoint"), ("c", "error"), ("d", "ok"), ("e", "ok")],
+                                  "ds_id string, oai_status string")
+    counts = [("a", 1, 5), ("a", 2, 9), ("b", 2, None), ("c", 1, 5), ("d", 1, 6), ("d", 2, 4), ("e", 1, None), ("e", 2, 3), ("x", 2, 0)]
+    log = spark.createDataFrame([(ds_id, day(d), n) for ds_id, d, n in counts], "ds_id string, snapshot_date date, totals long")
+    # Made-up contacts.
+    sheet = spark.createDataFrame([("b", 1, " "), ("b", 3, "late@b.example"), ("b", 2, " b@b.example "), ("d", 4, None)],
+                                  "ds_id string, seq long, admin_email string")
+    got = sorted(tuple(r) for r in ep.source_problems(audit, links, log, sheet).collect())
+    assert got == [("b", "no_endpoint", "b@b.example"), ("b", "not_indexed", "b@b.example"), ("b", "zero_total", "b@b.example"),
+                   ("c", "endpoint_failed", None), ("c", "not_counted", None), ("d", "shrunk", None)]
+    none = ep.source_problems(audit, links, log.limit(0), sheet).filter("problem = 'not_counted'")
+    assert none.count() == 5
