@@ -231,8 +231,10 @@ def enrich_orgs(resolved: DataFrame, products: DataFrame, links: DataFrame,
     prod = product_counts(products, "org_ids", deduplicated).select(F.col("id").alias("_pid"), *types)
     srcs = links.groupBy(F.col("org_id").alias("_sid")).agg(F.count_distinct("ds_id").alias("n_sources"))
     has_id = F.col("org_id").isNotNull()
-    j = (resolved.join(prod, resolved["org_id"] == prod["_pid"], "left")
-                 .join(srcs, resolved["org_id"] == srcs["_sid"], "left"))
+    # Most rows may lack an id.  Each of them gets a key of its own that no id equals, so they don't meet in one task.
+    key = F.coalesce("org_id", F.concat(F.lit("\x00"), F.col("seq").cast("string")))
+    j = (resolved.withColumn("_key", key).join(prod, F.col("_key") == F.col("_pid"), "left")
+                 .join(srcs, F.col("_key") == F.col("_sid"), "left"))
     metrics = {c: F.when(has_id, F.coalesce(F.col(c), F.lit(0))).cast("bigint") for c in ["n_sources", *types]}
     return j.select(
         "seq", "org_name", "ror", "org_id", "added_id",

@@ -13,7 +13,7 @@ from rimon.sources.workbooks import read_workbooks
 def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the folder's tables as the lake, then list every lake table with its schema and size."""
     lake.register_lake(spark, data_dir)
-    return lake.catalog_inventory(spark)
+    return lake.catalog_inventory(spark, only=list(lake.LAKE_LAYOUT))
 
 
 def ingest_workbooks(spark: SparkSession, folder: str, columns: Sequence[str], sheet: str | None = None) -> DataFrame:

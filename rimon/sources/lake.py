@@ -19,8 +19,8 @@ from rimon.sources.tables import table_path
 # Schema of each input table in the lake.
 LAKE_LAYOUT: Mapping[str, Sequence[str]] = {
     "registry": ("org_registry", "org_crosswalk", "curated_sources", "centroids"),
-    "graph": ("graph_orgs", "source_pages", "products", "projects"),
-    "monitoring": ("snapshot_log", "oai_responses"),
+    "graph": ("graph_orgs", "source_pages", "products", "projects", "product_projects"),
+    "monitoring": ("snapshot_log", "oai_responses", "listing_log", "probe_log"),
     "taxonomy": ("taxonomy_triples", "node_labels"),
 }
 
@@ -70,9 +70,11 @@ def scan_table(spark: SparkSession, name: str, columns: Sequence[str] | None = N
 
 
 def catalog_inventory(spark: SparkSession, exclude: Sequence[str] = ("default",),
-                      with_counts: bool = True) -> DataFrame:
+                      with_counts: bool = True, only: Sequence[str] | None = None) -> DataFrame:
     """Tables of every schema but the excluded ones, joined to their schema, sorted by both names.
 
+    ``only`` names the schemas to look into, so that a lake in a large metastore lists no other's tables.
+
     Columns: ``schema_name``, ``table_name``, ``n_columns`` and, with
     ``with_counts``, ``n_rows``.  Temporary views belong to no schema and are
     left out.  The catalog calls are metadata-only; the row counts are one
@@ -80,7 +82,7 @@ def catalog_inventory(spark: SparkSession, exclude: Sequence[str] = ("default",)
     Parquet answers them from file footers.
     """
     schemas = (spark.sql("SHOW DATABASES").select(F.col("namespace").alias("schema_name"))
-                    .filter(~F.col("schema_name").isin(list(exclude))))
+                    .filter(~F.col("schema_name").isin(list(exclude)) & (F.col("schema_name").isin(list(only)) if only is not None else F.lit(True))))
     listed = [spark.sql(f"SHOW TABLES IN {_quote(r.schema_name)}") for r in schemas.collect()]
     if not listed:
         columns = "schema_name string, table_name string, n_columns int"

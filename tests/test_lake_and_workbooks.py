@@ -73,11 +73,13 @@ def test_catalog_inventory_lists_lake_tables(spark, sf001, tmp_path):
     assert "graph.products" in names
     spark.range(3).write.parquet(str(tmp_path / "extra"))
     spark.sql(f"CREATE TABLE IF NOT EXISTS default.inventory_extra USING parquet LOCATION '{tmp_path / 'extra'}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS of_others LOCATION '{tmp_path / 'others'}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS of_others.inventory_extra USING parquet LOCATION '{tmp_path / 'extra'}'")
     spark.range(2).createOrReplaceTempView("inventory_view")
     inv = lake_jobs.catalog_inventory(spark, sf001).collect()
     pairs = [(r.schema_name, r.table_name) for r in inv]
     assert pairs == sorted(pairs)
-    assert all(s != "default" for s, _ in pairs)
+    assert {s for s, _ in pairs} <= set(lake.LAKE_LAYOUT)
     assert {f"{s}.{t}" for s, t in pairs} >= set(names)
     counts = {r.table_name: r.n_rows for r in inv if r.schema_name == "graph"}
     assert counts["products"] == spark.read.parquet(os.path.join(sf001, "products.parquet")).count()
