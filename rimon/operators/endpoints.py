@@ -190,13 +190,10 @@ def endpoint_failures(audit: DataFrame) -> DataFrame:
 
 def endpoint_status(responses: DataFrame) -> DataFrame:
     """Per reply: status, ok (the body yields prefixes) and the audit's candidate message."""
-    parsed = responses.select("request_url", "status", "transport_error", "fetched_at",
+    parsed = responses.select("request_url", "status", "transport_error", "fetched_at", F.col("body").isNotNull().alias("has_body"),
                               F.when(F.col("body").isNotNull(), parse_formats("body")).alias("p"))
-    message = (F.when(F.col("transport_error").isNotNull(), F.col("transport_error"))
-                .when(F.col("status") >= 400, F.concat(F.lit("HTTP "), F.col("status").cast("string")))
-                .otherwise(F.col("p.error")))
     return parsed.select("request_url", "status", F.col("p.prefixes").isNotNull().alias("ok"),
-                         message.alias("message"), "fetched_at")
+                         reply_failure("p.error").alias("message"), "fetched_at")
 
 
 def source_problems(audit: DataFrame, links: DataFrame, history: DataFrame, cleaned: DataFrame) -> DataFrame:

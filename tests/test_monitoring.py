@@ -85,6 +85,12 @@ def test_outcomes_are_compared_between_runs_of_a_url(spark):
         ("v", day(6), day(2), "recovered", "XML parse error")]
 
 
+def test_a_reply_without_a_body_is_no_response(spark):
+    replies = spark.createDataFrame([("u", 200, None, None, at(1)), ("v", None, None, "timeout", at(1))],
+                                    "request_url string, status int, body string, transport_error string, fetched_at timestamp")
+    assert {r.request_url: (r.ok, r.message) for r in ep.endpoint_status(replies).collect()} == {"u": (False, "no response"), "v": (False, "timeout")}
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_product_sides_against_sets(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
