@@ -99,6 +99,21 @@ def listing_drift(log: DataFrame) -> DataFrame:
         "org_id", "ds_id", "run_date", "change", "prev_run_date", "old_value", "new_value")
 
 
+def source_versions(log: DataFrame) -> DataFrame:
+    """``(ds_id, valid_from, valid_to)`` with the name, type and compatibility that a source had between these days.
+
+    ``log`` has the columns of stored pages and ``run_date``.  A crawl that doesn't list a source says nothing
+    about it.  Where organisations disagree in a crawl, the smallest ``org_id`` decides.  ``valid_to`` is
+    the day on which the next version begins, and NULL for the last one.
+    """
+    listed = listed_sources(parse_source_pages(log), ("org_id", "run_date"))
+    states = listed.groupBy("ds_id", "run_date").agg(F.min_by(F.struct(*DRIFT_COLUMNS), "org_id").alias("state"))
+    # One row per source and crawl, so the window never holds more than a source's crawls.
+    order = Window.partitionBy("ds_id").orderBy("run_date")
+    changed = states.withColumn("before", F.lag("state").over(order)).filter(~F.col("state").eqNullSafe(F.col("before")))
+    return changed.select("ds_id", F.col("run_date").alias("valid_from"), F.lead("run_date").over(order).alias("valid_to"), "state.*")
+
+
 def count_failed_pages(pages: DataFrame) -> DataFrame:
     """One row: the number of stored pages whose body does not parse."""
     return parse_source_pages(pages).agg(F.count_if("parse_failed").alias("failed_pages"))
@@ -124,7 +139,6 @@ def shared_sources(links: DataFrame, products: DataFrame) -> DataFrame:
              .filter(F.col("kind").isNotNull()))
 
 
-
 def source_freshness(links: DataFrame, as_of: dt.date, stale_after_days: int = 30) -> DataFrame:
     """Per linked source: its latest index date in the listings and the days since, as of ``as_of``.
 

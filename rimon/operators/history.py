@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimon.functions.text import (PRODUCT_TYPES, blank_to_null, product_type_key, strip_text,
-                                  to_count, to_iso_date, truncate_label)
+                                  to_count, to_iso_date, truncate_label, utc_date)
 from rimon.operators.graph import source_types
 from rimon.operators.registry import dedupe_by_id
 from rimon.operators.tables import global_ordinal
@@ -102,6 +102,34 @@ def undated_rows(log: DataFrame, as_of: dt.date) -> DataFrame:
     return collapse_history(backfill_dates(type_history(log).filter(blank), as_of)).select(*HISTORY_COLUMNS)
 
 
+def missing_days(history: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """``(ds_id, snapshot_date)`` for each day of the range, from the source's first date on, that the history lacks."""
+    first = F.greatest(F.min("snapshot_date"), F.lit(first_day))
+    sources = history.groupBy("ds_id").agg(first.alias("first")).filter(F.col("first") <= F.lit(last_day))
+    days = sources.select("ds_id", F.explode(F.sequence("first", F.lit(last_day))).alias("snapshot_date"))
+    return days.join(history, ["ds_id", "snapshot_date"], "left_anti")
+
+
+def recount_days(days: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows of ``days`` (``ds_id``, ``snapshot_date``) with the source's counts of products at the end of that day.
+
+    Products are added up by source and day of indexing, whatever the number of days that are asked for,
+    and a running sum over these days gives the counts.
+    """
+    added = (dedupe_by_id(products, "product_type", "source_ids", "indexed_at")
+                 .select(F.explode(F.array_distinct("source_ids")).alias("ds_id"), utc_date("indexed_at").alias("snapshot_date"),
+                         product_type_key("product_type").alias("_type"))
+                 .groupBy("ds_id", "snapshot_date")
+                 .agg(F.count(F.lit(1)).alias("totals"), *(F.count_if(F.col("_type") == kind).alias(name) for name, kind in PRODUCT_TYPES)))
+    none = [F.lit(0).cast("bigint").alias(name) for name in COUNT_COLUMNS]
+    events = added.select("ds_id", "snapshot_date", *COUNT_COLUMNS, F.lit(False).alias("asked")).union(
+        days.select("ds_id", "snapshot_date", *none, F.lit(True)))
+    # At most two rows for each day of a source.
+    until = Window.partitionBy("ds_id").orderBy("snapshot_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (events.select("ds_id", "snapshot_date", *(F.sum(name).over(until).alias(name) for name in COUNT_COLUMNS), "asked")
+                  .filter("asked").drop("asked"))
+
+
 def append_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     """History plus the batch rows of dates not yet recorded.
 

@@ -390,3 +390,39 @@ def funder_outputs(projects: DataFrame, links: DataFrame, products: DataFrame) -
         F.count_distinct("product_id").alias("n_products"), F.count_distinct(F.when(F.col("open"), F.col("product_id"))).alias("n_open"),
         F.count_distinct("project_id").alias("n_projects"))
     return counts.select("funder", "year", "n_products", "n_open", (F.col("n_open") / F.col("n_products")).alias("open_share"), "n_projects")
+
+
+def group_outputs(members: DataFrame, products: DataFrame) -> DataFrame:
+    """Per group of organisations (scope ``group``) and for all together (``all``): distinct products by publication year.
+
+    ``members`` pairs ``org_id`` with ``org_group``, which may be NULL.  Each product first gathers the groups
+    of its own few organisations, so it counts once in each, and the sums are combined before the shuffle.
+    """
+    known = dedupe_by_id(products, "product_type", "publication_date", "best_access_right", "org_ids").select(
+        "product_id", F.year("publication_date").alias("year"), product_type_key("product_type").alias("kind"),
+        F.coalesce(F.col("best_access_right.label") == OPEN_LABEL, F.lit(False)).alias("open"), F.explode(F.array_distinct("org_ids")).alias("org_id"))
+    belongs = F.struct(F.lit("group").alias("scope"), "org_group")
+    everyone = F.struct(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("org_group"))
+    per_product = (known.join(members.select("org_id", "org_group").distinct(), "org_id")
+                        .groupBy("product_id", "year", "kind", "open").agg(F.collect_set(belongs).alias("groups")))
+    return (per_product.select("year", "kind", "open", F.inline(F.array_append("groups", everyone)))
+                       .groupBy("scope", "org_group", "year")
+                       .agg(F.count(F.lit(1)).alias("totals"), *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in PRODUCT_TYPES),
+                            F.count_if("open").alias("n_open")))
+
+
+def outage_impact(failed: DataFrame, products: DataFrame) -> DataFrame:
+    """Per source of ``failed`` (``ds_id``): distinct products from it, and those that no other source can update.
+
+    A product is cut off if all of its sources failed.  Each product is judged by its own few
+    sources first; the sums by source are combined before the shuffle.
+    """
+    failed = failed.select("ds_id").distinct()
+    collected = (dedupe_by_id(products, "source_ids").select("product_id", F.explode(F.array_distinct("source_ids")).alias("ds_id"))
+                     .filter(F.col("ds_id").isNotNull()).join(failed.withColumn("failed", F.lit(True)), "ds_id", "left"))
+    judged = collected.groupBy("product_id").agg(F.collect_list(F.when(F.col("failed"), F.col("ds_id"))).alias("lost"),
+                                                 F.every(F.col("failed").isNotNull()).alias("cut_off"))
+    counts = (judged.select(F.explode("lost").alias("ds_id"), "cut_off").groupBy("ds_id")
+                    .agg(F.count(F.lit(1)).alias("n_products"), F.count_if("cut_off").alias("n_cut_off")))
+    return failed.join(counts, "ds_id", "left").select(
+        "ds_id", *(F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("n_products", "n_cut_off")))

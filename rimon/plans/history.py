@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rimon.operators import graph, history as hist, publications
 from rimon.operators.tables import drop_blank_keys
 from rimon.plans.sql_common import (CLEANED_CTE, ENRICHED_CTE, HISTORY_CTE, LINKS_CTE, PRODUCTS_DEDUP_CTE,
-                                    RESOLVED_CTE, snapshot_cte, with_ctes)
+                                    RESOLVED_CTE, snapshot_cte, trim_u, type_counts, type_key, with_ctes)
 from rimon.plans.stages import Stages
 from rimon.session import fresh_dir
-from rimon.sources.sinks import materialize
+from rimon.sources.sinks import materialize, new_version, read_dates
 
 
 def link_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +27,15 @@ def listing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.listing_drift(Stages(spark, data_dir).t.listing_log)
 
 
+def source_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How each source was named, typed and rated on any past day, written as a table below ``out_dir``.
+
+    Without ``out_dir``, a new shared work folder takes it.
+    """
+    log = Stages(spark, data_dir).t.listing_log
+    return materialize(spark, lambda: graph.source_versions(log), out_dir or fresh_dir(spark, "source_versions"))
+
+
 def reconcile_org_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per organisation, products that name it and products in its own sources, and how far they agree.
 
@@ -58,6 +71,27 @@ def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.append_history(s.history, s.snapshot)
 
 
+def backfill_history(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     first_day: dt.date = dt.date(2025, 1, 2), last_day: dt.date = dt.date(2025, 3, 1)) -> DataFrame:
+    """Every source's counts on every day of the range: as logged, or else recounted from products as they stood then.
+
+    Recounted rows are kept below ``out_dir`` (by default a new shared work folder), and later runs count only
+    what is still missing there.  An append that was stopped is never read, so the next run makes up for it.
+    A day that is logged later replaces its recounted row in the result.
+    """
+    s, stored = Stages(spark, data_dir), os.path.join(out_dir or fresh_dir(spark, "backfill"), "recounted")
+    columns = ["ds_id", "snapshot_date", *hist.COUNT_COLUMNS]
+    logged, key = s.history.select(columns), ["ds_id", "snapshot_date"]
+    held = read_dates(spark, stored, logged.schema)
+    missing = hist.missing_days(logged, first_day, last_day)
+    new = missing.join(held, key, "left_anti")
+    if not new.isEmpty():
+        hist.recount_days(new, s.t.products).write.partitionBy("snapshot_date").parquet(new_version(stored))
+    recounted = read_dates(spark, stored, logged.schema).join(missing, key, "left_semi")
+    within = logged.filter(F.col("snapshot_date").between(F.lit(first_day), F.lit(last_day)))
+    return within.withColumn("recounted", F.lit(False)).union(recounted.withColumn("recounted", F.lit(True)))
+
+
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sources of the latest snapshot ranked by total."""
     return hist.latest_snapshot(Stages(spark, data_dir).history)
@@ -216,3 +250,32 @@ SELECT ds_id, min(ds_name) AS ds_name, max(last_indexed_date) AS last_indexed_da
   CAST(date_diff('day', max(last_indexed_date), DATE '2025-03-01') AS INTEGER) AS days_since_indexed,
   coalesce(date_diff('day', max(last_indexed_date), DATE '2025-03-01') > 30, true) AS stale
 FROM links GROUP BY ds_id"""
+
+BACKFILLED_HISTORY_SQL = with_ctes(HISTORY_CTE, PRODUCTS_DEDUP_CTE) + f""",
+days AS (
+  SELECT ds_id, CAST(unnest(generate_series(greatest(min(snapshot_date), DATE '2025-01-02'), DATE '2025-03-01', INTERVAL 1 DAY)) AS DATE) AS day
+  FROM history GROUP BY ds_id),
+collected AS (
+  SELECT unnest(list_distinct(source_ids)) AS ds_id, {type_key()} AS _type, indexed_at FROM products_dedup),
+counted AS (
+  SELECT d.ds_id, d.day, count(c.ds_id) AS totals, {type_counts()} FROM days d LEFT JOIN collected c
+    ON c.ds_id = d.ds_id AND c.indexed_at < CAST(d.day + INTERVAL 1 DAY AS TIMESTAMPTZ) GROUP BY d.ds_id, d.day)
+SELECT c.ds_id, c.day AS snapshot_date,
+  {', '.join(f"CASE WHEN h.ds_id IS NULL THEN c.{name} ELSE h.{name} END AS {name}" for name in hist.COUNT_COLUMNS)},
+  h.ds_id IS NULL AS recounted
+FROM counted c LEFT JOIN history h ON h.ds_id = c.ds_id AND h.snapshot_date = c.day"""
+
+SOURCE_VERSIONS_SQL = f"""WITH items AS (
+  SELECT org_id, run_date, page, fetched_at, generate_subscripts(items, 1) AS pos, unnest(items) AS item FROM (
+    SELECT *, CAST(json_extract(body, '$.results[*]') AS JSON[]) AS items FROM listing_log WHERE json_valid(body))),
+states AS (
+  SELECT {trim_u("item->>'id'")} AS ds_id, run_date,
+    coalesce(NULLIF(item->>'officialName', ''), NULLIF(item->>'englishName', '')) AS ds_name,
+    item->'type'->>'value' AS ds_type, item->>'openaireCompatibility' AS compatibility
+  FROM items QUALIFY row_number() OVER (PARTITION BY ds_id, run_date ORDER BY org_id, fetched_at DESC, page, pos) = 1),
+versions AS (
+  SELECT * FROM states WHERE ds_id <> '' WINDOW w AS (PARTITION BY ds_id ORDER BY run_date)
+  QUALIFY row_number() OVER w = 1 OR (ds_name, ds_type, compatibility) IS DISTINCT FROM
+    (lag(ds_name) OVER w, lag(ds_type) OVER w, lag(compatibility) OVER w))
+SELECT ds_id, run_date AS valid_from, lead(run_date) OVER (PARTITION BY ds_id ORDER BY run_date) AS valid_to,
+  ds_name, ds_type, compatibility FROM versions"""

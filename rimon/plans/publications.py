@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rimon.operators import publications as pub
-from rimon.plans.sql_common import PRODUCT_TYPE_COUNTS, PRODUCTS_DEDUP_CTE, nonblank, trim_u, type_key, with_ctes
+from rimon.operators.tables import drop_blank_keys
+from rimon.plans.sql_common import (CLEANED_CTE, PRODUCT_TYPE_COUNTS, PRODUCTS_DEDUP_CTE, RESOLVED_CTE, nonblank, trim_u,
+                                    type_counts, type_key, with_ctes)
+from rimon.plans.stages import Stages
 from rimon.sources.tables import Tables
 
 AUTHORS_VIEW = "authors_flat"
@@ -109,6 +112,12 @@ def funder_outputs(spark, data_dir):
     return pub.funder_outputs(t.projects, t.product_projects, t.products)
 
 
+def group_outputs(spark, data_dir):
+    """Research output of each group of registered organisations and of all of them, by publication year."""
+    s = Stages(spark, data_dir)
+    return pub.group_outputs(drop_blank_keys(s.resolved, "org_id"), s.t.products)
+
+
 def approx_distinct_authors_by_source(spark, data_dir):
     return pub.approx_distinct_authors_by_source(_products(spark, data_dir))
 
@@ -255,3 +264,12 @@ SELECT j.funder, CAST(year(f.publication_date) AS INTEGER) AS year, count(DISTIN
   count(DISTINCT f.product_id) FILTER (WHERE f.access = 'OPEN') / count(DISTINCT f.product_id) AS open_share,
   count(DISTINCT f.project_id) AS n_projects
 FROM funded f JOIN projects j ON f.project_id = j.project_id GROUP BY ALL"""
+
+GROUP_OUTPUTS_SQL = with_ctes(CLEANED_CTE, RESOLVED_CTE, PRODUCTS_DEDUP_CTE) + f""",
+named AS (
+  SELECT product_id, CAST(year(publication_date) AS INTEGER) AS year, {type_key()} AS _type, best_access_right.label AS access, unnest(org_ids) AS org_id
+  FROM products_dedup),
+counted AS (
+  SELECT DISTINCT product_id, year, _type, access, unnest(['group', 'all']) AS scope, unnest([org_group, NULL]) AS org_group
+  FROM named JOIN resolved USING (org_id) WHERE {trim_u('org_id')} <> '')
+SELECT scope, org_group, year, count(*) AS totals, {type_counts()}, count(*) FILTER (WHERE access = 'OPEN') AS n_open FROM counted GROUP BY ALL"""

@@ -60,6 +60,10 @@ ALL: dict[str, str] = {
     "projects_by_funder_org": _pub.FUNDER_ORG_PROJECTS_SQL,
     "project_outputs": _pub.PROJECT_OUTPUTS_SQL,
     "funder_outputs": _pub.FUNDER_OUTPUTS_SQL,
+    "group_outputs": _pub.GROUP_OUTPUTS_SQL,
+    "backfill_history": _hist.BACKFILLED_HISTORY_SQL,
+    "source_versions": _hist.SOURCE_VERSIONS_SQL,
+    "broken_references": _reg.BROKEN_REFERENCES_SQL,
     "match_hierarchy": _tax.HIERARCHY_SQL,
     "taxonomy_nodes": _tax.TAXONOMY_NODES_SQL,
     "source_type_trend": _hist.SOURCE_TYPE_TREND_SQL,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimon.operators import identity
+from rimon.operators import identity, references
 from rimon.operators import registry as reg
 from rimon.plans.sql_common import (CLEANED_CTE, ENRICHED_CTE, LINKS_CTE, PRODUCTS_DEDUP_CTE, RESOLVED_CTE, WS,
                                     nonblank, trim_u, type_counts, type_key, with_ctes)
@@ -63,6 +63,14 @@ def org_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.org_identity_clusters(t.graph_orgs, t.org_crosswalk)
 
 
+def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids in any monitoring table that point to nothing, with the number of rows that hold each."""
+    s = Stages(spark, data_dir)
+    targets = {"org": s.t.graph_orgs.select("org_id"), "source": s.links.select("ds_id"),
+               "product": s.t.products.select("product_id"), "project": s.t.projects.select("project_id")}
+    return references.broken_references({name: getattr(s.t, name) for name in references.REFERENCES}, targets)
+
+
 # Reference SQL (DuckDB) for the jobs above, over the input tables as views.
 
 CLEANED_REGISTRY_SQL = with_ctes(CLEANED_CTE) + "SELECT * FROM cleaned"
@@ -132,3 +140,16 @@ SELECT kind, value, CAST(count(*) AS BIGINT) AS n_rows, list_sort(list(seq)) AS
   SELECT seq, 'name' AS kind, lower(regexp_replace(org_name, '{WS}+', ' ', 'g')) AS value FROM cleaned
   UNION ALL SELECT seq, 'ror', lower(ror) FROM cleaned)
 WHERE value IS NOT NULL GROUP BY kind, value HAVING count(*) >= 2"""
+
+
+def _held_ids(table: str, column: str, target: str) -> str:
+    """SQL for the number of rows of a table that hold each id that ``target`` lacks."""
+    trimmed = f"[{trim_u('x')} FOR x IN {column}]" if column in ("org_ids", "source_ids") else f"[{trim_u(column)}]"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, id, count(*) AS n "
+            f"FROM (SELECT unnest(list_distinct({trimmed})) AS id FROM {table}) "
+            f"WHERE id <> '' AND id NOT IN (SELECT {trim_u(target.split('.')[1])} FROM {target.split('.')[0]}) GROUP BY id")
+
+
+_TARGETS = {"org": "graph_orgs.org_id", "source": "links.ds_id", "product": "products.product_id", "project": "projects.project_id"}
+BROKEN_REFERENCES_SQL = with_ctes(LINKS_CTE) + " UNION ALL ".join(
+    _held_ids(table, column, _TARGETS[kind]) for table, columns in references.REFERENCES.items() for column, kind in columns.items())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimon.operators import taxonomy as tax
+from rimon.operators import goals, taxonomy as tax
 from rimon.sources.tables import Tables
 
 
@@ -25,6 +25,12 @@ def taxonomy_jsonld(spark, data_dir):
     return tax.jsonld_records(tax.taxonomy_nodes(_chains(spark, data_dir)))
 
 
+def tag_products_by_goal(spark, data_dir):
+    """The goals and targets that each product's title is about."""
+    t = Tables(spark, data_dir)
+    return goals.tag_products(t.products, goals.label_terms(t.taxonomy_triples, t.node_labels))
+
+
 # Reference SQL (DuckDB) for the jobs above, over the input tables as views.
 HIERARCHY_CTE = """goals AS (
   SELECT DISTINCT subject AS goal FROM taxonomy_triples
