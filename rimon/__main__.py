@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 import os
 import sys
 from collections.abc import Callable
@@ -65,6 +66,8 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("out_dir")
     rep.add_argument("--select", action="append", default=[], metavar="FACET=VALUE",
                      help="for dashboard reports: keep only these values; may be repeated")
+    rep.add_argument("--as-of", type=dt.date.fromisoformat, metavar="DAY", help="the run date, for reports that depend on it")
+    rep.add_argument("--tested-at", type=dt.datetime.fromisoformat, metavar="TIME", help="when endpoints were probed, for their audit")
     sub.add_parser("list", help="list the report names")
     args = parser.parse_args(argv)
 
@@ -82,13 +85,13 @@ def main(argv: list[str] | None = None) -> int:
     jobs = reports()
     if args.name not in jobs:
         parser.error(f"unknown report {args.name!r}; see 'list'")
-    options = {}
-    if args.select:
-        if "selection" not in jobs[args.name].__code__.co_varnames[:jobs[args.name].__code__.co_argcount]:
-            parser.error(f"report {args.name!r} takes no selection")
-        options["selection"] = {}
-        for facet, _, value in (choice.partition("=") for choice in args.select):
-            options["selection"].setdefault(facet, []).append(value)
+    options = {"as_of": args.as_of, "tested_at": args.tested_at, "selection": {}}
+    for facet, _, value in (choice.partition("=") for choice in args.select):
+        options["selection"].setdefault(facet, []).append(value)
+    options = {name: value for name, value in options.items() if value}
+    unknown = options.keys() - inspect.signature(jobs[args.name]).parameters.keys()
+    if unknown:
+        parser.error(f"report {args.name!r} takes no {' or '.join(sorted(unknown))}")
     from rimon.sources.sinks import materialize
     df = materialize(spark, lambda: jobs[args.name](spark, args.data_dir, **options), os.path.join(args.out_dir, args.name))
     print(f"{args.name}: {df.count()} rows")

@@ -12,7 +12,7 @@ from rimon.operators import graph, history as hist, publications
 from rimon.operators.tables import drop_blank_keys
 from rimon.plans.sql_common import (CLEANED_CTE, ENRICHED_CTE, HISTORY_CTE, LINKS_CTE, PRODUCTS_DEDUP_CTE,
                                     RESOLVED_CTE, snapshot_cte, trim_u, type_counts, type_key, with_ctes)
-from rimon.plans.stages import Stages
+from rimon.plans.stages import AS_OF, Stages
 from rimon.session import fresh_dir
 from rimon.sources.sinks import materialize, new_version, read_dates
 
@@ -55,9 +55,9 @@ def shared_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.shared_sources(s.links, s.t.products)
 
 
-def snapshot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_counts(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per-source counts for the run date."""
-    return Stages(spark, data_dir).snapshot
+    return Stages(spark, data_dir, as_of).snapshot
 
 
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +65,9 @@ def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Stages(spark, data_dir).history
 
 
-def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_history(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """History with the run date's snapshot appended unless the date is recorded."""
-    s = Stages(spark, data_dir)
+    s = Stages(spark, data_dir, as_of)
     return hist.append_history(s.history, s.snapshot)
 
 
@@ -131,9 +131,9 @@ def source_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.source_growth(Stages(spark, data_dir).history)
 
 
-def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_drift(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Latest logged total against the total counted now."""
-    s = Stages(spark, data_dir)
+    s = Stages(spark, data_dir, as_of)
     return hist.snapshot_drift(s.history, s.snapshot)
 
 
@@ -143,9 +143,9 @@ def source_type_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.source_type_trend(s.history, s.links)
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_freshness(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Days since each linked source was last indexed, as of the run date."""
-    s = Stages(spark, data_dir)
+    s = Stages(spark, data_dir, as_of)
     return graph.source_freshness(s.links, s.as_of)
 
 

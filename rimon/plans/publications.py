@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rimon.operators import publications as pub
 from rimon.operators.tables import drop_blank_keys
 from rimon.plans.sql_common import (CLEANED_CTE, PRODUCT_TYPE_COUNTS, PRODUCTS_DEDUP_CTE, RESOLVED_CTE, nonblank, trim_u,
                                     type_counts, type_key, with_ctes)
-from rimon.plans.stages import Stages
+from rimon.plans.stages import AS_OF, Stages
 from rimon.sources.tables import Tables
 
 AUTHORS_VIEW = "authors_flat"
@@ -96,8 +98,8 @@ def top_authors_by_pid(spark, data_dir):
     return pub.top_authors_by_pid(_products(spark, data_dir))
 
 
-def projects_by_funder_org(spark, data_dir):
-    return pub.projects_by_funder_org(Tables(spark, data_dir).projects)
+def projects_by_funder_org(spark, data_dir, as_of: dt.date = AS_OF):
+    return pub.projects_by_funder_org(Tables(spark, data_dir).projects, as_of)
 
 
 def project_outputs(spark, data_dir):

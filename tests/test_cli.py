@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from rimon.__main__ import main, reports
 from rimon.plans import publications
+from rimon.plans.stages import Stages
 from rimon.sources.sinks import read_stage
 
 
@@ -25,6 +30,19 @@ def test_report_writes_a_version(spark, sf001, tmp_path, capsys):
     assert "count_by_year:" in capsys.readouterr().out
 
 
+def test_reports_take_a_run_date(spark, odd, tmp_path):
+    out, day = str(tmp_path / "out"), dt.date(2024, 10, 1)
+    assert main(["report", "snapshot_counts", odd, out, "--as-of", str(day)]) == 0
+    s = Stages(spark, odd, day)
+    got = read_stage(spark, os.path.join(out, "snapshot_counts")).collect()
+    assert sorted(got) == sorted(s.snapshot.collect()) != sorted(Stages(spark, odd).snapshot.collect())
+    assert main(["report", "audit_endpoints", odd, out, "--tested-at", "2024-10-01T12:00:00+00:00"]) == 0
+    tested = read_stage(spark, os.path.join(out, "audit_endpoints")).filter("tested_at is not null").select(F.unix_seconds("tested_at")).distinct().collect()
+    assert [r[0] for r in tested] == [dt.datetime(2024, 10, 1, 12, tzinfo=dt.timezone.utc).timestamp()]
+    with pytest.raises(SystemExit):
+        main(["report", "count_by_year", odd, out, "--as-of", str(day)])
+
+
 def test_list(capsys):
     assert main(["list"]) == 0
     assert "source_type_trend" in capsys.readouterr().out.split()

@@ -150,8 +150,12 @@ def test_approximate_reports_within_bounds(spark, sf001):
     for s, names in exact.items():
         n = len(names)
         assert abs(est[s] - n) <= (1 if n < 20 else 0.1 * n)
+    months = defaultdict(Counter)
+    for r in products.select(F.date_format("indexed_at", "yyyy-MM").alias("month"), "countries").collect():
+        months[r.month].update(c.code.strip().upper() for c in r.countries or [] if c is not None and c.code is not None)
+    heavy = {(month, code, n) for month, codes in months.items() for code, n in codes.items() if n >= 0.05 * codes.total()}
     top = pub.approx_top_countries_by_month(products).collect()
-    assert top and all(r.est_n > 0 for r in top)
+    assert len(top) == len(heavy) < sum(map(len, months.values())) and set(map(tuple, top)) == heavy
 
 
 def test_sample_is_reproducible_and_distinct(spark, sf001):
@@ -197,6 +201,12 @@ def test_filter_overview_null_and_empty_lists(spark, sf001):
     assert overview.filter_overview(ov, {"ds_type": []}).count() == ov.count()
     with_null = overview.filter_overview(ov, {"ds_type": [None]}).count()
     assert with_null == ov.filter(F.col("ds_type").isNull()).count()
+    rows = [r.asDict() for r in ov.collect()]
+    kind, group = next((r["ds_type"], r["org_group"]) for r in rows if r["ds_type"] and r["org_group"])
+    chosen = {"ds_type": [kind, None], "org_group": [group]}
+    passing = [r for r in rows if all(r[facet] in values for facet, values in chosen.items())]
+    got = [r.asDict() for r in overview.filter_overview(ov, chosen).collect()]
+    assert 0 < len(passing) < len(rows) and sorted(map(repr, got)) == sorted(repr({c: r[c] for c in got[0]}) for r in passing)
 
 
 def test_validate_flags_later_copies(spark, sf001):

@@ -94,6 +94,22 @@ def test_endpoint_status_keeps_newest_reply(spark, sf001, tmp_path):
         assert r.ok == (parsed.get(r.request_url) is not None)
 
 
+def test_endpoint_status_is_that_of_the_greatest_fetch_time(spark, tmp_path):
+    columns = "request_url string, status int, body string, transport_error string, fetched_at timestamp"
+    time = lambda hour: dt.datetime(2025, 2, 1, hour, tzinfo=dt.timezone.utc)
+    # The newest reply of "u" comes first, that of "v" last.
+    batches = [[("u", 503, None, None, time(9)), ("v", None, None, "timeout", time(1))],
+               [("u", 404, None, None, time(3)), ("v", 500, None, None, time(5)), ("v", 502, None, None, time(4))]]
+    src = str(tmp_path / "replies")
+    for batch in batches:
+        spark.createDataFrame(batch, columns).coalesce(1).write.mode("append").parquet(src)
+    schema = spark.read.parquet(src).schema
+    sink, ckpt = str(tmp_path / "s"), str(tmp_path / "c")
+    jobs.start_endpoint_status(jobs.stream_files(spark, src, "*.parquet", schema, 1), sink, ckpt).awaitTermination()
+    got = {r.request_url: (r.ok, r.message) for r in jobs.read_endpoint_status(spark, sink).collect()}
+    assert got == {"u": (False, "HTTP 503"), "v": (False, "HTTP 500")}
+
+
 def test_snapshot_partition_is_reused(spark, sf001, tmp_path):
     path = str(tmp_path / "snapshots")
     snap = Stages(spark, sf001).snapshot
