@@ -2,7 +2,8 @@
 
 Spark counts the character n-grams of all training texts by language.  The
 model keeps, for each order, the sorted codes of all n-grams, each beside the
-languages that have it.  A text gets the language whose model needs the fewest nats per
+languages that have it.  These tables stay in the folder that all executors share,
+where each Python worker loads them; they never pass through Spark's driver.  A text gets the language whose model needs the fewest nats per
 character, and is rejected if even that one needs far more than it did in
 training.
 """
@@ -13,11 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rimon.llm.storage import stored
+from rimon.session import fresh_dir
 
 #: An n-gram's characters fill 16 bits each of one 64-bit code, the last one lowest.
 ORDER = 4
@@ -44,7 +48,7 @@ _FOLD: list[np.ndarray] = []
 def letters_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Folded characters of all texts in a row, and each text's length there.
 
-    Runs of characters that are no letters become one space.  Letters beyond
+    Runs of characters that are no letters become one space, and each text ends with one.  Letters beyond
     U+FFFF count as U+FFFF.
     """
     if not _FOLD:
@@ -57,18 +61,21 @@ def letters_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     if len(high):
         chars[high] = [0xFFFF if chr(p).isalpha() else _SPACE for p in points[high]]
     space = chars == _SPACE
-    keep = np.ones(len(chars), bool)
-    keep[1:] = ~(space[1:] & space[:-1])
+    keep = ~space
+    keep[1:] |= ~space[:-1]
     before = np.concatenate([[0], np.cumsum(keep)])
     return chars[keep], np.diff(before[np.concatenate([[0], ends])])
 
 
-def ngrams_of(chars: np.ndarray) -> np.ndarray:
-    """The code of the n-gram that ends at each character; the stream begins after spaces."""
-    codes, wide = np.zeros(len(chars), np.uint64), chars.astype(np.uint64)
-    for k in range(ORDER):
+def ngrams_of(chars: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The code of the n-gram that ends at each character; every text, of ``sizes`` characters, begins after spaces."""
+    codes = wide = chars.astype(np.uint64)
+    starts = np.cumsum(sizes) - sizes
+    for k in range(1, ORDER):
         shifted = np.concatenate([np.full(min(k, len(wide)), _SPACE, np.uint64), wide[:max(0, len(wide) - k)]])
-        codes |= shifted << np.uint64(_BITS * k)
+        for j in range(k):
+            shifted[starts[sizes > j] + j] = _SPACE
+        codes = codes | shifted << np.uint64(_BITS * k)
     return codes
 
 
@@ -82,8 +89,8 @@ def count_ngrams(training: DataFrame) -> DataFrame:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 by_lang.setdefault(lang, []).append(text)
             for lang, texts in by_lang.items():
-                for part in _parts(texts):
-                    grams, n = np.unique(ngrams_of(letters_of(part)[0]), return_counts=True)
+                for part, _ in _parts(texts):
+                    grams, n = np.unique(ngrams_of(*letters_of(part)), return_counts=True)
                     old, old_n = totals.get(lang, (grams[:0], n[:0]))
                     merged, at = np.unique(np.concatenate([old, grams]), return_inverse=True)
                     totals[lang] = merged, np.bincount(at, np.concatenate([old_n, n])).astype(np.int64)
@@ -95,17 +102,20 @@ def count_ngrams(training: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def _parts(texts: list[str]) -> Iterator[list[str]]:
-    """``texts`` in runs of about ``_CHUNK`` characters; a longer text is a run of its own."""
-    part, size = [], 0
-    for text in texts:
-        if part and size + len(text) > _CHUNK:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text)
+def _parts(texts: list[str]) -> Iterator[tuple[list[str], list[int]]]:
+    """``texts`` in runs of at most about ``_CHUNK`` characters, longer texts in pieces, each with its text's number."""
+    part, owners, size = [], [], 0
+    for number, text in enumerate(texts):
+        for start in range(0, max(len(text), 1), _CHUNK):
+            piece = text[start:start + _CHUNK]
+            if part and size + len(piece) > _CHUNK:
+                yield part, owners
+                part, owners, size = [], [], 0
+            part.append(piece)
+            owners.append(number)
+            size += len(piece)
     if part:
-        yield part
+        yield part, owners
 
 
 class Sparse:
@@ -128,21 +138,47 @@ class Sparse:
         return table
 
 
+def _read(folder: str) -> pa.Table:
+    """The rows of a Parquet folder in the order in which Spark sorted them."""
+    files, path = FileSystem.from_uri(folder)
+    names = sorted(info.path for info in files.get_file_info(FileSelector(path)) if info.path.endswith(".parquet"))
+    return pa.concat_tables(pq.read_table(name, filesystem=files) for name in names).combine_chunks()
+
+
+#: The tables of the model that this process used last, by its folder.
+_LOADED: dict[str, list[tuple[Sparse, Sparse]]] = {}
+
+
 class LanguageModel:
-    """Kneser-Ney models of all languages, which hold every n-gram that was seen in training."""
+    """Kneser-Ney models of all languages, which hold every n-gram that was seen in training.
 
-    def __init__(self, langs: list[str], levels: list[tuple[Sparse, Sparse]]) -> None:
-        """``levels`` has, from single characters up, each n-gram's own share and what each context leaves to the order below."""
-        self.langs, self.levels = langs, levels
-        self.grams = levels[-1][0].codes
-        self.alphabet = len(levels[0][0].codes) + 1
+    An object holds only a few numbers for each language and the folder of the tables.
+    """
+
+    def __init__(self, langs: list[str], folder: str) -> None:
+        self.langs, self.folder = langs, folder
         #: Nats per character in training, by language.
         self.mean = self.spread = np.zeros(len(langs))
 
+    @property
+    def levels(self) -> list[tuple[Sparse, Sparse]]:
+        """From single characters up, each n-gram's own share and what each context leaves to the order below."""
+        if self.folder not in _LOADED:
+            _LOADED.clear()
+            _LOADED[self.folder] = [(Sparse(_read(f"{self.folder}/share-{order}")), Sparse(_read(f"{self.folder}/rest-{order}")))
+                                    for order in range(1, ORDER + 1)]
+        return _LOADED[self.folder]
+
+    @property
+    def grams(self) -> np.ndarray:
+        """The sorted codes of all n-grams of the highest order."""
+        return self.levels[-1][0].codes
+
     def probability(self, grams: np.ndarray) -> np.ndarray:
         """Probability of each n-gram's last character after the others, by language."""
         shape = len(grams), len(self.langs)
-        p = np.full(shape, 1 / self.alphabet)
+        # One more letter than the known ones stands for all others.
+        p = np.full(shape, 1 / (len(self.levels[0][0].codes) + 1))
         for order, (share, rest) in enumerate(self.levels, 1):
             own = grams & np.uint64((1 << _BITS * order) - 1)
             p *= rest.fill(np.ones(shape), own >> np.uint64(_BITS))
@@ -150,21 +186,25 @@ class LanguageModel:
         return p
 
     def costs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Nats per character by text and language, and each text's number of characters."""
-        chars, sizes = letters_of(texts)
-        grams, at = np.unique(ngrams_of(chars), return_inverse=True)
-        starts = np.cumsum(sizes) - sizes
-        by_lang = np.ascontiguousarray(-np.log(self.probability(grams)).T)
-        return np.stack([np.add.reduceat(cost[at], starts) for cost in by_lang], 1) / sizes[:, None], sizes
+        """Nats by text and language, and each text's number of characters."""
+        nats, lengths = np.zeros((len(texts), len(self.langs))), np.zeros(len(texts), np.int64)
+        for part, owners in _parts(texts):
+            chars, sizes = letters_of(part)
+            grams, at = np.unique(ngrams_of(chars, sizes), return_inverse=True)
+            owner = np.repeat(np.array(owners), sizes)
+            by_lang = np.ascontiguousarray(-np.log(self.probability(grams)).T)
+            nats += np.stack([np.bincount(owner, cost[at], len(texts)) for cost in by_lang], 1)
+            lengths += np.bincount(owner, minlength=len(texts))
+        return nats, lengths
 
 
 def train_language_model(training: DataFrame) -> LanguageModel | None:
     """A model of every language in ``training``; None if there is no text to learn from.
 
     Every n-gram of every text counts and is kept, so a language's model doesn't
-    depend on how much text other languages have.  Spark does the sums; the model
-    takes about six bytes for each pair of language and n-gram, and sixteen for
-    each n-gram.
+    depend on how much text other languages have.  Spark does the sums and writes the
+    tables below ``spark.checkpoint.dir``, which pyarrow must be able to open.  In each Python worker they
+    take about six bytes for each pair of language and n-gram, and sixteen for each n-gram.
     """
     named = stored(count_ngrams(training), "ngrams")
     langs = sorted(row.lang for row in named.select("lang").distinct().collect())
@@ -172,45 +212,45 @@ def train_language_model(training: DataFrame) -> LanguageModel | None:
         return None
     number = (F.array_position(F.lit(langs), F.col("lang")) - 1).cast("smallint")
     seen = counts = stored(named.select(number.alias("lang"), "gram", "n"), "ngrams")
-    levels = []
+    model = LanguageModel(langs, fresh_dir(training.sparkSession, "language-model"))
     for order in range(ORDER, 0, -1):
-        levels.append(_level(counts))
+        _write_level(counts, model.folder, order)
         if order > 1:
             # A lower order counts in how many contexts an n-gram was seen, not how often.
             lower = F.col("gram").bitwiseAND(F.lit((1 << _BITS * (order - 1)) - 1))
             counts = stored(counts.groupBy("lang", lower.alias("gram")).agg(F.count("n").alias("n")), "ngrams")
-    model = LanguageModel(langs, levels[::-1])
     model.mean, model.spread = _training_costs(seen, model)
     return model
 
 
-def _level(counts: DataFrame) -> tuple[Sparse, Sparse]:
-    """Shares of the n-grams in ``(lang, gram, n)``, and what their contexts leave to the order below."""
+def _write_level(counts: DataFrame, folder: str, order: int) -> None:
+    """Write the shares of the n-grams in ``(lang, gram, n)``, and what their contexts leave to the order below."""
     few = counts.groupBy("lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
     part = F.col("once") / F.greatest(F.col("once") + 2 * F.col("twice"), F.lit(1))
     discount = few.select("lang", F.greatest(F.least(part, F.lit(0.9)), F.lit(0.1)).alias("discount"))
     placed = counts.withColumn("context", F.shiftrightunsigned("gram", _BITS))
+    # One row for each language.
     contexts = (placed.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.count("n").alias("kinds"))
                       .join(F.broadcast(discount), "lang"))
     share = (F.col("n") - F.col("discount")) / F.col("total")
     rest = F.col("discount") * F.col("kinds") / F.col("total")
 
-    def sparse(rows: DataFrame, code: str, value: Column) -> Sparse:
+    def write(rows: DataFrame, code: str, value: Column, name: str) -> None:
         # Codes are unsigned: those that Spark takes for negative are the largest.
-        return Sparse(rows.select(F.col(code).alias("code"), "lang", value.cast("float").alias("value"))
-                          .orderBy(F.col("code") < 0, "code", "lang").toArrow())
+        (rows.select(F.col(code).alias("code"), "lang", value.cast("float").alias("value"))
+             .orderBy(F.col("code") < 0, "code", "lang").write.parquet(f"{folder}/{name}-{order}"))
 
-    return sparse(placed.join(contexts, ["lang", "context"]), "gram", share), sparse(contexts, "context", rest)
+    write(placed.join(contexts, ["lang", "context"]), "gram", share, "share")
+    write(contexts, "context", rest, "rest")
 
 
 def _training_costs(counts: DataFrame, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Mean and standard deviation of the nats per character over all training texts, by language."""
-    shared = counts.sparkSession.sparkContext.broadcast(model)
 
     def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang, grams, n = (column.to_numpy() for column in batch.columns)
-            nats = -np.log(shared.value.probability(grams.view(np.uint64))[np.arange(len(lang)), lang])
+            nats = -np.log(model.probability(grams.view(np.uint64))[np.arange(len(lang)), lang])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(nats)], names=["lang", "n", "nats"])
 
     sums = (counts.select("lang", "gram", "n").mapInArrow(cost, "lang short, n long, nats double").groupBy("lang")
@@ -232,12 +272,11 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, tolerance: f
     kind = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType()),
                          T.StructField("rejected", T.BooleanType())])
     table = docs.withColumn("language", F.lit(None).cast(kind))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     text_at, out_at = table.columns.index("text"), table.columns.index("language")
 
     def judge(texts: list[str]) -> list[tuple[str, float, bool]]:
-        model = shared.value
-        cost, sizes = model.costs(texts)
+        nats, sizes = model.costs(texts)
+        cost = nats / sizes[:, None]
         best = cost.argmin(1)
         least = cost[np.arange(len(best)), best]
         # Neighbouring characters share most of their n-grams, so they count as less than one observation each.
@@ -248,11 +287,9 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, tolerance: f
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or "" for t in batch.column(text_at).to_pylist()]
-            found: list[tuple[str, float, bool]] = []
-            for part in _parts(texts):
-                lettered = [t for t in part if any(map(str.isalpha, t))] if shared.value else []
-                judged = iter(judge(lettered) if lettered else [])
-                found += [next(judged) if lettered and any(map(str.isalpha, t)) else ("und", 0.0, True) for t in part]
+            lettered = [t for t in texts if any(map(str.isalpha, t))] if model else []
+            judged = iter(judge(lettered) if lettered else [])
+            found = [next(judged) if model and any(map(str.isalpha, t)) else ("und", 0.0, True) for t in texts]
             columns = batch.columns
             columns[out_at] = pa.StructArray.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*found), (pa.string(), pa.float64(), pa.bool_()))],

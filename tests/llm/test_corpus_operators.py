@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -228,6 +229,38 @@ def test_language_models_tell_held_out_texts(spark, docs, empty):
     assert language_id.identify_language(docs, None).filter("language.lang != 'und'").count() == 0
 
 
+def test_language_costs_against_plain_counting(spark):
+    rows = [("en", "The old river, 12 the old stone"), ("en", " the"), ("en", ""), ("xx", "Kelo KELO niraké 漢字 𝐀"), ("xx", "the lo"), (None, "zzz"), ("yy", None)]
+    model = language_id.train_language_model(spark.createDataFrame(rows, "lang string, text string"))
+    fold = lambda text: "   " + "".join(" ".join("".join(min(c.lower(), "\uffff") if c.isalpha() else " " for c in text).split())) + " "
+    grams = lambda text: [fold(text)[i:i + 4] for i in range(len(fold(text)) - 3)] if text.strip() else []
+    assert model.langs == ["en", "xx"]
+    levels = {lang: [Counter(g for known, text in rows if known == lang for g in grams(text))] for lang in model.langs}
+    for counts in levels.values():
+        for _ in range(3):
+            counts.insert(0, Counter(g[1:] for g in counts[0]))
+    letters = {g for counts in levels.values() for g in counts[0]}
+
+    def probability(gram: str, counts: list[Counter]) -> float:
+        p = 1 / (len(letters) + 1)
+        for order, n in enumerate(counts, 1):
+            once, twice = (sum(x == k for x in n.values()) for k in (1, 2))
+            discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
+            own = gram[-order:]
+            same = [x for g, x in n.items() if g[:-1] == own[:-1]]
+            if same:
+                p = (max(n[own] - discount, 0) + discount * len(same) * p) / sum(same)
+        return p
+
+    texts = ["the river", "Kelo the!", "1 漢 unknown", "𝐀", "old " * 5]
+    nats, sizes = model.costs(texts)
+    assert sizes.tolist() == [len(grams(text)) for text in texts]
+    assert np.allclose(nats, [[-sum(math.log(probability(g, levels[lang])) for g in grams(text)) for lang in model.langs] for text in texts], rtol=1e-5)
+    # Neither its neighbours nor its length change how a text is judged.
+    assert np.allclose(model.costs(["old " * 600_000])[0] / model.costs(["old " * 600_000])[1], model.costs(["old " * 6_000])[0] / 24_000, rtol=1e-3)
+    assert np.allclose(model.costs(texts[1:2])[0], nats[1:2])
+
+
 def test_a_rare_language_is_learned_beside_a_million_ngrams(spark):
     # Made-up texts: random ideographs with over a million different n-grams, and one sentence in a language of its own.
     many = "".join(map(chr, np.random.default_rng(5).integers(0x4E00, 0x9F00, 1_050_000)))
