@@ -6,6 +6,7 @@ Python, and a document's length is the only bound on its cost.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -60,13 +61,18 @@ def _count_of(characters: str) -> Column:
     return (F.length("text") - F.length(F.translate("text", characters, ""))).cast("long")
 
 
+def _hash_of(window: list[Column]) -> Column:
+    return F.xxhash64(*window)
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the counts that the rules use, each over the whole text.
 
     Words are separated by ASCII white space.  ``n_repeat_words`` counts the
     words of three-word windows that the text holds at least twice: each window
     becomes one number, its hash above its position, so that sorting brings equal
-    windows together and still tells where they are.
+    windows together and still tells where they are.  Those with equal hashes are then
+    compared by their words.
     """
     text = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.translate(line, " \t\n\x0b\f\r", "")) > 0)
@@ -81,22 +87,26 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.length(F.bin(n.cast("long"))).alias("bits"))
+    words_at = lambda i: [F.get("words", i + k) for k in range(3)]
     window = F.transform(
         F.when(F.col("n_words") >= 3, F.sequence(F.lit(0), F.size("words") - 3)).otherwise(F.array().cast("array<int>")),
-        lambda i: F.call_function("shiftleft", F.xxhash64(*(F.get("words", i + k) for k in range(3))), F.col("bits"))
+        lambda i: F.call_function("shiftleft", _hash_of(words_at(i)), F.col("bits"))
         .bitwiseOR(i.cast("long")))
-    windows = counted.select(*[c for c in counted.columns if c != "words"], F.sort_array(window).alias("windows"))
+    windows = counted.withColumn("windows", F.sort_array(window))
 
-    def same(code: Column, i: Column) -> Column:
-        other = F.get("windows", i)
-        return F.coalesce(F.call_function("shiftrightunsigned", code.bitwiseXOR(other), F.col("bits")) == 0, F.lit(False))
+    def has_equal(i: Column, equals: Callable[[Column], Column]) -> Column:
+        """Whether the sorted window before or after the one at ``i`` equals it."""
+        return reduce(Column.__or__, (F.coalesce(equals(F.get("windows", i + step)), F.lit(False)) for step in (-1, 1)))
 
     position = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
-    repeated = windows.withColumn("windows", F.transform(
-        F.filter("windows", lambda code, i: same(code, i - 1) | same(code, i + 1)),
-        lambda code: code.bitwiseAND(position)))
-    covered = F.flatten(F.transform("windows", lambda p: F.array(p, p + 1, p + 2)))
-    return repeated.withColumn("n_repeat_words", F.size(F.array_distinct(covered)).cast("long")).drop("windows", "bits")
+    alike = F.filter("windows", lambda code, i: has_equal(
+        i, lambda other: F.call_function("shiftrightunsigned", code.bitwiseXOR(other), F.col("bits")) == 0))
+    spelled = F.transform(F.transform(alike, lambda code: code.bitwiseAND(position).cast("int")),
+                          lambda p: F.struct(F.struct(*words_at(p)).alias("words"), p.alias("at")))
+    candidates = windows.withColumn("windows", F.sort_array(spelled))
+    repeated = F.filter("windows", lambda w, i: has_equal(i, lambda other: other["words"] == w["words"]))
+    covered = F.flatten(F.transform(repeated, lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2)))
+    return candidates.withColumn("n_repeat_words", F.size(F.array_distinct(covered)).cast("long")).drop("words", "windows", "bits")
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:

@@ -91,6 +91,14 @@ def test_rule_statistics(docs, empty, texts):
     assert quality_rules.judge_quality(empty).count() == 0
 
 
+def test_windows_with_equal_hashes_are_told_apart_by_their_words(spark, monkeypatch):
+    texts = ["a b c d e", "a b c x a b c", "x a b y a b x a b", "a a a a", "b c a b d b c a"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = [(r.n_repeat_words,) for r in quality_rules.text_statistics(rows).orderBy("doc_id").collect()]
+    monkeypatch.setattr(quality_rules, "_hash_of", lambda window: F.lit(-7).cast("long"))
+    assert [(r.n_repeat_words,) for r in quality_rules.text_statistics(rows).orderBy("doc_id").collect()] == expected == [(0,), (6,), (6,), (4,), (6,)]
+
+
 @pytest.mark.parametrize("block_words", [2_000_000, 20])
 def test_benchmark_windows(spark, docs, empty, texts, block_words):
     items = [("long", texts[8][-200:]), ("short", "Hunter22 token"), ("none", "..."), ("null", None), ("absent", prose(99, 30))]
