@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimon.operators import identity, references
+from rimon.operators import identity, names, references
 from rimon.operators import registry as reg
 from rimon.plans.sql_common import (CLEANED_CTE, ENRICHED_CTE, LINKS_CTE, PRODUCTS_DEDUP_CTE, RESOLVED_CTE, WS,
                                     nonblank, trim_u, type_counts, type_key, with_ctes)
@@ -63,6 +63,12 @@ def org_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.org_identity_clusters(t.graph_orgs, t.org_crosswalk)
 
 
+def suggest_org_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graph organisations with a similar name for each organisation whose id can't be resolved."""
+    s = Stages(spark, data_dir)
+    return names.suggest_org_ids(reg.unresolved_orgs(s.resolved), s.t.graph_orgs)
+
+
 def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids in any monitoring table that point to nothing, with the number of rows that hold each."""
     s = Stages(spark, data_dir)

@@ -10,10 +10,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from rimon.operators import goals
+from rimon.operators import goals, names
 from rimon.operators import publications as pub
 from rimon.operators import references
-from rimon.plans import endpoints, history, taxonomy
+from rimon.plans import endpoints, history, registry, taxonomy
 from rimon.plans.stages import Stages
 from rimon.sources.sinks import child_dirs
 
@@ -134,3 +134,29 @@ def test_ids_without_a_target(spark):
     assert sorted(map(tuple, got)) == [
         ("org_registry", "main_datasource_id", "S1", 1), ("org_registry", "openaire_org_id", "o2", 2),
         ("org_registry", "secondary_datasource_id", "NA", 2), ("products", "org_ids", "o3", 2)]
+
+
+def similar(unresolved: list[tuple], orgs: list[tuple]) -> dict[tuple, float]:
+    """Every pair's score, compared one by one."""
+    plain = lambda name: " ".join((name or "").split()).lower()
+    parts = lambda name: {f" {plain(name)} "[i:i + 3] for i in range(len(plain(name)))}
+    held = Counter(part for _, name in orgs for part in parts(name))
+    weigh = lambda found: sum(math.log(1 + len(orgs) / (1 + held[part])) for part in found)
+    scores = {(seq, org_id): weigh(parts(a) & parts(b)) / weigh(parts(a) | parts(b)) for seq, a in unresolved if plain(a) for org_id, b in orgs if plain(b)}
+    return {pair: score for pair, score in scores.items() if score >= 0.6}
+
+
+def test_similar_names_against_all_pairs(spark, sf001, odd):
+    made_up = ([(1, " University  of\tNorth"), (2, "university of north"), (3, "é"), (4, None), (5, "Institute of Rivers"), (6, "E")],
+               [("a", "UNIVERSITY OF NORTH"), ("b", "University of Norths"), ("c", "University of South"), ("d", " "), ("e", None), ("f", "É"), ("g", "Rivers Institute of")])
+    cases = [made_up]
+    for data_dir in (os.path.join(os.path.dirname(sf001), "sf0.1"), odd):
+        s = Stages(spark, data_dir)
+        cases.append(([(r.seq, r.org_name) for r in registry.unresolved_orgs(spark, data_dir).collect()], [(r.org_id, r.legal_name) for r in s.t.graph_orgs.collect()]))
+    # Altered names of graph organisations, so that many pairs lie near the limit.
+    cases.append(([(k, name[:len(name) - k % 9] + " of" * (k % 3)) for k, (_, name) in enumerate(cases[1][1]) if name], cases[1][1]))
+    for unresolved, orgs in cases:
+        expected = similar(unresolved, orgs)
+        got = names.suggest_org_ids(spark.createDataFrame(unresolved, "seq long, org_name string"), spark.createDataFrame(orgs, "org_id string, legal_name string")).collect()
+        assert len(got) == len(expected) and {(r.seq, r.org_id): r.score for r in got} == pytest.approx(expected)
+    assert {pair for pair in similar(*made_up)} >= {(1, "a"), (2, "a"), (1, "b"), (3, "f")} and len(expected) > 50
