@@ -79,8 +79,9 @@ def shingles_of(text: bytes) -> np.ndarray:
 def minhashes(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each of ``SAMPLES`` hash functions over the shingles."""
     low = np.full(SAMPLES, np.iinfo(np.uint64).max, np.uint64)
-    for i in range(0, len(shingles), 4096):
-        low = np.minimum(low, ((shingles[i:i + 4096] ^ _SALTS[:, None]) * _FACTORS[:, None]).min(1))
+    # Few at a time, as each takes a number for every function.
+    for i in range(0, len(shingles), 256):
+        low = np.minimum(low, ((shingles[i:i + 256] ^ _SALTS[:, None]) * _FACTORS[:, None]).min(1))
     return low
 
 
