@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rimon.operators.registry import dedupe_by_id
 from rimon.operators.taxonomy import GOAL, GOAL_CLASS, INSTANCE_OF, PART_OF, TARGET
+from rimon.session import fresh_dir
 
 # A label begins with its level's name and its number, as in "Goal 3:" or "Target 1.2", which say nothing about its subject.
 LABEL_HEADING = r"^\s*\p{L}+\s+\d+(?:\.\w+)*\s*:?\s*"
@@ -32,6 +33,21 @@ def label_terms(triples: DataFrame, labels: DataFrame, goal_class: str = GOAL_CL
         "goal", "uri", "node_type", "label", F.explode(words_of(F.regexp_replace("label", LABEL_HEADING, ""))).alias("term"))
 
 
+def weighted_index(titles: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(term, nodes)``: all goals and targets that each term speaks for, each with the weights of all its terms."""
+    # Each title also counts as one empty word, which tells how many there are.
+    words = F.when(F.col("main_title").isNotNull(), F.array_append(words_of(F.col("main_title")), F.lit("")))
+    seen = titles.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    total = F.coalesce(seen.filter("term = ''").select("n").scalar(), F.lit(0))
+    weight = F.log((total + 1) / (F.coalesce("n", F.lit(0)) + 1))
+    names = terms.filter(F.col("node_type") == GOAL).select("goal", F.col("label").alias("goal_label")).distinct()
+    nodes = (terms.join(seen, "term", "left").withColumn("weight", weight).groupBy("goal", "uri", "node_type", "label")
+                  .agg(F.array_sort(F.collect_list(F.struct("term", "weight"))).alias("parts"))
+                  .join(names, "goal", "left"))
+    node = F.struct("goal", "goal_label", "uri", "node_type", "label", "parts")
+    return nodes.select(F.explode("parts.term").alias("term"), node.alias("node")).groupBy("term").agg(F.collect_list("node").alias("nodes"))
+
+
 def tag_products(products: DataFrame, terms: DataFrame, least: float = 0.6) -> DataFrame:
     """``(product_id, node_type, uri, label, score, terms)``: the goals and targets that each product is about.
 
@@ -40,28 +56,28 @@ def tag_products(products: DataFrame, terms: DataFrame, least: float = 0.6) -> D
     of them unless the label has only one.  A product about a target is also about the target's goal,
     which then shows the better of both scores and the words behind it.  Titles that are missing match nothing.
 
-    Only title words that occur in labels are kept, so what is joined and grouped stays far smaller than the titles.
+    Titles are dealt out by product once.  Each is then compared with the nodes that share a word with it where
+    it lies, so neither its words nor its near misses are written to disk.
     """
-    index = terms.select("term").distinct()
-    titles = dedupe_by_id(products, "main_title")
-    found = titles.select("product_id", F.explode(words_of(F.col("main_title"))).alias("term")).join(index, "term")
-    total = titles.agg(F.count("main_title")).scalar()
-    seen = found.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    weight = F.log((total + 1) / (F.coalesce("n", F.lit(0)) + 1))
-    weighted = terms.join(seen, "term", "left").withColumn("weight", weight)
-    wholes = weighted.groupBy("goal", "uri", "node_type", "label").agg(F.sum("weight").alias("whole"), F.count("term").alias("size"))
-    # The inverted index: all nodes that a term speaks for, so each title word is looked up once.
-    node = F.struct("goal", "uri", "node_type", "label", "weight", "whole", "size")
-    inverted = weighted.join(wholes, ["goal", "uri", "node_type", "label"]).groupBy("term").agg(F.collect_list(node).alias("nodes"))
-    matched = (found.join(inverted, "term").select("product_id", "term", F.inline("nodes"))
-                    .groupBy("product_id", "goal", "uri", "node_type", "label", "whole", "size")
-                    .agg(F.sum("weight").alias("weight"), F.array_sort(F.collect_list("term")).alias("terms")))
-    # Rounded, so that the order of additions can't decide.
-    about = (matched.withColumn("score", F.round(F.col("weight") / F.nullif("whole", F.lit(0.0)), 6))
-                    .filter((F.col("score") >= least) & (F.size("terms") >= F.least(F.col("size"), F.lit(2)))))
-    names = terms.filter(F.col("node_type") == GOAL).select("goal", F.col("label").alias("goal_label")).distinct()
-    evidence = F.struct("score", "terms")
-    goals = (about.groupBy("product_id", "goal").agg(F.max(evidence).alias("best")).join(names, "goal", "left")
-                  .select("product_id", F.lit(GOAL).alias("node_type"), F.col("goal").alias("uri"), F.col("goal_label").alias("label"), "best.*"))
-    targets = about.filter(F.col("node_type") == TARGET).select("product_id", "node_type", "uri", "label", "score", "terms").distinct()
-    return goals.union(targets)
+    titles = dedupe_by_id(products.select("product_id", "main_title").repartition("product_id"), "main_title")
+    index = weighted_index(titles, terms)
+    # Stored, so that Spark knows how small it is and needn't deal out all title words to look them up.
+    path = fresh_dir(products.sparkSession, "goal-terms")
+    index.write.parquet(path)
+    index = products.sparkSession.read.schema(index.schema).parquet(path)
+
+    held = titles.select("product_id", words_of(F.col("main_title")).alias("held"))
+    near = held.select("product_id", "held", F.explode("held").alias("term")).join(index, "term").select("*", F.inline("nodes"))
+    both = near.withColumn("both", F.filter("parts", lambda part: F.array_contains("held", part["term"])))
+    weight = lambda parts: F.aggregate(parts, F.lit(0.0), lambda so_far, part: so_far + part["weight"])
+    # A node comes up once for each word that it shares with the title; the first of them stands for all.
+    # Scores are rounded, so that the order of additions can't decide.
+    about = (both.filter((F.col("both")[0]["term"] == F.col("term")) & (F.size("both") >= F.least(F.size("parts"), F.lit(2))))
+                 .withColumn("score", F.round(weight("both") / F.nullif(weight("parts"), F.lit(0.0)), 6))
+                 .filter(F.col("score") >= least))
+    row = lambda kind, uri, label: F.struct(kind.alias("node_type"), F.col(uri).alias("uri"), F.col(label).alias("label"))
+    goal, own = row(F.lit(GOAL), "goal", "goal_label"), row(F.col("node_type"), "uri", "label")
+    tagged = about.select("product_id", F.struct("score", F.col("both.term").alias("terms")).alias("evidence"),
+                          F.inline(F.when(F.col("node_type") == GOAL, F.array(goal)).otherwise(F.array(goal, own))))
+    return tagged.groupBy("product_id", "node_type", "uri", "label").agg(F.max("evidence").alias("best")).select(
+        "product_id", "node_type", "uri", "label", "best.*")

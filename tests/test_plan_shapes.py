@@ -11,7 +11,7 @@ import re
 
 import pytest
 
-from rimon.plans import history, publications, registry
+from rimon.plans import history, publications, registry, taxonomy
 
 # Report -> the only top-level product columns it may read.
 PRODUCT_READS = {
@@ -87,3 +87,8 @@ def test_latest_snapshot_prunes_history_partitions(spark, odd, tmp_path):
     assert any(re.search(r"\(snapshot_date#\d+ = Subquery", f) for f in filters), filters
     last = stored.agg({"snapshot_date": "max"}).first()[0]
     assert {r.snapshot_date for r in latest.collect()} == {last}
+
+
+def test_titles_are_dealt_out_once_to_tag_products(spark, sf001):
+    plan = _plan(taxonomy.tag_products_by_goal(spark, sf001))
+    assert plan.count("Exchange hashpartitioning(product_id") == plan.count("Exchange hashpartitioning") == 1
