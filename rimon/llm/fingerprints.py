@@ -11,6 +11,9 @@ A half that very many fingerprints share would make pairs without number.  They
 meet half way instead: two fingerprints differ in at most two bits exactly if
 one value differs from each in at most one.  Each of them is therefore
 filed under the 65 values next to it, and no value is next to more than 65.
+
+All tables here grow with the number of documents, so they are joined by sorting.  Spark would
+broadcast them while their compressed files are small, and they take many times that in its driver.
 """
 
 from __future__ import annotations
@@ -103,11 +106,11 @@ def near_fingerprints(signed: DataFrame, crowd: int = CROWD) -> DataFrame:
     asked = filed.select("half", "id", "fingerprint", F.lit(True).alias("own")).union(
         signed.select(F.explode(changed), "id", "fingerprint", F.lit(False)))
     # Its own half tells something new only if another fingerprint shares it.
-    found = stored(asked.join(sizes, "half").filter(~F.col("own") | (F.col("size") > 1)), "halves")
+    found = stored(asked.join(sizes.hint("merge"), "half").filter(~F.col("own") | (F.col("size") > 1)), "halves")
 
     there = filed.select("half", F.col("id").alias("b"), F.col("fingerprint").alias("other"))
     apart = F.bit_count(own.bitwiseXOR(F.col("other")))
-    pairs = (found.filter(F.col("size") <= crowd).join(there, "half")
+    pairs = (found.filter(F.col("size") <= crowd).join(there.hint("merge"), "half")
                   .filter((F.col("id") != F.col("b")) & (apart <= DIFFERING)).select(F.col("id").alias("a"), "b"))
 
     bits = F.array(F.lit(0).cast("long"), *(F.lit(1 << k if k < 63 else -1 << 63).cast("long") for k in range(64)))
@@ -132,10 +135,10 @@ def group_by_fingerprint(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     # Copies count once; an id with several texts is linked to itself through its first one.
     classes = stored(ids.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "classes")
     several = ids.groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint"), F.max("fingerprint").alias("last"))
-    several = several.filter("fingerprint != last").select("doc_id").join(ids, "doc_id").join(classes, "fingerprint")
+    several = several.filter("fingerprint != last").select("doc_id").join(ids.hint("merge"), "doc_id").join(classes.hint("merge"), "fingerprint")
     links = near_fingerprints(classes, crowd).union(several.filter("doc_id != id").select(F.col("doc_id"), "id"))
     groups = components(stored(links, "links"))
-    label = (classes.join(groups, "id", "left")
+    label = (classes.join(groups.hint("merge"), "id", "left")
                     .select(F.col("fingerprint").alias("_fingerprint"), F.coalesce("label", "id").alias("label")))
-    found = signed.join(label, F.col("fingerprint") == F.col("_fingerprint"), "left")
+    found = signed.join(label.hint("merge"), F.col("fingerprint") == F.col("_fingerprint"), "left")
     return found.select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("label")).alias("component_id"))

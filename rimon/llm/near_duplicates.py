@@ -228,17 +228,17 @@ def components(links: DataFrame) -> DataFrame:
     """``(id, label)`` for every id in ``links`` ``(a, b)``: the smallest id that links lead to.
 
     Each round every id takes the smallest label around it and then that label's
-    own label, which halves the longest way left.
+    own label, which halves the longest way left.  Joins are by sorting, as a broadcast of labels could fill the driver.
     """
     ways = stored(links.unionByName(links.select(F.col("a").alias("b"), F.col("b").alias("a"))), "links")
     labels = ways.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("a")).alias("label"))
     labels = stored(labels.withColumn("changed", F.lit(True)), "labels")
     while labels.filter("changed").limit(1).count():
-        near = (ways.join(labels.select(F.col("id").alias("b"), "label"), "b")
+        near = (ways.join(labels.select(F.col("id").alias("b"), "label").hint("merge"), "b")
                     .groupBy(F.col("a").alias("id")).agg(F.min("label").alias("near")))
-        nearer = labels.join(near, "id").select("id", "label", F.least("label", "near").alias("next"))
+        nearer = labels.join(near.hint("merge"), "id").select("id", "label", F.least("label", "near").alias("next"))
         jump = labels.select(F.col("id").alias("next"), F.col("label").alias("beyond"))
-        labels = stored(nearer.join(jump, "next").select("id", F.least("next", "beyond").alias("new"), "label")
+        labels = stored(nearer.join(jump.hint("merge"), "next").select("id", F.least("next", "beyond").alias("new"), "label")
                         .select("id", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("changed")), "labels")
     return labels.select("id", "label")
 

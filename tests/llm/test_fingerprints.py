@@ -77,3 +77,11 @@ def test_long_texts_are_hashed_in_pieces(monkeypatch):
     whole = simhash(text)
     monkeypatch.setattr(fingerprints, "PIECE", 50)
     assert fingerprints.fingerprint_of(text.encode()) % 2 ** 64 == whole
+
+
+def test_tables_that_grow_with_the_documents_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(k, f"river stone {k % 7} light") for k in range(30)], "doc_id long, text string")
+    signed = spark.range(30).selectExpr("id", "id * id as fingerprint")
+    for found in (fingerprints.group_by_fingerprint(docs), fingerprints.near_fingerprints(signed)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
