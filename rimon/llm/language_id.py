@@ -190,9 +190,10 @@ class LanguageModel:
         nats, lengths = np.zeros((len(texts), len(self.langs))), np.zeros(len(texts), np.int64)
         for part, owners in _parts(texts):
             chars, sizes = letters_of(part)
-            grams, at = np.unique(ngrams_of(chars, sizes), return_inverse=True)
-            owner = np.repeat(np.array(owners), sizes)
-            by_lang = np.ascontiguousarray(-np.log(self.probability(grams)).T)
+            # Found by hashing, as sorting all n-grams would take most of the time.
+            grams = pa.array(ngrams_of(chars, sizes)).dictionary_encode()
+            at, owner = grams.indices.to_numpy(), np.repeat(np.array(owners), sizes)
+            by_lang = np.ascontiguousarray(-np.log(self.probability(grams.dictionary.to_numpy())).T)
             nats += np.stack([np.bincount(owner, cost[at], len(texts)) for cost in by_lang], 1)
             lengths += np.bincount(owner, minlength=len(texts))
         return nats, lengths

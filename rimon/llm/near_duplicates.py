@@ -49,6 +49,7 @@ _RANDOM = np.random.default_rng(3)
 _PLACES = _RANDOM.integers(0, 1 << 64, SHINGLE, np.uint64) | np.uint64(1)
 _FACTORS = _RANDOM.integers(0, 1 << 64, SAMPLES, np.uint64) | np.uint64(1)
 _SALTS = _RANDOM.integers(0, 1 << 64, SAMPLES, np.uint64)
+_SHORT_FACTORS, _SHORT_SALTS = _FACTORS.astype(np.uint32), _SALTS.astype(np.uint32)
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -73,15 +74,21 @@ def shingles_of(text: bytes) -> np.ndarray:
     runs = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
         runs += words[k:len(words) - size + 1 + k] * _PLACES[k]
-    return np.unique(mixed(runs))
+    runs = np.sort(mixed(runs))
+    return runs[np.concatenate([[True], runs[1:] != runs[:-1]])]
 
 
 def minhashes(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each of ``SAMPLES`` hash functions over the shingles."""
-    low = np.full(SAMPLES, np.iinfo(np.uint64).max, np.uint64)
+    """The smallest value of each of ``SAMPLES`` hash functions over the shingles.
+
+    32 bits are enough to propose pairs, and processors multiply them several times faster than 64.
+    """
+    low, short = np.full(SAMPLES, np.iinfo(np.uint32).max, np.uint32), shingles.astype(np.uint32)[:, None]
     # Few at a time, as each takes a number for every function.
-    for i in range(0, len(shingles), 256):
-        low = np.minimum(low, ((shingles[i:i + 256] ^ _SALTS[:, None]) * _FACTORS[:, None]).min(1))
+    for i in range(0, len(short), 64):
+        values = short[i:i + 64] ^ _SHORT_SALTS
+        values *= _SHORT_FACTORS
+        np.minimum(low, values.min(0), out=low)
     return low
 
 
